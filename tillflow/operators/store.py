@@ -198,3 +198,12 @@ class KeyedTable:
             if name.startswith("version=") and int(name.split("=", 1)[1]) <= horizon:
                 out.append(os.path.join(self.log_path, name))
         return out
+
+
+def optimize(table: KeyedTable, files: int | None = None, target_rows: int = 1 << 20) -> int | None:
+    """Rewrite the current rows as an OPTIMIZE version, range-partitioned and sorted by key so
+    each file covers a disjoint key range (values unchanged)."""
+    current = table.current()
+    n = files or max(1, -(-current.count() // target_rows))
+    clustered = current.repartitionByRange(int(n), table.key).sortWithinPartitions(table.key)
+    return table.commit(clustered, "OPTIMIZE")

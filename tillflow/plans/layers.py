@@ -485,6 +485,9 @@ class Layers:
             return self.spark.createDataFrame([], CHANGE_SCHEMA)
         return self.spark.read.schema(CHANGE_SCHEMA).parquet(path)
 
+    def has_run_metrics(self) -> bool:
+        return bool(fs.list_dirs(self.spark, self.p("run_metrics")))
+
     def run_metrics(self) -> DataFrame:
         return self.spark.read.parquet(self.p("run_metrics"))
 

@@ -200,3 +200,20 @@ def silver_run_metrics_table(layers: Layers) -> DataFrame:
 
 def kpi_of(layers: Layers) -> DataFrame:
     return K.kpi_row(layers.silver.current())
+
+
+def silver_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Counters per upsert batch (each read file, in file_id order) as the keyed upsert appends
+    them to its run-metrics table; files without data lines count zero."""
+    files, lines = _landing(spark, folder)
+    layers = _layers(spark, "metrics")
+    layers.run_bronze(files, lines)
+    layers.run_silver()
+    read = layers.seen().filter(F.col("status") == "read").select("file_id")
+    cols = ("input_rows", "null_dropped", "duplicates_dropped", "inserts", "updates", "merged_rows")
+    if not layers.has_run_metrics():
+        return read.select("file_id", *[F.lit(0).cast("bigint").alias(c) for c in cols])
+    metrics = layers.run_metrics().drop("version")
+    return read.join(metrics, "file_id", "left").select(
+        "file_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols]
+    )

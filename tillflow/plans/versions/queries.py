@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tillflow.config import KEYED_NAMES, MIN_RETENTION_HOURS
 from tillflow.operators import keyed as K
 from tillflow.operators import versions as V
-from tillflow.sources import tables
+from tillflow.operators.store import KeyedTable
+from tillflow.session import new_run_folder
+from tillflow.sources import fs, tables
 
 STATE_COLUMNS = ("transaction_id", "last_version", *V.VALUE_COLUMNS)
 
@@ -297,12 +299,13 @@ def expire_history_of(log: DataFrame, hours: float = MIN_RETENTION_HOURS, force:
     newest = log.agg(F.max("committed_at")).first()[0]
     if newest is None:
         return log, None
+    unchanged = log.dropDuplicates(["version", "transaction_id"])
     cutoff = newest - _dt.timedelta(hours=hours)
     horizon = log.filter(F.col("committed_at") <= F.lit(cutoff)).agg(
         F.max_by(F.struct("version", "committed_at", "operation"), F.col("version"))
     ).first()[0]
     if horizon is None:
-        return log, None
+        return unchanged, None
     r, r_time, r_op = horizon
     cols = [c for c in log.columns if c not in ("version", "committed_at", "operation", "transaction_id")]
     folded = V.state_as_of(log, r, tuple(c for c in cols if c != "_deleted")).select(
@@ -314,3 +317,178 @@ def expire_history_of(log: DataFrame, hours: float = MIN_RETENTION_HOURS, force:
     )
     later = log.filter(F.col("version") > F.lit(r)).dropDuplicates(["version", "transaction_id"])
     return folded.unionByName(later.select(*folded.columns)), r
+
+
+# ---------------------------------------------------------------- parameter defaults
+
+
+def median_version(log: DataFrame) -> int | None:
+    """The middle distinct version (the lower one of an even count), as a default parameter."""
+    versions = log.select("version").distinct()
+    return versions.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY version)")).first()[0]
+
+
+def busiest_key(log: DataFrame) -> int | None:
+    """The key listed by the most versions (smallest such key), as a default audit subject."""
+    per_key = log.groupBy("transaction_id").agg(F.count_distinct("version").alias("n"))
+    row = per_key.orderBy(F.desc("n"), "transaction_id").first()
+    return None if row is None else row[0]
+
+
+# ---------------------------------------------------------------- entry points with parameters
+
+
+def _store(spark: SparkSession, log: DataFrame, label: str) -> KeyedTable:
+    return KeyedTable(spark, new_run_folder(spark, label), base=log)
+
+
+def restore_as_of(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
+    """Restore the keyed table to `version` (default: the median version) by appending a RESTORE
+    version over the given log; returns the table as restored."""
+    log = _log(spark, folder)
+    v = median_version(log) if version is None else version
+    store = _store(spark, log, "restore")
+    store.restore(v)
+    return store.current().select(
+        "transaction_id", "user_id", "amount", "transaction_time", "file_name", "processed_time",
+        "payment", "credit_card", "loyalty_card", "cost", "quantity",
+    )
+
+
+def restore_as_of_time(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
+    """The keyed table as of a point in time (default: the median version's commit time)."""
+    log = _log(spark, folder)
+    if at is None:
+        v = median_version(log)
+        at = log.filter(F.col("version") == F.lit(v)).agg(F.max("committed_at")).first()[0]
+    return restore_as_of_time_of(log, at)
+
+
+def version_diff(spark: SparkSession, folder: str, v1: int | None = None, v2: int | None = None) -> DataFrame:
+    """Keys inserted or changed between two versions (default: the median and the newest)."""
+    log = _log(spark, folder)
+    v1 = median_version(log) if v1 is None else v1
+    v2 = _max_version(log) if v2 is None else v2
+    return version_diff_of(log, v1, v2)
+
+
+def changes_since_version(spark: SparkSession, folder: str, version: int | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    """Rows committed after a consumed version (default: the median), skipping rewrites; the
+    highest version returned is stored as the reader's checkpoint."""
+    log = _log(spark, folder)
+    start = median_version(log) if version is None else version
+    reader = IncrementalReader(spark, checkpoint or new_run_folder(spark, "changes-since"), start)
+    return reader.read(log)
+
+
+class IncrementalReader:
+    """Reads a commit log incrementally: each read returns rows above the stored checkpoint
+    version and then stores the highest version it returned."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str, start: int | None = None):
+        self.spark = spark
+        self.checkpoint = checkpoint
+        self.start = start
+
+    def consumed(self) -> int | None:
+        got = fs.latest_json(self.spark, self.checkpoint, default=None)
+        return got["version"] if got else self.start
+
+    def read(self, log: DataFrame) -> DataFrame:
+        after = self.consumed()
+        rows = changes_since_of(log, -1 if after is None else after).cache()
+        top = rows.agg(F.max("version")).first()[0]
+        if top is not None:
+            seq = len(fs.list_files(self.spark, self.checkpoint)) + 1
+            fs.write_json(self.spark, f"{self.checkpoint}/{seq}.json", {"version": int(top)})
+        return rows
+
+
+def kpi_as_of_version(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
+    """The KPI row as the keyed table stood at a version (default: the median version)."""
+    log = _log(spark, folder)
+    v = median_version(log) if version is None else version
+    return kpi_as_of_version_of(log, v)
+
+
+def key_audit_trail(spark: SparkSession, folder: str, key: int | None = None) -> DataFrame:
+    """Every version that lists one transaction (default: the most rewritten key)."""
+    log = _log(spark, folder)
+    k = busiest_key(log) if key is None else key
+    return key_audit_trail_of(log, k)
+
+
+def most_disruptive_merge(history: DataFrame) -> int | None:
+    """The MERGE version that changed the most keys (the latest on ties): the first suspect."""
+    row = history.filter(F.col("operation") == "MERGE").orderBy(F.desc("changed_keys"), F.desc("version")).first()
+    return None if row is None else row["version"]
+
+
+def recover_bad_batch(spark: SparkSession, folder: str, bad_version: int | None = None) -> DataFrame:
+    """Locate a bad commit in the history (default: the most disruptive MERGE) and restore the
+    table to the version just before it, appended as a new RESTORE version."""
+    log = _log(spark, folder)
+    bad = most_disruptive_merge(table_history_of(log)) if bad_version is None else bad_version
+    prior = log.filter(F.col("version") < F.lit(bad)).agg(F.max("version")).first()[0]
+    store = _store(spark, log, "recover")
+    if prior is None:
+        current = store.current()
+        store.commit(current.withColumn("_deleted", F.lit(True)), "RESTORE")
+        restored = store.current()
+        p = None
+    else:
+        store.restore(prior)
+        restored = store.current()
+        p = prior
+    return restored.select(
+        "transaction_id", F.lit(p).cast("bigint").alias("version_restored"), "user_id", "amount",
+        "transaction_time", "payment", "file_name",
+    )
+
+
+def expire_history(spark: SparkSession, folder: str, hours: float = MIN_RETENTION_HOURS, force: bool = False) -> DataFrame:
+    """The commit log after discarding superseded history older than the retention period."""
+    log, _ = expire_history_of(_log(spark, folder), hours, force)
+    return log.select("version", "transaction_id", "operation", "user_id", "amount", "transaction_time", "payment", "processed_time")
+
+
+def column_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact statistics of the current keyed table; the table is also registered in the catalog
+    and analysed there so the optimizer can use its statistics."""
+    state = V.state_as_of(_log(spark, folder)).select(*KEYED_NAMES)
+    path = new_run_folder(spark, "stats")
+    state.write.parquet(path)
+    spark.sql("CREATE DATABASE IF NOT EXISTS tillflow")
+    name = "tillflow.keyed_" + path.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    return column_stats_of(spark.read.parquet(path))
+
+
+def column_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Cheap distinct-count estimates per column of the current keyed table."""
+    return column_stats_approx_of(V.state_as_of(_log(spark, folder)).select(*KEYED_NAMES))
+
+
+def cluster_by_key(spark: SparkSession, folder: str, files: int | None = None, target_rows: int = 1 << 20) -> DataFrame:
+    """Rewrite the current keyed table range-partitioned and sorted by key; one row per file
+    written with its key range. `files` defaults to one per `target_rows` keys."""
+    state = V.state_as_of(_log(spark, folder)).select(*KEYED_NAMES)
+    n = files or max(1, -(-state.count() // target_rows))
+    path = new_run_folder(spark, "clustered")
+    clustered = state.repartitionByRange(int(n), "transaction_id").sortWithinPartitions("transaction_id")
+    clustered.write.parquet(path)
+    written = spark.read.parquet(path).withColumn("_file", F.input_file_name())
+    per_file = written.groupBy("_file").agg(
+        F.min("transaction_id").alias("min_key"), F.max("transaction_id").alias("max_key"), F.count(F.lit(1)).alias("rows")
+    )
+    return per_file.select(
+        (F.row_number().over(_by_min_key()) - 1).cast("int").alias("file_index"), "min_key", "max_key", "rows"
+    )
+
+
+def _by_min_key():
+    from pyspark.sql import Window
+
+    return Window.orderBy("min_key")
