@@ -222,8 +222,16 @@ class Layers:
         in_range = F.col("file_id") <= F.lit(end)
         if after is not None:
             in_range = in_range & (F.col("file_id") > F.lit(after))
-        batch_files = files.filter(in_range)
-        batch_lines = lines.filter(in_range)
+        self._ingest_batch(files.filter(in_range), lines.filter(in_range), batch, end)
+
+    def ingest_files(self, files: DataFrame, lines: DataFrame, batch: int) -> None:
+        """Ingest one batch of files handed over by a stream; a finished batch is skipped."""
+        if fs.exists(self.spark, os.path.join(self._commits(), f"{batch}.json")):
+            return
+        end = files.agg(F.max("file_id")).first()[0]
+        self._ingest_batch(files, lines, batch, end)
+
+    def _ingest_batch(self, batch_files: DataFrame, batch_lines: DataFrame, batch: int, end) -> None:
         cat = self._classify(batch_files, batch_lines).cache()
         now = self.config.clock()
         readable = L.readable_files(cat)
