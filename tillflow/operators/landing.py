@@ -36,30 +36,31 @@ def file_catalog(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     first = files.groupBy("path").agg(F.min("file_id").alias("first_file_id"))
     header = lines.filter(F.col("line_no") == 1).select("file_id", F.col("text").alias("header_text"))
-    cleaned = strip_line_end(strip_bom(F.col("header_text")))
-    names = header_names(F.col("header_text"))
-    nonblank = F.filter(names, lambda x: ~_blank(x))
-    folded = F.transform(nonblank, F.lower)
-    reason = (
-        F.when(F.col("header_text").isNull(), F.lit("no_names"))
-        .when(has_binary(cleaned), F.lit("binary"))
-        .when(F.size(nonblank) == 0, F.lit("no_names"))
-        .when(F.size(F.array_distinct(folded)) < F.size(folded), F.lit("duplicate_names"))
+    parsed = header.select(
+        "file_id", "header_text", header_names(F.col("header_text")).alias("names"),
+        has_binary(strip_line_end(strip_bom(F.col("header_text")))).alias("_binary"),
     )
+    parsed = parsed.select("*", F.filter("names", lambda x: ~_blank(x)).alias("_nonblank"))
+    parsed = parsed.select(
+        "file_id", "header_text", "names",
+        F.when(F.col("_binary"), F.lit("binary"))
+        .when(F.size("_nonblank") == 0, F.lit("no_names"))
+        .when(F.size(F.array_distinct(F.transform("_nonblank", F.lower))) < F.size("_nonblank"), F.lit("duplicate_names"))
+        .alias("_check"),
+    )
+    joined = files.join(first, "path").join(parsed, "file_id", "left")
+    check = F.when(F.col("header_text").isNull(), F.lit("no_names")).otherwise(F.col("_check"))
     status = (
         F.when(~F.col("path").endswith(".csv"), F.lit("not_csv"))
         .when(F.col("size_bytes") == 0, F.lit("empty"))
         .when(F.col("file_id") != F.col("first_file_id"), F.lit("known_path"))
-        .when(F.col("reason").isNotNull(), F.lit("quarantined"))
+        .when(check.isNotNull(), F.lit("quarantined"))
         .otherwise(F.lit("read"))
     )
-    return (
-        files.join(first, "path")
-        .join(header, "file_id", "left")
-        .withColumn("names", F.when(F.col("header_text").isNotNull(), names))
-        .withColumn("reason", reason)
-        .withColumn("status", status)
-        .withColumn("reason", F.when(F.col("status") == "quarantined", F.col("reason")))
+    with_status = joined.select("*", status.alias("status"), check.alias("_check2"))
+    return with_status.select(
+        "file_id", "path", "modified_at", "size_bytes", "first_file_id", "header_text", "names",
+        F.when(F.col("status") == "quarantined", F.col("_check2")).alias("reason"), "status",
     )
 
 

@@ -171,11 +171,17 @@ class Layers:
         return b, record, done
 
     def _plan_next(self, files: DataFrame, lines: DataFrame, after: int | None) -> dict | None:
-        """Choose the next batch: pending files after `after`, up to the N-th one that is read or
-        quarantined (skipped files before it ride along). Only file ids reach the driver."""
+        """Choose the next batch: pending files after `after`, up to the N-th one that will be
+        read or quarantined (skipped files before it ride along). Eligibility needs no header:
+        a non-empty .csv file whose path is new. Only file ids reach the driver."""
         pending = files if after is None else files.filter(F.col("file_id") > F.lit(after))
-        status = self._classify(pending, lines)
-        eligible = status.filter(F.col("status").isin("read", "quarantined"))
+        first = pending.groupBy("path").agg(F.min("file_id").alias("_first"))
+        known = self._known().dropDuplicates(["path"])
+        eligible = (
+            pending.join(first, "path")
+            .filter(F.col("path").endswith(".csv") & (F.col("size_bytes") > 0) & (F.col("file_id") == F.col("_first")))
+            .join(known, "path", "left_anti")
+        )
         chosen = [r[0] for r in eligible.select("file_id").orderBy("file_id").limit(self.config.files_per_batch).collect()]
         if chosen:
             end = chosen[-1]
@@ -239,8 +245,10 @@ class Layers:
 
         stored = self.stored_schema()
         known_folded = {c["folded"] for c in stored}
-        fresh = L.unified_columns(readable).filter(~F.col("folded").isin(*known_folded) if known_folded else F.lit(True))
-        if fresh.limit(1).count():
+        unified = L.unified_columns(readable)
+        seen_names = {r["folded"] for r in unified.select("folded").collect()}
+        if seen_names - known_folded:
+            fresh = unified.filter(~F.col("folded").isin(*known_folded) if known_folded else F.lit(True))
             typed = L.column_types(fresh, data).orderBy("first_file_id", "column_name").collect()
             stored = stored + [{"column_name": r["column_name"], "folded": r["folded"], "data_type": r["data_type"]} for r in typed]
             self._save_schema(stored)
@@ -322,9 +330,13 @@ class Layers:
         return rows
 
     def ledger(self) -> DataFrame:
+        return self.ledger_with_batch().drop("batch_id")
+
+    def ledger_with_batch(self) -> DataFrame:
+        schema = T.StructType(ledger_schema().fields + [T.StructField("batch_id", T.LongType())])
         if not fs.list_dirs(self.spark, self.p("file_ledger")):
-            return self.spark.createDataFrame([], ledger_schema())
-        return self.spark.read.schema(ledger_schema()).parquet(self.p("file_ledger"))
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.p("file_ledger"))
 
     def seen(self) -> DataFrame:
         return self._seen()
@@ -514,20 +526,25 @@ class Layers:
         self._publish(K.high_value(current, self.config.threshold), self.p("alerts", f"generation={gen}"), f"alerts{gen}")
         self._json(self.p("gold", "_generations", f"{gen}.json"), {"generation": gen, "silver_version": version})
 
-    def _generation(self, layer: str) -> DataFrame | None:
+    def gold_generation(self) -> int | None:
         latest = fs.latest_json(self.spark, self.p("gold", "_generations"), default=None)
-        if latest is None:
+        return None if latest is None else latest["generation"]
+
+    def _generation(self, layer: str, generation: int | None) -> DataFrame | None:
+        gen = self.gold_generation() if generation is None else generation
+        if gen is None:
             return None
-        return self.spark.read.parquet(self.p(layer, f"generation={latest['generation']}"))
+        return self.spark.read.parquet(self.p(layer, f"generation={gen}"))
 
-    def gold(self) -> DataFrame:
-        got = self._generation("gold")
+    def gold(self, generation: int | None = None) -> DataFrame:
+        """The published KPI row (the latest generation unless one is named)."""
+        got = self._generation("gold", generation)
         if got is None:
             return K.kpi_row(self.silver.current(), self.config.threshold)
         return got
 
-    def alerts(self) -> DataFrame:
-        got = self._generation("alerts")
+    def alerts(self, generation: int | None = None) -> DataFrame:
+        got = self._generation("alerts", generation)
         return got if got is not None else K.high_value(self.silver.current(), self.config.threshold)
 
     # ------------------------------------------------------------ all layers

@@ -105,34 +105,46 @@ def layer_status(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _snapshot(layers: Layers) -> dict[str, DataFrame]:
-    """The layer tables as they stand now."""
-    tabs = {
-        "bronze": layers.bronze().drop("batch_id"),
-        "silver": layers.silver.current(),
-        "gold": layers.gold(),
-        "alerts": layers.alerts(),
-        "file_ledger": layers.ledger(),
+def _marks(layers: Layers) -> dict:
+    """Where each layer stands: last raw batch, keyed-table version, Gold generation."""
+    gen = layers.gold_generation()
+    return {"batch": layers._last_batch()[0], "version": layers.silver.max_version() or 0, "generation": gen}
+
+
+def _tables_at(layers: Layers, marks: dict) -> dict[str, DataFrame]:
+    """The layer tables as they stood at `marks`, read back from their versioned storage."""
+    bronze = layers.bronze()
+    ledger = layers.ledger_with_batch()
+    return {
+        "bronze": bronze.filter(F.col("batch_id") <= marks["batch"]).drop("batch_id"),
+        "silver": layers.silver.as_of(marks["version"]) if marks["version"] else layers.silver.current().limit(0),
+        "gold": layers.gold(marks["generation"]),
+        "alerts": layers.alerts(marks["generation"]),
+        "file_ledger": ledger.filter(F.col("batch_id") <= marks["batch"]).drop("batch_id"),
     }
-    return tabs
 
 
 def idempotent_rerun(spark: SparkSession, folder: str) -> DataFrame:
-    """Run all layers twice with nothing new landed; the second run must change no table."""
+    """Run all layers twice with nothing new landed; the second run must change no table.
+    Both states are read back from the layers' versioned storage and compared row by row."""
     files, lines = _landing(spark, folder)
-    base = new_run_folder(spark, "rerun")
-    first = Layers(spark, base)
-    first.run_all(files, lines)
-    before = {k: v.collect() for k, v in _snapshot(first).items()}
-    second = Layers(spark, base)
-    second.run_all(files, lines)
-    after = _snapshot(second)
-    rows = []
-    for name, df in after.items():
-        old = spark.createDataFrame(before[name], df.schema)
-        changed = df.exceptAll(old).count() + old.exceptAll(df).count()
-        rows.append((name, len(before[name]), df.count(), changed))
-    return spark.createDataFrame(rows, "table_name string, rows_first bigint, rows_second bigint, changed_rows bigint")
+    layers = Layers(spark, new_run_folder(spark, "rerun"))
+    layers.run_all(files, lines)
+    first_marks = _marks(layers)
+    layers = Layers(spark, layers.base)
+    layers.run_all(files, lines)
+    first = _tables_at(layers, first_marks)
+    second = _tables_at(layers, _marks(layers))
+    counts = None
+    for name in ("bronze", "silver", "gold", "alerts", "file_ledger"):
+        a, b = first[name], second[name]
+        row = a.agg(F.count(F.lit(1)).alias("rows_first")).crossJoin(
+            b.agg(F.count(F.lit(1)).alias("rows_second"))
+        ).crossJoin(
+            a.exceptAll(b).unionByName(b.exceptAll(a)).agg(F.count(F.lit(1)).alias("changed_rows"))
+        ).select(F.lit(name).alias("table_name"), "rows_first", "rows_second", "changed_rows")
+        counts = row if counts is None else counts.unionByName(row)
+    return counts
 
 
 def resume_after_stop(spark: SparkSession, folder: str, stops: tuple[int, ...] = (1, 2, 3, 5, 8),
