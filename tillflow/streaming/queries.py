@@ -15,7 +15,7 @@ from tillflow.sources import tables
 from tillflow.streaming.kpi import DELTA_SCHEMA, kpi_from_changes, log_to_changes
 
 
-def stream_kpi(spark: SparkSession, folder: str, versions_per_trigger: int = 16) -> DataFrame:
+def stream_kpi(spark: SparkSession, folder: str, versions_per_trigger: int = 64) -> DataFrame:
     """The KPI row kept from `txn_versions` read as a stream of whole versions. The log is laid
     out one file per version so that a trigger takes whole versions."""
     work = new_run_folder(spark, "stream-kpi")
