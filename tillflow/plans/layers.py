@@ -22,14 +22,13 @@ CSV files. Only small per-batch facts reach the driver: the ids of the next batc
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.config import ALIASES, KEYED_NAMES, TYPE_HINTS, IngestConfig
+from tillflow.config import KEYED_NAMES, IngestConfig
 from tillflow.functions.values import parse_as
 from tillflow.operators import keyed as K
 from tillflow.operators import landing as L
@@ -37,9 +36,6 @@ from tillflow.operators import versions as V
 from tillflow.operators.store import KeyedTable
 from tillflow.sources import fs
 
-META_COLUMNS = ("file_id", "line_no", "file_name", "file_arrival_time", "ingestion_time", "rescued", "_rescued_data")
-
-
 class StopRequested(RuntimeError):
     """Raised by the stop hook to interrupt a run after a given number of writes."""
 
@@ -626,10 +622,3 @@ def _line_json() -> F.Column:
     entries = F.transform(idx, lambda i: F.struct(name(i).alias("k"), F.try_element_at("fields", i).alias("v")))
     return F.to_json(F.map_from_entries(entries))
 
-
-def describe(layers: Layers) -> str:
-    return json.dumps({"base": layers.base, "silver_version": layers.silver.max_version()})
-
-
-TYPE_HINT_NAMES = tuple(TYPE_HINTS)
-ALIAS_NAMES = tuple(ALIASES.values())

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.config import IngestConfig
-from tillflow.operators import keyed as K
 from tillflow.plans.layers import Layers, StopRequested
 from tillflow.session import new_run_folder
 from tillflow.sources import tables
@@ -206,14 +205,6 @@ def keyed_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def silver_run_metrics_table(layers: Layers) -> DataFrame:
-    return layers.run_metrics()
-
-
-def kpi_of(layers: Layers) -> DataFrame:
-    return K.kpi_row(layers.silver.current())
-
-
 def silver_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Counters per upsert batch (each read file, in file_id order) as the keyed upsert appends
     them to its run-metrics table; files without data lines count zero."""
