@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import bpe, packing, token_counts, warc
+from tillflow.llm import bpe, language, main_text, neighbours, packing, quality, rules, similar, token_counts, warc
 from tillflow.session import new_run_folder
 from tillflow.sources.tables import read_table
 
@@ -42,3 +42,45 @@ def document_token_counts(spark: SparkSession, folder: str, limit: int = 512) ->
     """Count every document's tokens and mark those that exceed a context of `limit` tokens."""
     counts = token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def in_fold(key: str, folds: int, fold: int) -> Column:
+    """Whether a row's key, by its checksum, falls into one of `folds` parts of the table."""
+    return F.crc32(F.col(key).cast("string")) % folds == fold
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a model that has not seen a third of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold("doc_id", 3, 1)
+    model = quality.train(docs, read_table(spark, folder, "labels"), ~held_out)
+    scores = quality.score(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors to each hundredth one."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Name every document's language with a model that has not seen a fifth of the documents."""
+    docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text", "lang"), in_fold("doc_id", 5, 0)
+    found = language.identify(docs.select("doc_id", "text"), language.train(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure every document and say which ones a training corpus should keep."""
+    docs, labels = read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels")
+    measured = rules.measure(docs, rules.gram_ratios(docs, labels.where("quality = 1")))
+    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article as plain text."""
+    return main_text.extract(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that share four fifths of their five-word sequences."""
+    return similar.similar_groups(read_table(spark, folder, "documents"))
