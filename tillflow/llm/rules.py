@@ -18,6 +18,7 @@ BUCKETS = 1 << 14
 #: Least mean log-likelihood ratio of a text that is kept.
 LEAST_RATIO = -0.25
 PRIOR = 3
+TRUSTED_TEXTS = 20_000
 LEAST_WORDS = 50
 MOST_REPEATED = 50
 SYMBOLS = "#*$%&|<>"
@@ -62,20 +63,19 @@ def repeated_words(text_words: Column) -> Column:
     return let(places, covered)
 
 
-def gram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> list[int]:
+def gram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", most: int = TRUSTED_TEXTS) -> list[int]:
     """Per bucket, 1000 times the log of its share in trusted texts over its share in all `docs`.
 
-    `trusted` holds the keys of trusted texts. PRIOR n-grams are added to what trusted texts hold of a
-    bucket and to what they would hold if they were like the corpus, so that rare n-grams, which say
-    little, count little.
+    `trusted` holds the keys of trusted texts; the `most` keys of least hash are learned from. Each text
+    counts an n-gram once. PRIOR n-grams are added to what trusted texts hold of a bucket and to what they would hold if they were
+    like the corpus, so that rare n-grams, which say little, count little.
     """
-    def counts(rows: DataFrame) -> np.ndarray:
-        found = np.zeros(BUCKETS)
-        for r in rows.select(F.explode(F.array_distinct(grams(words(F.col(text))))).alias("bucket")).groupBy("bucket").count().collect():
-            found[r.bucket] = r["count"]
-        return found
-
-    target, raw = counts(docs.join(trusted.select(key).distinct(), key, "left_semi")), counts(docs)
+    chosen = trusted.select(key).distinct().orderBy(F.xxhash64(key), key).limit(most).withColumn("_trusted", F.lit(True))
+    rows = docs.select(key, F.col(text).alias("_text")).join(F.broadcast(chosen), key, "left")
+    counts = rows.select("_trusted", F.explode(F.array_distinct(grams(words(F.col("_text"))))).alias("bucket"))
+    target, raw = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for r in counts.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("target")).collect():
+        target[r.bucket], raw[r.bucket] = r.target, r.raw
     expected = raw * target.sum() / max(raw.sum(), 1)
     return np.rint(1000 * np.log((target + PRIOR) / (expected + PRIOR))).astype(int).tolist()
 

@@ -1,10 +1,10 @@
 """Groups of similar texts: an exact join of word n-gram sets by Jaccard similarity.
 
-Texts with equal sets are one set with copies. An n-gram that only one set has can't be shared, so
-sets with too many of those are linked to nothing and leave early; this settles most of a corpus by
-one count per n-gram. The others meet where they share one of their rarest n-grams, those that no
-linked pair can differ in alone. Sets that meet, directly or through others, are compared in blocks:
-one block is stored in a prefix tree in a global order of the n-grams, the other block goes down the
+Texts with equal sets are one set with copies. N-grams have a global order, that of their hashes,
+and a linked pair must share a good part of what comes first in both sets. So only the first three
+tenths of each set are compared by a shuffle, which settles most of a corpus; sets that have enough
+in common with others there meet at their rarest common n-grams. Sets that meet, directly or through
+others, are compared in blocks: one block is stored in a prefix tree, the other block goes down the
 tree together, sharing the overlap counted so far, and leaves a subtree when what remains of either
 side is too short. Of the links only as many are kept as connect the group.
 """
@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.common import join_groups, slices, stored
@@ -53,69 +53,100 @@ def shingles(text: str | None, n: int = WORDS) -> np.ndarray:
     return np.unique(runs).view("i8")
 
 
-def shingle_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = WORDS) -> DataFrame:
-    """(key, n, set_id, grams) of every row; equal sets have one id, a 64-bit hash."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def identity(grams: np.ndarray) -> int:
+    """A signed 64-bit hash of a set."""
+    return int(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())).view("i8"))
+
+
+def in_common(n: int, percent: int) -> int:
+    """How many of the first n-grams a set of size `n` shares with any linked set of its size or larger."""
+    return n * (100 - percent) // 200 + 1
+
+
+def head_size(n: int, percent: int) -> int:
+    """How many n-grams, in the global order, are a set's first ones.
+
+    A linked set lacks at most n - ceil(percent * n / 100) of them, so it has `in_common` of these.
+    """
+    return n - -(-percent * n // 100) + in_common(n, percent)
+
+
+def shingle_heads(docs: DataFrame, key: str, text: str, percent: int, n: int) -> DataFrame:
+    """(key, n, set_id, head) of every row; equal sets have one id, a 64-bit hash.
+
+    `head` has the first n-grams of the set; it is null where the same task gave them before.
+    """
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in slices(batches):
-            found = [shingles(t, n) for t in batch.column("text").to_pylist()]
-            sizes = np.array([len(x) for x in found], "i8")
-            ids = np.array([xxhash.xxh3_64_intdigest(x.tobytes()) for x in found], "u8").view("i8")
-            grams = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype("i4")), pa.array(np.concatenate(found or [np.empty(0, "i8")])))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes), pa.array(ids), grams], ["key", "n", "set_id", "grams"])
+            rows = []
+            for value in batch.column("text").to_pylist():
+                found = shingles(value, n)
+                set_id = identity(found)
+                rows.append((len(found), set_id, None if set_id in seen else found[: head_size(len(found), percent)]))
+                seen.add(set_id)
+            sizes, ids, first = zip(*rows, strict=True)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(first, pa.list_(pa.int64()))], ["key", "n", "set_id", "head"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(sets, f"key {rows.schema['key'].dataType.simpleString()}, n long, set_id long, grams array<long>")
+    return rows.mapInArrow(heads, f"key {rows.schema['key'].dataType.simpleString()}, n long, set_id long, head array<long>")
 
 
-def candidates(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """(set_id, n, grams): the different sets that may be linked to another, each once.
+def meeting_sets(heads: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """(node, root): the sets that may be linked, by groups that no link leaves.
 
-    `grams` has the n-grams that other sets have too, as (held, gram) in ascending order, where
-    `held` is the number of rows that hold the n-gram: the global order, rare ones first.
+    The heads of a linked pair have `in_common` of the smaller set's size in common, which is at least
+    `percent` of the other's. A set with fewer n-grams held by others than that is linked to nothing. It may
+    even leave out its most frequent ones, but for the last of these: the rarest common n-gram stays.
     """
-    held = sets.select("set_id", F.explode("grams").alias("gram")).groupBy("gram").agg(
-        F.min("set_id").alias("first"), F.max("set_id").alias("last"), F.count("*").alias("held"))
-    alone = F.col("first") == F.col("last")
-    known = stored(
-        held.groupBy(F.when(alone, F.col("first")).alias("set_id"), F.when(~alone, F.col("gram")).alias("gram"))
-        .agg(F.count("*").alias("own"), F.max("held").alias("held")), "shingle-counts")
-    own = known.where("gram is null").select("set_id", "own")
-    linkable = sets.select("set_id", "n").where("n > 0").distinct().join(own, "set_id", "left").where(
-        100 * (F.col("n") - F.coalesce("own", F.lit(0))) >= percent * F.col("n")).select("set_id")
-    once = stored(sets.join(linkable, "set_id").groupBy("set_id").agg(F.first("n").alias("n"), F.first("grams").alias("grams")), "linkable-sets")
-    shared = once.select("set_id", "n", F.explode("grams").alias("gram")).join(known.where("gram is not null").select("gram", "held"), "gram")
-    return stored(shared.groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("held", "gram"))).alias("grams")), "ordered-sets")
+    gram = Window.partitionBy("gram")
+    held = heads.select(F.explode("head").alias("gram"), "set_id").withColumns(
+        {"first": F.min("set_id").over(gram), "last": F.max("set_id").over(gram), "held": F.count("*").over(gram)})
+    shared = held.where("first != last").groupBy("set_id").agg(F.sort_array(F.collect_set(F.struct("held", "gram"))).alias("grams"))
+    least = F.floor(F.ceil(percent * F.col("n") / 100) * (100 - percent) / 200) + 1
+    rarest = shared.join(heads.select("set_id", "n").distinct(), "set_id").withColumn("kept", (F.size("grams") - least + 1).cast("int")).where("kept > 0")
+    posted = stored(rarest.select("set_id", F.explode(F.slice("grams.gram", F.lit(1), F.col("kept"))).alias("gram")), "rare-shingles")
+    meeting = posted.groupBy("gram").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a != b")
+    return connect(posted.join(meeting.select("gram", "a"), "gram").select("a", F.col("set_id").alias("b")).distinct())
+
+
+def whole_sets(docs: DataFrame, heads: DataFrame, groups: DataFrame, key: str, text: str, n: int) -> DataFrame:
+    """(root, set_id, grams): every set of `groups` once, read again from one of its texts."""
+    wanted = heads.join(groups.withColumnRenamed("node", "set_id"), "set_id").groupBy("set_id", "root").agg(F.min("key").alias("key"))
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [shingles(t, n) for t in batch.column("text").to_pylist()]
+            same = np.array([identity(x) == i for x, i in zip(found, batch.column("set_id").to_pylist(), strict=True)], bool)
+            grams = pa.array([x if s else None for x, s in zip(found, same, strict=True)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("root"), batch.column("set_id"), grams], ["root", "set_id", "grams"]).filter(pa.array(same))
+
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted.hint("merge"), "key").select("root", "set_id", "text")
+    return stored(texts.mapInArrow(sets, "root long, set_id long, grams array<long>"), "whole-sets").dropDuplicates(["set_id"])
 
 
 def links(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """(a, b): links between `candidates` that connect all sets which linked pairs connect.
+    """(a, b): links that connect all of `whole_sets` which linked pairs connect.
 
-    A pair is linked if its common n-grams are at least `percent` of those of both.
+    A pair is linked if its common n-grams are at least `percent` of those of both. A large group is
+    dealt into blocks by hash, and each two blocks are compared by a task of their own.
     """
-    least = F.ceil(percent * F.col("n") / 100)
-    rarest = sets.select("set_id", F.explode(F.slice("grams", 1, (F.size("grams") - least + 1).cast("int"))).alias("x")).select("set_id", "x.gram")
-    meeting = rarest.groupBy("gram").agg(F.min("set_id").alias("a"), F.count("*").alias("sets")).where("sets > 1")
-    groups = connect(rarest.join(meeting, "gram").select("a", F.col("set_id").alias("b")).distinct())
-
-    grouped = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id")
-    sizes = grouped.groupBy("root").agg(F.count("*").alias("sets"), F.sum(F.size("grams")).alias("size"))
-    sizes = sizes.where("sets > 1").withColumn("blocks", F.ceil(F.greatest(F.col("sets") / SETS_PER_BLOCK, F.col("size") / GRAMS_PER_BLOCK)).cast("int"))
-    placed = grouped.join(sizes.select("root", "blocks"), "root").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    sizes = sets.groupBy("root").agg(F.count("*").alias("sets"), F.sum(F.size("grams")).alias("size")).where("sets > 1")
+    sizes = sizes.withColumn("blocks", F.ceil(F.greatest(F.col("sets") / SETS_PER_BLOCK, F.col("size") / GRAMS_PER_BLOCK)).cast("int"))
+    placed = sets.join(sizes.select("root", "blocks"), "root").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = placed.withColumn("other", other).select(
-        "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "set_id", "n",
-        F.col("grams.held").alias("held"), F.col("grams.gram").alias("gram"))
+    dealt = placed.withColumn("other", other).select("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "set_id", "grams")
 
     def compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         _, i, j = key
-        values, which = np.unique(np.concatenate(frame.gram.to_list()), return_inverse=True)
-        held = np.zeros(len(values), "i8")
-        held[which] = np.concatenate(frame.held.to_list())
-        place = np.empty(len(values), "i8")
-        place[np.lexsort((values, -held))] = np.arange(len(values))  # common ones first: they share most of the tree
-        grams = [np.sort(x) for x in np.split(place[which], np.cumsum(frame.gram.map(len))[:-1])]
+        sizes = frame.grams.map(len).to_numpy()
+        _, which, held = np.unique(np.concatenate(frame.grams.to_list()), return_inverse=True, return_counts=True)
+        place = np.empty(len(held), "i8")
+        place[np.argsort(-held, kind="stable")] = np.arange(len(held))  # common ones first: they share most of the tree
+        shared = int((held > 1).sum())
+        grams = [np.sort(x[x < shared]) for x in np.split(place[which], np.cumsum(sizes)[:-1])]
         left, right = (np.flatnonzero(frame.block == b) for b in (i, j))
-        pairs = tree_join(grams, frame.n.to_numpy(), left, right, len(values), percent)
+        pairs = tree_join(grams, sizes, left, right, shared, percent)
         ids = frame.set_id.to_numpy()
         return pd.DataFrame([(ids[a], ids[b]) for a, b in forest(pairs, len(ids))], columns=["a", "b"], dtype="int64")
 
@@ -187,8 +218,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     Null and empty texts have no n-grams and only reach themselves. Repeated rows stay repeated.
     Other columns of `docs` are not read.
     """
-    sets = stored(shingle_sets(docs, key, text, n), "shingle-sets")
-    groups = connect(links(candidates(sets, percent), percent))
+    sets = stored(shingle_heads(docs, key, text, percent, n), "shingle-heads")
+    groups = connect(links(whole_sets(docs, sets, meeting_sets(sets, percent), key, text, n), percent))
     copies = stored(sets.where("n > 0").groupBy("set_id").agg(F.min("key").alias("least"), F.count("*").alias("copies")), "set-copies")
     rooted = copies.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
