@@ -1,7 +1,7 @@
 """Groups of similar texts: an exact join of word n-gram sets by Jaccard similarity.
 
 Texts with equal sets are one set with copies. N-grams have a global order, that of their hashes,
-and a linked pair must share a good part of what comes first in both sets. So only the first three
+and a linked pair must share a good part of what comes first in both sets. So only the first four
 tenths of each set are compared by a shuffle, which settles most of a corpus; sets that have enough
 in common with others there meet at their rarest common n-grams. Sets that meet, directly or through
 others, are compared in blocks: one block is stored in a prefix tree, the other block goes down the
@@ -27,7 +27,7 @@ from tillflow.llm.components import connect
 
 WORDS = 5
 SIMILAR_PERCENT = 80
-SETS_PER_BLOCK = 128
+SETS_PER_BLOCK = 256
 GRAMS_PER_BLOCK = 1 << 17
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -60,7 +60,7 @@ def identity(grams: np.ndarray) -> int:
 
 def in_common(n: int, percent: int) -> int:
     """How many of the first n-grams a set of size `n` shares with any linked set of its size or larger."""
-    return n * (100 - percent) // 200 + 1
+    return n * (100 - percent) // 100 + 1
 
 
 def head_size(n: int, percent: int) -> int:
@@ -103,7 +103,7 @@ def meeting_sets(heads: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     held = heads.select(F.explode("head").alias("gram"), "set_id").withColumns(
         {"first": F.min("set_id").over(gram), "last": F.max("set_id").over(gram), "held": F.count("*").over(gram)})
     shared = held.where("first != last").groupBy("set_id").agg(F.sort_array(F.collect_set(F.struct("held", "gram"))).alias("grams"))
-    least = F.floor(F.ceil(percent * F.col("n") / 100) * (100 - percent) / 200) + 1
+    least = F.floor(F.ceil(percent * F.col("n") / 100) * (100 - percent) / 100) + 1
     rarest = shared.join(heads.select("set_id", "n").distinct(), "set_id").withColumn("kept", (F.size("grams") - least + 1).cast("int")).where("kept > 0")
     posted = stored(rarest.select("set_id", F.explode(F.slice("grams.gram", F.lit(1), F.col("kept"))).alias("gram")), "rare-shingles")
     meeting = posted.groupBy("gram").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a != b")
