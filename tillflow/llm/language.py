@@ -90,7 +90,7 @@ def train(docs: DataFrame, usable: Column, key: str = "doc_id", text: str = "tex
 
     picked = texts.join(F.broadcast(chosen), ["key", "label"]).select(F.xxhash64("key").alias("order"), "label", "text")
     rows = sorted(picked.mapInArrow(bits, "order long, label string, bits binary").collect())
-    present = np.unpackbits(np.frombuffer(b"".join(r.bits for r in rows), "u1").reshape(len(rows), -1), axis=1)
+    present = np.unpackbits(np.frombuffer(b"".join(r.bits for r in rows), "u1").reshape(-1, (1 << BITS) // 8), axis=1)
     return fit(present, [r.label for r in rows])
 
 

@@ -74,6 +74,16 @@ LABELLED_BLOCKS = """
  0   9   0    3 100   65   0  1
  0  11   0   55   0   48   3  1
  0  18   0   22   0   25   0  1
+ 0  60   0    1 100    5   0  1
+ 0  60   0    5   0    1 100  1
+ 0  90   5    3 100    0   0  1
+ 0  40   0   20   0    0   0  1
+ 0  70   0   60   0    4   0  1
+ 0 150   8    2 100    3  90  1
+ 0   1 100    1 100   60   0  0
+ 0   4 100    6 100   45   0  0
+ 0   3  90    0   0   80   0  0
+ 0   6 100   50   0   70   0  0
  0   3 100    2 100    3 100  0
  0   2 100    0   0    4 100  0
  0   5 100   70   0    3 100  0

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,18 +31,13 @@ GRAMS_PER_BLOCK = 1 << 17
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-@lru_cache(maxsize=1 << 20)
-def _word(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word)
-
-
 def shingles(text: str | None, n: int = WORDS) -> np.ndarray:
     """The sorted hashes of a text's distinct runs of `n` words, its whole sequence if it has fewer.
 
     Words are runs without ASCII white space, A-Z in lower case. No words give no hashes.
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    hashes = np.fromiter(map(_word, words), "u8", len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "u8", len(words))
     n = min(n, len(words))
     if not n:
         return np.empty(0, "i8")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 FREQUENT = 50_000
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 #: White space next to white space, or at either end of a text: there a space isn't a boundary.
 _IRREGULAR = re.compile(r"\s\s|^\s|\s$|[^\S \n]")
 

@@ -20,7 +20,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: The same pattern in Python's syntax, right for the characters that _UNUSUAL lets pass.
 _WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 _UNUSUAL = re.compile("[^\t\n\r -~À-įı-ɏ]|<\\|")
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 
 def _byte_letters() -> list[str]:
