@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tillflow.config import IngestConfig
 from tillflow.operators.store import ExpiredVersionError
 from tillflow.plans.layers import Layers, StopRequested
+from tillflow.sources import fs
 from tillflow.streaming.ingest import ingest_folder
 
 # Small made-up till exports: a.csv lands first, b.csv (other column order and case, one new
@@ -164,3 +167,55 @@ def test_expiry_refuses_short_retention_and_old_restores(spark, tmp_path):
     with pytest.raises(ExpiredVersionError):
         table.restore(v1)
     assert {r["transaction_id"]: r["amount"] for r in table.current().collect()} == {1: Decimal("2.00"), 2: Decimal("3.00")}
+
+
+def _table(spark, rows):
+    """Landing tables of made-up files: (modified day, name, lines) each."""
+    files = [(i, f"landing/{name}", dt.datetime(2026, 1, day), 1) for i, (day, name, _) in enumerate(rows, 1)]
+    lines = [(i, n, text) for i, (_, _, texts) in enumerate(rows, 1) for n, text in enumerate(texts, 1)]
+    return (spark.createDataFrame(files, "file_id long, path string, modified_at timestamp, size_bytes long"),
+            spark.createDataFrame(lines, "file_id long, line_no int, text string"))
+
+
+HEADER = "transaction_id,price,store_id"
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 1000])
+def test_raw_rows_do_not_depend_on_the_batch_size(spark, tmp_path, files_per_batch):
+    files, lines = _table(spark, [(1, "a.csv", [HEADER, "1,5.00,007"]), (2, "b.csv", [HEADER, '2,abc,"S"-1', "3,1.00,x,extra"])])
+    layers = Layers(spark, str(tmp_path / "l"), IngestConfig(files_per_batch=files_per_batch))
+    layers.run_bronze(files, lines)
+    rows = {r.transaction_id: (r.store_id, r.rescued, r._rescued_data) for r in layers.bronze().collect()}
+    assert rows == {1: ("007", False, None), 2: ('"S"-1', True, '{"price":"abc"}'), 3: ("x", True, '{"_surplus_4":"extra"}')}
+
+
+def test_a_misfit_amount_is_not_replaced_by_its_alias(spark, tmp_path):
+    files, lines = _table(spark, [(1, "a.csv", ["transaction_id,amount,price", "1,abc,5.00", "2,,5.00", "3,4.00,5.00"])])
+    layers = Layers(spark, str(tmp_path / "l"))
+    layers.run_all(files, lines)
+    assert {r.transaction_id: float(r.amount) for r in layers.silver.current().collect()} == {2: 5.0, 3: 4.0}
+
+
+def test_raw_rows_survive_compaction_expiry_and_compaction(spark, tmp_path):
+    content = [(day, f"{day}.csv", [HEADER, f"{day},5.00,x"]) for day in (1, 2, 3)]
+    layers = Layers(spark, str(tmp_path / "l"))
+    layers.run_bronze(*_table(spark, content[:2]))
+    layers.compact_bronze()
+    for folder in layers.superseded_raw_files():
+        assert fs.delete_created(spark, folder)
+    assert layers.bronze().count() == 2
+    layers.run_bronze(*_table(spark, content))
+    layers.compact_bronze()
+    assert sorted(r.transaction_id for r in layers.bronze().collect()) == [1, 2, 3]
+
+
+def test_folder_names_with_pattern_characters_and_late_old_files(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    layers = Layers(spark, str(tmp_path / "l"))
+    for n, (name, day) in enumerate([("Sales [1].csv", 20), ("a {b}*?.csv", 10)], 1):
+        (landing / name).write_text(f"{HEADER}\n1,{n}.00,x\n{n}0,1.00,y\n")
+        os.utime(landing / name, (day * 86400, day * 86400))
+        ingest_folder(spark, layers, str(landing))
+    layers.run_silver()
+    assert {r.transaction_id: float(r.amount) for r in layers.silver.current().collect()} == {1: 2.0, 10: 1.0, 20: 1.0}

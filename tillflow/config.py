@@ -70,7 +70,8 @@ def keyed_schema() -> T.StructType:
 
 
 def utc_now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    """The present, with its zone: Spark would read a time without one in the machine's own zone."""
+    return _dt.datetime.now(_dt.timezone.utc)
 
 
 @dataclass(frozen=True)

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 BOM = "\ufeff"
 
-# One field per match once the line is prefixed with a comma: a comma, then either a quoted
-# field (doubled quotes inside) or a run of non-comma characters. The possessive inner run keeps
+# One field per match once the line is prefixed with a comma: a comma, then a quoted part (doubled
+# quotes inside), should there be one, and what follows up to the next comma. The possessive inner run keeps
 # Java's matcher from backtracking character by character inside long quoted notes.
-FIELD_PATTERN = r',("(?:[^"]++|"")*"|[^,]*)'
+FIELD_PATTERN = r',((?:"(?:[^"]++|"")*+")?[^,]*)'
 
 
 def strip_line_end(text: Column) -> Column:
     """Remove one trailing carriage return (lines of CRLF files keep it)."""
-    return F.regexp_replace(text, r"\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def strip_bom(text: Column) -> Column:
@@ -42,7 +42,7 @@ def split_fields(text: Column) -> Column:
 
 def header_names(text: Column) -> Column:
     """Header fields with the BOM and line end removed, trimmed; blank names stay as ''."""
-    return F.transform(split_fields(strip_line_end(strip_bom(text))), lambda x: F.trim(x))
+    return F.transform(split_fields(strip_line_end(strip_bom(text))), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
 
 
 def has_binary(text: Column) -> Column:

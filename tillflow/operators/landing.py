@@ -207,6 +207,14 @@ def field_misfits(lines_with_fields: DataFrame, types: DataFrame) -> DataFrame:
     )
 
 
+def surplus_fields() -> Column:
+    """array<struct<k, v>>: a data line's non-empty fields under a blank header name or beyond the
+    header, as `_surplus_N` by position."""
+    numbered = F.transform(F.col("fields"), lambda v, i: F.struct(
+        F.when(F.coalesce(F.try_element_at("folded_names", i + 1), F.lit("")) == "", F.concat(F.lit("_surplus_"), (i + 1).cast("string"))).alias("k"), v.alias("v")))
+    return F.filter(numbered, lambda e: e["k"].isNotNull() & (e["v"] != ""))
+
+
 def accepted(feed: DataFrame, required: tuple[str, ...] = ("transaction_id", "amount")) -> DataFrame:
     """Feed rows that carry every required column; zero and negative amounts pass."""
     return feed.dropna(subset=list(required))

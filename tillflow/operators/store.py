@@ -166,16 +166,16 @@ class KeyedTable:
             return None
         cutoff = newest - _dt.timedelta(hours=hours)
         head = log.filter(F.col("committed_at") <= F.lit(cutoff)).agg(
-            F.max_by(F.struct("version", "committed_at", "operation"), F.col("version"))
+            F.max_by(F.struct("version", "committed_at"), F.col("version"))
         ).first()[0]
         if head is None:
             return None
-        r, r_time, r_op = head
-        value_cols = tuple(c for c in KEYED_NAMES if c != self.key)
+        r, r_time = head
+        value_cols = ("operation", *(c for c in KEYED_NAMES if c != self.key))
         folded = V.state_as_of(log, r, value_cols).select(
             F.lit(r).cast("bigint").alias("version"),
             F.lit(r_time).cast("timestamp").alias("committed_at"),
-            F.lit(r_op).alias("operation"),
+            "operation",
             *KEYED_NAMES,
             F.lit(None).cast("string").alias("source_batch"),
             F.lit(False).alias("_deleted"),

@@ -15,8 +15,8 @@
   appended.
 
 The landing folder is given as a files DataFrame (file_id, path, modified_at, size_bytes) and a
-lines DataFrame (file_id, line_no, text); `tillflow.sources.folder` builds both from a folder of
-CSV files. Only small per-batch facts reach the driver: the ids of the next batch's files
+lines DataFrame (file_id, line_no, text); for a folder that CSV files keep landing in, whatever their
+modification times, `tillflow.streaming.ingest.ingest_folder` hands over what is new. Only small per-batch facts reach the driver: the ids of the next batch's files
 (bounded by `files_per_batch`) and the stored schema.
 """
 
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.config import KEYED_NAMES, IngestConfig
+from tillflow.config import KEYED_NAMES, TYPE_HINTS, IngestConfig
 from tillflow.functions.values import parse_as
 from tillflow.operators import keyed as K
 from tillflow.operators import landing as L
@@ -240,20 +240,13 @@ class Layers:
         data = L.data_lines(batch_lines, readable)
 
         stored = self.stored_schema()
-        known_folded = {c["folded"] for c in stored}
-        unified = L.unified_columns(readable)
-        seen_names = {r["folded"] for r in unified.select("folded").collect()}
-        if seen_names - known_folded:
-            fresh = unified.filter(~F.col("folded").isin(*known_folded) if known_folded else F.lit(True))
-            typed = L.column_types(fresh, data).orderBy("first_file_id", "column_name").collect()
-            stored = stored + [{"column_name": r["column_name"], "folded": r["folded"], "data_type": r["data_type"]} for r in typed]
+        known_folded = [c["folded"] for c in stored]
+        fresh = L.unified_columns(readable).filter(~F.col("folded").isin(known_folded)).orderBy("first_file_id", "column_name").collect()
+        if fresh:  # columns without a hint stay text, so that no later value can misfit
+            stored = stored + [{"column_name": r["column_name"], "folded": r["folded"], "data_type": TYPE_HINTS.get(r["folded"], "string")} for r in fresh]
             self._save_schema(stored)
-        types = self.spark.createDataFrame(
-            [(c["folded"], c["column_name"], c["data_type"]) for c in stored] or [("", "", "string")],
-            "folded string, column_name string, data_type string",
-        ).filter(F.col("folded") != "")
 
-        rows = self._bronze_rows(data, stored, types, now)
+        rows = self._bronze_rows(data, stored, now)
         target = self.p("bronze", f"batch_id={batch}")
         self._publish(rows, target, f"bronze{batch}")
 
@@ -282,24 +275,26 @@ class Layers:
         cat.unpersist()
         self._json(os.path.join(self._commits(), f"{batch}.json"), {"batch": batch, "end": end})
 
-    def _bronze_rows(self, data: DataFrame, stored: list[dict], types: DataFrame, now) -> DataFrame:
+    def _bronze_rows(self, data: DataFrame, stored: list[dict], now) -> DataFrame:
         entries = F.filter(
             F.transform(F.sequence(F.lit(1), F.size("folded_names")), lambda i: F.struct(
                 F.element_at("folded_names", i).alias("k"), i.alias("v"))),
             lambda e: e["k"] != "",
         )
         with_pos = data.withColumn("_pos", F.map_from_entries(entries))
-        raw_cols = []
+        raw_cols, misfits = [], []
         for c in stored:
             raw = F.nullif(F.try_element_at(F.col("fields"), F.try_element_at(F.col("_pos"), F.lit(c["folded"]))), F.lit(""))
             value = F.trim(raw) if c["data_type"] in ("bigint", "double") else raw
-            raw_cols.append(parse_as(value, c["data_type"]).alias(c["column_name"]))
-        misfits = L.field_misfits(data, types).groupBy("file_id", "line_no").agg(
-            F.to_json(F.map_from_entries(F.collect_list(F.struct("column_name", "raw_value")))).alias("_misfits")
-        )
+            parsed = parse_as(value, c["data_type"])
+            raw_cols.append(parsed.alias(c["column_name"]))
+            if c["data_type"] != "string":
+                misfits.append(F.when(raw.isNotNull() & parsed.isNull(), F.struct(F.lit(c["column_name"]).alias("k"), raw.alias("v"))))
+        kept = F.concat(F.filter(F.array(*misfits), lambda e: e.isNotNull()), L.surplus_fields()) if misfits else L.surplus_fields()
         key = L.parse_id(L.raw_value("transaction_id"))
         whole = _line_json()
-        rows = with_pos.join(misfits, ["file_id", "line_no"], "left").select(
+        with_pos = with_pos.withColumn("_kept", kept).withColumn("_misfits", F.when(F.size("_kept") > 0, F.to_json(F.map_from_entries("_kept"))))
+        rows = with_pos.select(
             "file_id",
             "line_no",
             F.col("path").alias("file_name"),
@@ -316,13 +311,13 @@ class Layers:
         schema = self.bronze_schema()
         live = self.p("bronze")
         archived = self.compaction_state()
-        if not fs.list_dirs(self.spark, live):
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(live)
+        with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+        rows = self.spark.createDataFrame([], with_batch)
+        if fs.list_dirs(self.spark, live):
+            rows = self.spark.read.schema(with_batch).parquet(live)
         if archived:
-            upto = archived["upto_batch"]
-            old = self.spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(archived["path"])
-            rows = old.unionByName(rows.filter(F.col("batch_id") > F.lit(upto)))
+            old = self.spark.read.schema(with_batch).parquet(archived["path"])
+            rows = old.unionByName(rows.filter(F.col("batch_id") > F.lit(archived["upto_batch"])))
         return rows
 
     def ledger(self) -> DataFrame:
@@ -357,8 +352,10 @@ class Layers:
             return F.col(name) if name.lower() in present else F.lit(None)
 
         def source(name: str, dtype: str) -> F.Column:
-            alias = self.config.aliases.get(name)
-            c = F.coalesce(col(name), col(alias)) if alias else col(name)
+            alias, c = self.config.aliases.get(name), col(name)
+            if alias:  # a value that did not fit still wins over the alias
+                spelled = next((f.name for f in df.schema.fields if f.name.lower() == name), name)
+                c = F.when(F.get_json_object("_rescued_data", f"$['{spelled}']").isNull(), F.coalesce(c, col(alias)))
             return c.cast(dtype).alias(name)
 
         return df.select(
@@ -571,10 +568,9 @@ class Layers:
         state = self.compaction_state()
         if state and state["upto_batch"] >= upto:
             return state
-        size = sum(s for _, s in fs.list_files(self.spark, live))
+        size = sum(s for folder in (live, *([state["path"]] if state else [])) for _, s in fs.list_files(self.spark, folder))
         n = max(1, -(-size // max(1, target_bytes)))
-        schema = T.StructType(self.bronze_schema().fields + [T.StructField("batch_id", T.LongType())])
-        rows = self.spark.read.schema(schema).parquet(live).filter(F.col("batch_id") <= F.lit(upto))
+        rows = self.bronze().filter(F.col("batch_id") <= F.lit(upto))
         staged = fs.staging_path(self.base, "compact")
         rows.repartition(int(n)).write.parquet(staged)
         target = self.p("archive", f"bronze_upto={upto}")

@@ -302,16 +302,15 @@ def expire_history_of(log: DataFrame, hours: float = MIN_RETENTION_HOURS, force:
     unchanged = log.dropDuplicates(["version", "transaction_id"])
     cutoff = newest - _dt.timedelta(hours=hours)
     horizon = log.filter(F.col("committed_at") <= F.lit(cutoff)).agg(
-        F.max_by(F.struct("version", "committed_at", "operation"), F.col("version"))
+        F.max_by(F.struct("version", "committed_at"), F.col("version"))
     ).first()[0]
     if horizon is None:
         return unchanged, None
-    r, r_time, r_op = horizon
-    cols = [c for c in log.columns if c not in ("version", "committed_at", "operation", "transaction_id")]
+    r, r_time = horizon
+    cols = [c for c in log.columns if c not in ("version", "committed_at", "transaction_id")]
     folded = V.state_as_of(log, r, tuple(c for c in cols if c != "_deleted")).select(
         F.lit(r).cast("bigint").alias("version"),
         F.lit(r_time).cast("timestamp").alias("committed_at"),
-        F.lit(r_op).alias("operation"),
         "transaction_id",
         *[c for c in cols if c != "_deleted"],
     )

@@ -173,9 +173,8 @@ FROM {_state("(SELECT v FROM prior)")}
 EXPIRE_HISTORY_SQL = PARAMS + f""",
 r AS (SELECT max(version) AS v FROM log
       WHERE committed_at <= (SELECT max(committed_at) FROM log) - INTERVAL 168 HOUR),
-folded AS (SELECT * FROM {_state("(SELECT v FROM r)")}),
-rop AS (SELECT any_value(operation) AS op FROM log WHERE version = (SELECT v FROM r))
-SELECT CAST((SELECT v FROM r) AS BIGINT) AS version, transaction_id, (SELECT op FROM rop) AS operation, user_id, amount,
+folded AS (SELECT * FROM {_state("(SELECT v FROM r)")})
+SELECT CAST((SELECT v FROM r) AS BIGINT) AS version, transaction_id, operation, user_id, amount,
        transaction_time, payment, processed_time
 FROM folded WHERE (SELECT v FROM r) IS NOT NULL
 UNION ALL

@@ -9,6 +9,8 @@ one small per-split table, so no task has to read a whole file.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,16 +33,17 @@ def list_files(spark: SparkSession, folder: str, id_base: int = 0) -> DataFrame:
 
 
 def number_files(listing: DataFrame, id_base: int = 0) -> DataFrame:
-    """Give listed files increasing ids in (modified_at, path) order."""
-    ordered = listing.orderBy("modified_at", "path")
-    return ordered.withColumn("file_id", F.lit(id_base) + F.monotonically_increasing_id()).select(
-        "file_id", "path", "modified_at", "size_bytes"
-    )
+    """Number listed files from `id_base` on in (modified_at, path) order, without gaps.
+
+    One task orders them: a listing has one small row per file.
+    """
+    place = F.row_number().over(Window.orderBy("modified_at", "path")) - 1
+    return listing.withColumn("file_id", F.lit(id_base) + place).select("file_id", "path", "modified_at", "size_bytes")
 
 
 def read_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
     """file_id, line_no, text for every line of the listed files."""
-    paths = [r[0] for r in files.select("path").collect()]
+    paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", r[0]) for r in files.select("path").collect()]  # names, not patterns
     if not paths:
         return spark.createDataFrame([], "file_id bigint, line_no int, text string")
     raw = (
