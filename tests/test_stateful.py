@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import compare
 from tillflow.plans import maintenance, runs
 from tillflow.plans.landing import sql as landing_sql
+from tillflow.sources import fs
 from tillflow.streaming import queries as streaming
+from tillflow.streaming.kpi import log_to_changes
 from tillflow.plans.versions import sql as versions_sql
 
 SILVER_FIXED = ["transaction_id", "user_id", "amount", "transaction_time", "file_name", "file_arrival_time",
@@ -60,3 +64,24 @@ def test_stream_gold_equals_batch_gold(spark, data_root):
     for c in ("total_records_processed", "anomalous_high_value_count"):
         assert streamed[c] == batch[c]
     assert abs(streamed["total_transaction_value"] - batch["total_transaction_value"]) < 1e-6
+
+
+def test_streamed_changes_survive_a_stop_between_state_and_changes(spark, tmp_path, monkeypatch):
+    log, work = str(tmp_path / "log"), str(tmp_path / "work")
+    rows = [(1, 1, Decimal("5.00"), 1), (1, 2, Decimal("30.00"), 1)]
+    table = spark.createDataFrame(rows, "version long, transaction_id long, amount decimal(18,2), processed_flag int")
+    table = table.withColumn("processed_time", F.timestamp_seconds(F.lit(1000)))
+    table.write.parquet(log)
+    rename = fs.rename
+
+    def stops(session, source, target):
+        if "/changes/" in target:
+            raise RuntimeError("stopped for the test")
+        rename(session, source, target)
+
+    monkeypatch.setattr(fs, "rename", stops)
+    with pytest.raises(Exception, match="stopped for the test"):
+        log_to_changes(spark, log, table.schema, work)
+    monkeypatch.setattr(fs, "rename", rename)
+    changes = spark.read.parquet(log_to_changes(spark, log, table.schema, work))
+    assert changes.agg(F.sum("sign_count"), F.sum("sign_amount"), F.sum("sign_high")).first()[:] == (2, Decimal("35.00"), 1)

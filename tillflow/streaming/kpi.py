@@ -53,10 +53,11 @@ def log_to_changes(spark: SparkSession, log_folder: str, log_schema: T.StructTyp
     state_path = os.path.join(work, "emitted")
     out_path = os.path.join(work, "changes")
 
-    def emitted() -> DataFrame:
+    def emitted(before: int) -> DataFrame:
+        """State left by earlier batches; a batch that was stopped half-way may have left its own."""
         if not fs.list_dirs(spark, state_path):
             return spark.createDataFrame([], STATE_SCHEMA)
-        rows = spark.read.schema(STATE_SCHEMA).parquet(state_path)
+        rows = spark.read.schema(STATE_SCHEMA).parquet(state_path).filter(F.col("batch") < before)
         return rows.groupBy("transaction_id").agg(F.max_by(F.struct("version", "amount", "processed_time"), "version").alias("s")).select(
             "transaction_id", "s.*"
         )
@@ -68,7 +69,7 @@ def log_to_changes(spark: SparkSession, log_folder: str, log_schema: T.StructTyp
         latest = batch.groupBy("transaction_id").agg(
             F.max_by(F.struct("version", "amount", "processed_time", "processed_flag"), "version").alias("n")
         )
-        prev = emitted().alias("p")
+        prev = emitted(batch_id).alias("p")
         joined = latest.join(prev, "transaction_id", "left").filter(
             F.col("p.version").isNull() | (F.col("n.version") > F.col("p.version"))
         )
@@ -90,9 +91,11 @@ def log_to_changes(spark: SparkSession, log_folder: str, log_schema: T.StructTyp
             "transaction_id", F.col("n.version").alias("version"), F.col("n.amount").alias("amount"),
             F.col("n.processed_time").alias("processed_time"), F.lit(batch_id).cast("bigint").alias("batch"),
         )
-        staged = fs.staging_path(work, f"emitted{batch_id}")
-        state_rows.write.parquet(staged)
-        fs.rename(spark, staged, os.path.join(state_path, f"batch={batch_id}"))
+        state_target = os.path.join(state_path, f"batch={batch_id}")
+        if not fs.exists(spark, state_target):
+            staged = fs.staging_path(work, f"emitted{batch_id}")
+            state_rows.write.parquet(staged)
+            fs.rename(spark, staged, state_target)
         staged = fs.staging_path(work, f"changes{batch_id}")
         deltas.write.parquet(staged)
         fs.rename(spark, staged, target)
