@@ -96,11 +96,13 @@ def test_two_files_then_rerun_then_restore(spark, tmp_path):
     assert layers.silver.max_version() == version
     assert layers.bronze().count() == 12
 
-    layers.silver.restore(first_version)
+    layers.restore(first_version)
     restored = _silver(layers)
     assert sorted(restored) == [1, 2, 3, 4]
     assert restored[1]["amount"] == Decimal("10.00")
     assert layers.silver.max_version() == version + 1
+    feed = layers.changes().agg(F.sum("sign_count"), F.sum("sign_amount"), F.sum("sign_high")).first()
+    assert tuple(feed) == (4, Decimal("54.01"), 1)
 
 
 def test_bad_files_do_not_block_good_ones(spark, tmp_path):
@@ -219,3 +221,19 @@ def test_folder_names_with_pattern_characters_and_late_old_files(spark, tmp_path
         ingest_folder(spark, layers, str(landing))
     layers.run_silver()
     assert {r.transaction_id: float(r.amount) for r in layers.silver.current().collect()} == {1: 2.0, 10: 1.0, 20: 1.0}
+
+
+def test_a_file_of_rejects_has_metrics_and_a_lost_checkpoint_loses_nothing(spark, tmp_path):
+    landing, base = str(tmp_path / "landing"), str(tmp_path / "base")
+    _land(landing, "rejects.csv", "transaction_id,price\n,1.00\n,2.00\n")  # made up: no line has a key
+    layers = _run(spark, base, landing)
+    assert [(r.version, r.input_rows, r.null_dropped, r.merged_rows) for r in layers.run_metrics().collect()] == [(None, 2, 2, 0)]
+
+    _land(landing, "a.csv", A_CSV)
+    _run(spark, base, landing)
+    os.rename(os.path.join(base, "_checkpoints", "silver"), str(tmp_path / "lost"))
+    _land(landing, "b.csv", B_CSV)
+    layers = _run(spark, base, landing)
+    assert {k: r["amount"] for k, r in _silver(layers).items()} == {
+        1: Decimal("25.00"), 2: Decimal("19.00"), 3: Decimal("19.01"), 4: Decimal("6.00"), 6: Decimal("-2.50")}
+    assert layers.changes().agg(F.sum("sign_count"), F.sum("sign_amount")).first()[:] == (5, Decimal("66.51"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
 from oracle import compare
+from tillflow.operators.versions import greatest_in_state
 from tillflow.plans.landing import queries as landing
 from tillflow.plans.landing import sql as landing_sql
 from tillflow.plans.versions import queries as versions
@@ -66,3 +68,11 @@ def test_report_matches_sql(spark, data_root, scale, name):
     fn, sql = CASES[name]
     ok, msg = compare(fn(spark, folder), folder, sql)
     assert ok, msg
+
+
+def test_freshness_of_a_version_forgets_replaced_rows(spark):
+    at = lambda second: dt.datetime(2026, 1, 1, 0, 0, second)
+    rows = [(2, 1, at(9)), (2, 2, at(3)), (5, 1, at(1)), (5, 1, at(1)), (9, 3, None), (12, 2, at(2)), (12, 3, at(4))]
+    log = spark.createDataFrame(rows, "version long, transaction_id long, processed_time timestamp")
+    found = {r.version: r.greatest for r in greatest_in_state(log, "processed_time").collect()}
+    assert found == {2: at(9), 5: at(3), 9: at(3), 12: at(4)}

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.config import KEYED_NAMES, SOURCE_COLUMNS
-
 ARRIVAL = ("file_id", "line_no")
+#: What `kpi_row` and `high_value` read of the keyed table, besides its key.
+KPI_COLUMNS = ("amount", "processed_time", "processed_flag")
+ALERT_COLUMNS = ("user_id", "amount", "payment")
 
 
 def keep_last(df: DataFrame, key: str = "transaction_id", order: tuple[str, ...] = ARRIVAL,
@@ -24,11 +25,6 @@ def keep_last(df: DataFrame, key: str = "transaction_id", order: tuple[str, ...]
     return df.groupBy(*group, key).agg(latest).select(*group, key, "_row.*")
 
 
-def keep_any(df: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """One row per key with no preference among duplicates."""
-    return df.dropDuplicates([key])
-
-
 def batch_survivors(accepted: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Per file batch and key: the last accepted line, and how many other accepted lines it drops."""
     return accepted.groupBy("file_id", key).agg(
@@ -47,23 +43,11 @@ def classify_batches(survivors: DataFrame, key: str = "transaction_id") -> DataF
     )
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """Matched keys take the source row whole (nulls included); unmatched keys are inserted;
-    nothing is deleted."""
-    kept = target.join(source.select(key), key, "left_anti")
-    return kept.unionByName(source, allowMissingColumns=True)
-
-
 def stamp(df: DataFrame, processed_time: Column) -> DataFrame:
     """Processing stamp of the keyed layer."""
     return df.withColumns({"processed_time": processed_time, "processed_flag": F.lit(1).cast("int")})
 
 
-def keyed_projection(df: DataFrame) -> DataFrame:
-    """The fifteen keyed-table columns in table order."""
-    return df.select(*KEYED_NAMES)
-
-
 def kpi_row(keyed: DataFrame, threshold: str = "19") -> DataFrame:
     """KPI row per processed_flag over the keyed table: the decimal total is exact and converted
     to double last; the mean is that double over the count; 'high value' is strictly above the
@@ -84,7 +68,3 @@ def high_value(keyed: DataFrame, threshold: str = "19") -> DataFrame:
     return keyed.filter(F.col("amount") > F.lit(threshold).cast("decimal(18,2)")).select(
         "transaction_id", "user_id", "amount", "payment"
     )
-
-
-def source_columns() -> tuple[str, ...]:
-    return SOURCE_COLUMNS

@@ -95,8 +95,15 @@ class KeyedTable:
         self._check_retained(version)
         return V.state_as_of(self.log(), version).select(*KEYED_NAMES)
 
+    def own_versions(self) -> list[int]:
+        """The versions this table wrote and still holds, by the names of their folders."""
+        names = fs.list_dirs(self.spark, self.log_path)
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+
     def max_version(self) -> int | None:
-        return self.log().agg(F.max("version")).first()[0]
+        """The newest version; the table's own versions come after those of its base."""
+        own = self.own_versions()
+        return max(own[-1], self.meta().get("horizon") or 0) if own else self.log().agg(F.max("version")).first()[0]
 
     def version_of_batch(self, batch: str) -> int | None:
         """The version that committed `batch`, if any (only the small batch column is read)."""

@@ -71,31 +71,38 @@ def per_version_key_changes(log: DataFrame) -> DataFrame:
     )
 
 
-def running(df: DataFrame, order: str, sums: dict[str, Column], maxes: dict[str, Column],
-            bucket_width: int = 1 << 12) -> DataFrame:
-    """Running sums and maxima in `order`, computed in two levels (inside order buckets, then
-    over bucket totals) so no single task has to see every row."""
+def greatest_in_state(log: DataFrame, column: str) -> DataFrame:
+    """(version, greatest): the maximum of `column` over the table's state as of every version.
+
+    A row belongs to the states from its own version up to its key's next one. Such a span is made
+    of a few aligned blocks of versions, each twice as long as the next smaller kind, and a version
+    lies in one block of each length. So spans and versions meet by equality on their blocks.
+    """
+    levels = F.sequence(F.lit(0), F.lit(62))
+    rows = log.select(KEY, "version", column)
+    until = F.coalesce(F.lead("version").over(Window.partitionBy(KEY).orderBy("version")), F.lit(1 << 62))
+    spans = rows.withColumn("until", until).where("version < until").groupBy("version", "until").agg(F.max(column).alias("value"))
+
+    def blocks(level: Column) -> Column:
+        first, end = F.expr("-shiftright(-version, level)"), F.expr("shiftright(until, level)")
+        own = lambda number, taken: F.when(taken & (first < end), number)
+        return F.array(own(first, first % 2 == 1), own(end - 1, end % 2 == 1))
+
+    at_level = spans.withColumn("level", F.explode(levels)).withColumn("block", F.explode(blocks(F.col("level"))))
+    greatest = at_level.where("block is not null").groupBy("level", "block").agg(F.max("value").alias("value"))
+    seen = log.select("version").distinct().withColumn("level", F.explode(levels)).withColumn("block", F.expr("shiftright(version, level)"))
+    return seen.join(greatest, ["level", "block"], "left").groupBy("version").agg(F.max("value").alias("greatest"))
+
+
+def running(df: DataFrame, order: str, sums: dict[str, Column], bucket_width: int = 1 << 12) -> DataFrame:
+    """Running sums in `order`, computed in two levels (inside order buckets, then over bucket
+    totals) so no single task has to see every row."""
     bucket = F.floor(F.col(order) / bucket_width)
     base = df.withColumn("_bucket", bucket)
     inside = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = base.select(
-        "*",
-        *[F.sum(e).over(inside).alias(f"_ls_{n}") for n, e in sums.items()],
-        *[F.max(e).over(inside).alias(f"_lm_{n}") for n, e in maxes.items()],
-    )
-    totals = base.groupBy("_bucket").agg(
-        *[F.sum(e).alias(f"_bs_{n}") for n, e in sums.items()],
-        *[F.max(e).alias(f"_bm_{n}") for n, e in maxes.items()],
-    )
+    local = base.select("*", *[F.sum(e).over(inside).alias(f"_ls_{n}") for n, e in sums.items()])
+    totals = base.groupBy("_bucket").agg(*[F.sum(e).alias(f"_bs_{n}") for n, e in sums.items()])
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        "_bucket",
-        *[F.coalesce(F.sum(f"_bs_{n}").over(before), F.lit(0)).alias(f"_cs_{n}") for n in sums],
-        *[F.max(f"_bm_{n}").over(before).alias(f"_cm_{n}") for n in maxes],
-    )
+    carry = totals.select("_bucket", *[F.coalesce(F.sum(f"_bs_{n}").over(before), F.lit(0)).alias(f"_cs_{n}") for n in sums])
     out = local.join(carry, "_bucket")
-    return out.select(
-        *df.columns,
-        *[(F.col(f"_ls_{n}") + F.col(f"_cs_{n}")).alias(n) for n in sums],
-        *[F.greatest(F.col(f"_lm_{n}"), F.col(f"_cm_{n}")).alias(n) for n in maxes],
-    )
+    return out.select(*df.columns, *[(F.col(f"_ls_{n}") + F.col(f"_cs_{n}")).alias(n) for n in sums])

@@ -376,25 +376,17 @@ def keyed_rows_of(view: LandingView, clock=None) -> DataFrame:
 def late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Keys whose winning line has an older event time than a line it replaced."""
     acc = _view(spark, folder).accepted.select("transaction_id", "file_id", "line_no", "transaction_time")
+    # a time above the winner's can only be that of a line it replaced
     winners = acc.groupBy("transaction_id").agg(
-        F.max_by(F.struct("file_id", "line_no", "transaction_time"), F.struct("file_id", "line_no")).alias("w")
+        F.max_by(F.struct("file_id", "line_no", "transaction_time"), F.struct("file_id", "line_no")).alias("w"),
+        F.max("transaction_time").alias("newest_replaced_time"),
     )
-    earlier = (
-        acc.join(winners, "transaction_id")
-        .filter(F.struct("file_id", "line_no") < F.struct("w.file_id", "w.line_no"))
-        .groupBy("transaction_id")
-        .agg(F.max("transaction_time").alias("newest_replaced_time"))
-    )
-    return (
-        winners.join(earlier, "transaction_id")
-        .filter(F.col("w.transaction_time").isNotNull() & (F.col("newest_replaced_time") > F.col("w.transaction_time")))
-        .select(
-            "transaction_id",
-            F.col("w.file_id").alias("winner_file_id"),
-            F.col("w.line_no").alias("winner_line_no"),
-            F.col("w.transaction_time").alias("winner_time"),
-            "newest_replaced_time",
-        )
+    return winners.filter(F.col("newest_replaced_time") > F.col("w.transaction_time")).select(
+        "transaction_id",
+        F.col("w.file_id").alias("winner_file_id"),
+        F.col("w.line_no").alias("winner_line_no"),
+        F.col("w.transaction_time").alias("winner_time"),
+        "newest_replaced_time",
     )
 
 

@@ -374,18 +374,17 @@ class Layers:
         now = self.config.clock()
         stamped = K.stamp(winners, F.lit(now).cast("timestamp")).select(*KEYED_NAMES)
         version = self.silver.version_of_batch(batch)
-        if version is None:
-            if winners.limit(1).count() == 0:
-                src.unpersist()
-                return None
+        if version is None and not winners.isEmpty():
             version = self.silver.commit(stamped, "MERGE", batch=batch)
             self._wrote()
-        self._write_changes(version, src, accepted)
+        if version is not None:
+            self._write_changes(version, accepted)
+        self._write_metrics(version, src, batch)
         src.unpersist()
         return version
 
-    def _write_changes(self, version: int, src: DataFrame, accepted: DataFrame) -> None:
-        """Change rows and run metrics of commit `version`, per file batch of the micro-batch.
+    def _write_changes(self, version: int, accepted: DataFrame) -> None:
+        """Change rows of commit `version`, per file batch of the micro-batch.
 
         Files apply in file_id order: a key's first file in the micro-batch compares with the
         keyed table before this commit, later files with the previous file's survivor.
@@ -432,7 +431,11 @@ class Layers:
             "processed_flag",
         )
         self._publish(changes, self.p("silver_changes", f"version={version}"), f"changes{version}")
-        written = self.spark.read.schema(CHANGE_SCHEMA).parquet(self.p("silver_changes", f"version={version}"))
+
+    def _write_metrics(self, version: int | None, src: DataFrame, batch: str) -> None:
+        """Counters per file of a micro-batch; one whose lines were all rejected has no version."""
+        key = self.config.key
+        written = self.changes().filter(F.col("version") == F.lit(version).cast("bigint"))
         per_file = src.groupBy("file_id").agg(
             F.count(F.lit(1)).alias("input_rows"),
             F.count_if(F.col(key).isNull() | F.col("amount").isNull()).alias("null_dropped"),
@@ -455,7 +458,41 @@ class Layers:
             z("updates").alias("updates"),
             (z("inserts") + z("updates")).alias("merged_rows"),
         )
-        self._publish(metrics, self.p("run_metrics", f"version={version}"), f"metrics{version}")
+        self._publish(metrics, self.p("run_metrics", f"batch={batch}"), f"metrics-{batch}")
+
+    def restore(self, version: int) -> int | None:
+        """Return the keyed table to its state as of `version`, in the change feed too."""
+        restored = self.silver.restore(version)
+        self._write_restores()
+        return restored
+
+    def _write_restores(self) -> None:
+        """Change rows of restores that have none yet: a removed key takes its last row back."""
+        horizon = self.silver.meta().get("horizon") or 0
+        done = set(fs.list_dirs(self.spark, self.p("silver_changes")))
+        missing = [v for v in self.silver.own_versions() if v > horizon and f"version={v}" not in done]
+        if not missing:
+            return
+        log = self.silver.log()
+        restores = log.filter(F.col("version").isin(missing) & (F.col("operation") == "RESTORE"))
+        high = lambda amount: F.coalesce((amount > F.lit(self.config.threshold).cast("decimal(18,2)")).cast("int"), F.lit(0))
+        count = lambda amount: amount.isNotNull().cast("int")
+        for version in sorted(r.version for r in restores.select("version").distinct().collect()):
+            key, before = self.config.key, F.col("amount_before")
+            stored = V.state_as_of(log, version - 1, ("amount", "payment")).select(
+                key, F.col("amount").alias("amount_before"), F.col("payment").alias("payment_before"))
+            after = F.when(~F.col("_deleted"), F.col("amount"))
+            changes = restores.filter(F.col("version") == version).join(stored, key, "left").select(
+                "version", F.lit(None).cast("bigint").alias("file_id"), key,
+                F.when(F.col("_deleted"), "delete").when(before.isNull(), "insert").otherwise("update").alias("change"),
+                "amount_before", after.alias("amount_after"),
+                "payment_before", F.when(~F.col("_deleted"), F.col("payment")).alias("payment_after"),
+                (F.coalesce(after, F.lit(0)) - F.coalesce(before, F.lit(0))).cast("decimal(18,2)").alias("sign_amount"),
+                (count(after) - count(before)).alias("sign_count"),
+                (high(after) - high(before)).alias("sign_high"),
+                "processed_time", "processed_flag",
+            )
+            self._publish(changes, self.p("silver_changes", f"version={version}"), f"changes{version}")
 
     def run_silver(self) -> None:
         """Drain new raw rows into the keyed table with a Structured Streaming query
@@ -466,20 +503,23 @@ class Layers:
         """
         if not fs.list_dirs(self.spark, self.p("bronze")):
             return
+        self._write_restores()
         reader = self.spark.readStream.schema(self.bronze_schema()).option("maxFileAge", "3650d")
         stream = reader.parquet(self.p("bronze"))
         failure: list[BaseException] = []
+        checkpoint = self.p("_checkpoints", "silver")
 
         def each(df: DataFrame, batch_id: int) -> None:
-            try:
-                self.merge_batch(df, f"silver-{batch_id}")
+            try:  # the stream's own id: with a new checkpoint, batch numbers start again
+                stream_id = fs.read_json(self.spark, os.path.join(checkpoint, "metadata"))["id"]
+                self.merge_batch(df, f"{stream_id}-{batch_id}")
             except BaseException as exc:
                 failure.append(exc)
                 raise
 
         query = (
             stream.writeStream.foreachBatch(each)
-            .option("checkpointLocation", self.p("_checkpoints", "silver"))
+            .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
         )
@@ -502,7 +542,7 @@ class Layers:
         return bool(fs.list_dirs(self.spark, self.p("run_metrics")))
 
     def run_metrics(self) -> DataFrame:
-        return self.spark.read.parquet(self.p("run_metrics"))
+        return self.spark.read.parquet(self.p("run_metrics")).drop("batch")
 
     # ------------------------------------------------------------ gold
 
@@ -513,10 +553,12 @@ class Layers:
         latest = fs.latest_json(self.spark, self.p("gold", "_generations"), default=None)
         if latest is not None and latest["silver_version"] == version:
             return
-        current = self.silver.current()
+        columns = tuple(dict.fromkeys(K.KPI_COLUMNS + K.ALERT_COLUMNS))
+        current = V.state_as_of(self.silver.log(), columns=columns).persist()
         gen = (latest["generation"] + 1) if latest else 1
         self._publish(K.kpi_row(current, self.config.threshold), self.p("gold", f"generation={gen}"), f"gold{gen}")
         self._publish(K.high_value(current, self.config.threshold), self.p("alerts", f"generation={gen}"), f"alerts{gen}")
+        current.unpersist()
         self._json(self.p("gold", "_generations", f"{gen}.json"), {"generation": gen, "silver_version": version})
 
     def gold_generation(self) -> int | None:

@@ -125,14 +125,16 @@ def _tables_at(layers: Layers, marks: dict) -> dict[str, DataFrame]:
 
 def idempotent_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Run all layers twice with nothing new landed; the second run must change no table.
-    Both states are read back from the layers' versioned storage and compared row by row."""
+    The tables are copied after the first run and compared row by row with those after the second."""
     files, lines = _landing(spark, folder)
     layers = Layers(spark, new_run_folder(spark, "rerun"))
     layers.run_all(files, lines)
-    first_marks = _marks(layers)
+    copies, first = new_run_folder(spark, "first-run"), {}
+    for name, table in _tables_at(layers, _marks(layers)).items():
+        table.write.parquet(f"{copies}/{name}")
+        first[name] = spark.read.schema(table.schema).parquet(f"{copies}/{name}")
     layers = Layers(spark, layers.base)
     layers.run_all(files, lines)
-    first = _tables_at(layers, first_marks)
     second = _tables_at(layers, _marks(layers))
     counts = None
     for name in ("bronze", "silver", "gold", "alerts", "file_ledger"):

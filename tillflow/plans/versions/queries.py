@@ -51,9 +51,8 @@ def restore_rows_of(log: DataFrame, version: int) -> DataFrame:
 
 def restore_as_of_time_of(log: DataFrame, at: _dt.datetime) -> DataFrame:
     """State as of the highest version committed at or before `at`; empty when there is none."""
-    cut = log.filter(F.col("committed_at") <= F.lit(at)).agg(F.max("version").alias("v"))
-    eligible = log.join(F.broadcast(cut), F.col("version") <= F.col("v")).drop("v")
-    return V.state_as_of(eligible).select(
+    version = log.filter(F.col("committed_at") <= F.lit(at)).agg(F.max("version")).first()[0]
+    return V.state_as_of(log.filter(F.col("version") <= F.lit(version))).select(
         "transaction_id", "last_version", "user_id", "amount", "transaction_time", "payment"
     )
 
@@ -157,7 +156,7 @@ def replay_commits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_metrics_of(log: DataFrame, threshold: str = "19") -> DataFrame:
-    return K.kpi_row(V.state_as_of(log), threshold)
+    return K.kpi_row(V.state_as_of(log, columns=K.KPI_COLUMNS), threshold)
 
 
 def kpi_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,17 +166,18 @@ def kpi_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_value_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Current keyed rows whose amount is strictly above 19."""
-    return K.high_value(V.state_as_of(_log(spark, folder)))
+    return K.high_value(V.state_as_of(_log(spark, folder), columns=K.ALERT_COLUMNS))
 
 
 def kpi_as_of_version_of(log: DataFrame, version: int, threshold: str = "19") -> DataFrame:
-    kpi = K.kpi_row(V.state_as_of(log, version).withColumn("processed_flag", F.lit(1)), threshold)
+    kpi = K.kpi_row(V.state_as_of(log, version, K.KPI_COLUMNS).withColumn("processed_flag", F.lit(1)), threshold)
     return kpi.select(F.lit(version).cast("bigint").alias("as_of_version"), *[c for c in kpi.columns if c != "processed_flag"])
 
 
 def kpi_per_version_of(log: DataFrame, threshold: str = "19") -> DataFrame:
     """KPIs after every commit from per-version deltas: each changed key adds its new amount and
-    retracts its previous one; running totals over versions give each version's state."""
+    retracts its previous one; running totals over versions give each version's state. Freshness
+    can't be retracted: it is the maximum over the rows that a version still sees."""
     limit = F.lit(threshold).cast("decimal(18,2)")
     rows = V.with_changes(log).filter(F.col("changed"))
     prev_amount = F.col("_prev_image.amount")
@@ -191,12 +191,11 @@ def kpi_per_version_of(log: DataFrame, threshold: str = "19") -> DataFrame:
         F.when(F.col("is_new"), 1).otherwise(0).alias("d_count"),
         (F.col("amount") - F.coalesce(prev_amount, F.lit(0))).alias("d_amount"),
         (high(F.col("amount")) - F.when(F.col("is_new"), 0).otherwise(high(prev_amount))).alias("d_high"),
-        "processed_time",
     )
     per_version = log.select("version").distinct().join(
         deltas.groupBy("version").agg(
             F.sum("d_count").alias("d_count"), F.sum("d_amount").alias("d_amount"),
-            F.sum("d_high").alias("d_high"), F.max("processed_time").alias("d_fresh"),
+            F.sum("d_high").alias("d_high"),
         ),
         "version",
         "left",
@@ -209,13 +208,12 @@ def kpi_per_version_of(log: DataFrame, threshold: str = "19") -> DataFrame:
             "total": F.coalesce(F.col("d_amount"), F.lit(0).cast("decimal(18,2)")),
             "high": F.coalesce(F.col("d_high"), F.lit(0)),
         },
-        maxes={"fresh": F.col("d_fresh")},
-    )
+    ).join(V.greatest_in_state(log, "processed_time"), "version")
     total = F.col("total").cast("double")
     return totals.select(
         "version",
         F.col("n").cast("bigint").alias("total_records_processed"),
-        F.col("fresh").alias("latest_data_freshness"),
+        F.col("greatest").alias("latest_data_freshness"),
         total.alias("total_transaction_value"),
         (total / F.col("n")).alias("avg_transaction_value"),
         F.col("high").cast("bigint").alias("anomalous_high_value_count"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,13 +31,3 @@ def version_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "events")
-
-
-def table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a layer written by a job; a missing or empty layer reads as no rows of its schema."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # the folder does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
