@@ -16,8 +16,9 @@ def connect(links: DataFrame) -> DataFrame:
     links costs a join on its number, never a list in one task. Links of a node with itself count as
     a node; nulls are left out. Each pass is written to the shared folder.
     """
-    nodes = stored(links.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct(), "graph-nodes")
-    now, seen = stored(links.where("a != b").select("a", "b").distinct(), "graph-links"), None
+    given = stored(links.select("a", "b").distinct(), "graph-links")
+    nodes = given.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct()
+    now, seen = given.where("a != b"), None
     while True:
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
