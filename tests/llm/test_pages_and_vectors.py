@@ -25,6 +25,15 @@ def test_archives_store_equal_payloads_once(spark, tmp_path):
         assert r.payload == (None if r.record_type == "revisit" else html or "")
 
 
+def test_payloads_that_end_in_line_ends_leave_the_next_record_whole(spark, tmp_path):
+    bodies = ["<p>a</p>\r\n", "<p>a</p>\r\n", "<p>b</p>\r\n\r\n\r\n", "\r\n", "\r\n", "\r\n<p>c</p>\r\n\r\nd\r", "<p>e</p>\r\n"]
+    folder = os.path.join(tmp_path, "archives")
+    pages = spark.createDataFrame(list(enumerate(bodies)), "page_id long, html string").withColumn("url", F.lit("http://a"))
+    warc.write_archives(pages.coalesce(1), folder)
+    found = {r.page_id: (r.refers_to, r.payload) for r in warc.read_archives(spark, folder).collect()}
+    assert found == {i: (None, body) for i, body in enumerate(bodies)} | {0: (1, None), 3: (4, None)}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>Not this</title><style>p{}</style></head><body class="has-sidebar">
 <header><a href="/">Home</a> A site</header><nav><ul><li><a href=x>One</a></li><li><a href=y>Two</a></li></ul></nav>
 <div class="cookie-notice">We use cookies on this site and ask you to agree to all of them.</div>

@@ -79,25 +79,31 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the archives in `folder`: page_id, url, record_type, payload_digest,
     payload_bytes, refers_to and, for responses, the payload.
 
-    A payload may hold anything, a record's end included: records are told apart by their length.
+    A payload may hold anything, a record's end included: it is as long as its header says, and the
+    next record begins after the line ends that follow it.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_record, found = b"", []
+        end, stream, fields, found = RECORD_END.encode(), bytearray(), None, []
         for batch in batches:
             for piece in batch.column("value").cast(pa.binary()).to_pylist():
-                open_record = open_record + RECORD_END.encode() + piece if open_record else piece
-                head, end, body = open_record.partition(RECORD_END.encode())
-                if not open_record or not end and not open_record.endswith(b"\r\n"):
-                    continue
-                fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)
-                if not end or len(body) < int(fields["Content-Length"]):
-                    continue
-                found.append({name: fields.get(field) for field, name in _FIELDS.items()} | {"payload": body.decode() if fields["WARC-Type"] == "response" else None})
-                open_record = b""
-                if len(found) == 256:
-                    yield pa.RecordBatch.from_pylist(found, schema)
-                    found = []
-        if open_record:
+                stream += piece + end
+                while True:
+                    if fields is None:
+                        stream = stream.lstrip(b"\r\n")
+                        head, ended, rest = stream.partition(end)
+                        if not ended:
+                            break
+                        fields, stream = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line), rest
+                    length = int(fields["Content-Length"])
+                    if len(stream) < length:
+                        break
+                    payload = stream[:length].decode() if fields["WARC-Type"] == "response" else None
+                    found.append({name: fields.get(field) for field, name in _FIELDS.items()} | {"payload": payload})
+                    fields, stream = None, stream[length:]
+                    if len(found) == 256:
+                        yield pa.RecordBatch.from_pylist(found, schema)
+                        found = []
+        if fields or stream:
             raise ValueError("an archive ends within a record")
         yield pa.RecordBatch.from_pylist(found, schema)
 
