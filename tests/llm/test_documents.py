@@ -91,6 +91,14 @@ def test_rules_keep_clean_texts_only(prose):
     assert wrong.count() == 0
 
 
+@pytest.mark.parametrize("german", [20, 0])
+def test_rules_keep_clean_texts_of_a_language_with_few_trusted_ones(prose, german):
+    trusted = prose.where("quality = 1 and lang = 'en'").union(prose.where("quality = 1 and lang = 'de'").orderBy("doc_id").limit(german))
+    found = rules.measure(prose, rules.gram_ratios(prose, trusted)).where("not base_failed")
+    assert found.where("quality = 1 and not kept").count() == 0
+    assert found.where("quality = 0 and lang = 'en' and kept").count() == 0
+
+
 def test_languages_of_unseen_texts(prose, spark):
     model = language.train(prose, F.col("doc_id") % 5 != 0)
     found = language.identify(prose.where("doc_id % 5 = 0"), model)

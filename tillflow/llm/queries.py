@@ -71,7 +71,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document and say which ones a training corpus should keep."""
-    docs, labels = read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels")
+    docs, labels = read_table(spark, folder, "documents").select("doc_id", "text", "lang"), read_table(spark, folder, "labels")
     measured = rules.measure(docs, rules.gram_ratios(docs, labels.where("quality = 1")))
     return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
 

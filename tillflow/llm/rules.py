@@ -1,8 +1,8 @@
 """Quality rules for texts, computed by SQL functions alone.
 
 A text is weighed by the n-grams it is made of: for each, the log of how much likelier it is in
-trusted texts than in the raw corpus, both taken as multinomials over hashed n-grams, averaged over
-the text. The n-grams are those of word endings, the last letters of one word or of two neighbours,
+trusted texts than in a raw corpus of the same languages, both taken as multinomials over hashed
+n-grams, averaged over the text. The n-grams are those of word endings, the last letters of one word or of two neighbours,
 which a few thousand texts suffice to learn and which junk of any vocabulary gets wrong.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
@@ -63,21 +63,26 @@ def repeated_words(text_words: Column) -> Column:
     return let(places, covered)
 
 
-def gram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", most: int = TRUSTED_TEXTS) -> list[int]:
+def gram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", most: int = TRUSTED_TEXTS) -> list[int]:
     """Per bucket, 1000 times the log of its share in trusted texts over its share in all `docs`.
 
     `trusted` holds the keys of trusted texts; the `most` keys of least hash are learned from. Each text
-    counts an n-gram once. PRIOR n-grams are added to what trusted texts hold of a bucket and to what they would hold if they were
-    like the corpus, so that rare n-grams, which say little, count little.
+    counts an n-gram once. Languages weigh in `docs` what they weigh in trusted texts, so that a language
+    with few of these is not taken for junk; one without any changes no ratio, and its own n-grams count
+    as neither likely nor unlikely. Rows without a language are one more language. PRIOR n-grams are added
+    to what trusted texts hold of a bucket and to what they would hold if they were like the corpus, so
+    that rare n-grams, which say little, count little.
     """
     chosen = trusted.select(key).distinct().orderBy(F.xxhash64(key), key).limit(most).withColumn("_trusted", F.lit(True))
-    rows = docs.select(key, F.col(text).alias("_text")).join(F.broadcast(chosen), key, "left")
-    counts = rows.select("_trusted", F.explode(F.array_distinct(grams(words(F.col("_text"))))).alias("bucket"))
-    target, raw = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for r in counts.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("target")).collect():
-        target[r.bucket], raw[r.bucket] = r.target, r.raw
-    expected = raw * target.sum() / max(raw.sum(), 1)
-    return np.rint(1000 * np.log((target + PRIOR) / (expected + PRIOR))).astype(int).tolist()
+    rows = docs.select(key, F.col(text).alias("_text"), F.col(lang).alias("_lang")).join(F.broadcast(chosen), key, "left")
+    found = rows.select("_trusted", "_lang", F.explode(F.array_distinct(grams(words(F.col("_text"))))).alias("bucket"))
+    counts = found.groupBy("_lang", "bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("target"))
+    total = lambda c: F.sum(c).over(Window.partitionBy("_lang"))
+    expected = counts.select("bucket", "target", (F.col("raw") * total("target") / total("raw")).alias("expected"))
+    ratios = np.zeros(BUCKETS, int)
+    for r in expected.groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("expected").alias("expected")).collect():
+        ratios[r.bucket] = np.rint(1000 * np.log((r.target + PRIOR) / (r.expected + PRIOR)))
+    return ratios.tolist()
 
 
 def measure(docs: DataFrame, ratios: list[int], text: str = "text") -> DataFrame:
