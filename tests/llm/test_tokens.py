@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillflow.llm import bpe, packing, token_counts
@@ -27,6 +28,14 @@ def test_encode_and_decode_round_trip(docs, word_vocabulary, part_chars):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_long_texts_without_words_or_in_shuffled_rows_stay(spark, word_vocabulary):
+    library = Tokenizer.from_file(word_vocabulary)
+    texts = ["\n" * 40_000, "\t\n" * 20_000, " " * 40_000, "\n" * 40_000 + "end", *(f"{i} word" * 5000 for i in range(8))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").orderBy(F.rand())
+    found = {r.doc_id: r.ids for r in bpe.encode(docs, word_vocabulary).collect()}
+    assert found == {i: library.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)}
+
+
 def test_token_counts(docs, byte_vocabulary):
     library = Tokenizer.from_file(byte_vocabulary)
     for row in token_counts.count_tokens(docs, byte_vocabulary).collect():

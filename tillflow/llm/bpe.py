@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillflow.llm.common import slices
+from tillflow.llm.common import slices, stored
 from tillflow.llm.wordpieces import word_ids
 
 PART_CHARS = 32_768
@@ -34,7 +34,8 @@ def encode(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str
     No special tokens are added; their strings inside a text count as the library's default has
     it. Null texts are empty and have no ids. Repeated rows stay repeated, a null key stays null,
     and other columns of `docs` are not read. Texts over `part_chars` characters are encoded in
-    parts by many tasks; a document's parts meet again in one row.
+    parts by many tasks; a document's parts meet again in one row. For this the long texts are stored
+    with a number each, as rows that are computed twice may be numbered differently.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -68,13 +69,15 @@ def encode(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str
         return pd.DataFrame({"row": frame.row.iloc[:1], "ids": [ids]})
 
     short = rows.where(F.length("text") <= part_chars).mapInArrow(whole, f"key {key_type}, ids array<int>")
-    long = rows.where(F.length("text") > part_chars).withColumn("row", F.struct(F.xxhash64("text"), F.monotonically_increasing_id()).cast("string"))
-    parts = long.select("row", "text").mapInPandas(cut, "row string, n int, kind string, part string")
+    long = stored(rows.where(F.length("text") > part_chars).withColumn("row", F.monotonically_increasing_id()), "bpe-long-texts")
+    parts = long.select("row", "text").mapInPandas(cut, "row long, n int, kind string, part string")
     joined = (
-        parts.repartition("row", "n").mapInPandas(encode_parts, "row string, n int, kind string, ids array<int>")
-        .groupBy("row").applyInPandas(join_parts, "row string, ids array<int>")
+        parts.repartition("row", "n").mapInPandas(encode_parts, "row long, n int, kind string, ids array<int>")
+        .groupBy("row").applyInPandas(join_parts, "row long, ids array<int>")
     )
-    return short.unionByName(long.select("key", "row").join(joined, "row").select("key", "ids")).withColumnRenamed("key", key)
+    # A text of nothing but white space may have no parts.
+    found = long.select("key", "row").join(joined, "row", "left").select("key", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+    return short.unionByName(found).withColumnRenamed("key", key)
 
 
 def decode(tokens: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
