@@ -46,6 +46,17 @@ def test_article_without_what_surrounds_it():
     assert main_text.article_text(PAGE) == "A title First & bold é Yes. Last one here"
 
 
+@pytest.mark.parametrize("around", [
+    '<article class="post has-sidebar">{}</article>', '<article class="widget">{}</article>', '<main class="sidebar-right">{}</main>', '<div class="content with-sidebar">{}</div>',
+    '<div class="content sidebar-right">{}</div>', '<div class="sidebar-layout"><div>{}</div></div>', '<div class="page comments-open">{}</div>',
+    '<form id="form1" action="/"><div class="header"><a href="/">Home</a></div><div>{}</div><div class="footer">All rights are reserved here</div></form>',
+])
+def test_article_within_telling_wrappers(around):
+    long = " ".join(["word"] * 60)
+    comment = f'<div id="comments"><article class="comment-body"><p>{"said " * 40}</p></article></div>'
+    assert main_text.article_text(f"<body>{around.format(f'<p>{long}</p><p>{long}</p>')}{comment}<footer>Some more</footer></body>") == f"{long} {long}"
+
+
 @pytest.mark.parametrize("html", [None, "", "<", "<p", "</div></p>", "<!-- open", "<script>x", "<nav>" * 2000])
 def test_pages_without_text(html):
     assert main_text.article_text(html) in ("", "<")

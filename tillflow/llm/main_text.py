@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,10 @@ OTHER_WORDS = {
     "notice", "pagination", "popup", "promo", "recommended", "related", "replies", "reply", "respond", "search", "share", "sidebar", "social", "sponsored",
     "subscribe", "toolbar", "widget",
 }
+#: Words of readers' comments, each of which may be an article element of its own.
+COMMENT_WORDS = {"comment", "comments", "replies", "reply", "respond"}
+#: Words that make a class a remark on the layout: has-sidebar names no sidebar.
+LAYOUT_WORDS = {"has", "with", "without", "no", "closed", "disabled", "enabled", "open"}
 #: Blocks labelled by hand: what the element around says (1 article, -1 other, 0 nothing), then
 #: words and percent of them in links, of the block itself, the one before and the one after; last,
 #: whether it belongs to the article.
@@ -104,12 +109,29 @@ class Blocks(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, float, int]] = []
-        self.open: list[tuple[str, int]] = [("", 0)]
+        self.open: list[tuple[str, int]] = [("", 0)]  # tag, place in `telling` of the nearest telling element
+        self.telling = [[0, 0, False, 0, None]]  # what it says, the one around it, whether it may wrap a page, its first block and the one after its last
         self.parts: list[str] = []
         self.linked = self.links = self.silent = 0
         self.feed(html)
         self.close()
         self.end_block()
+        said = self.said()
+        self.blocks = [(*block, said[at]) for *block, at in self.blocks]
+
+    def said(self) -> list[int]:
+        """What each telling element says; one that wraps the page says what is said around it.
+
+        Such an element holds most of the page's words, and no article is named outside of it.
+        """
+        words = [0, *accumulate(n for _, n, _, _ in self.blocks)]
+        named = [0, *accumulate(self.telling[at][0] == 1 for *_, at in self.blocks)]
+        said = []
+        for says_itself, around, may_wrap, first, end in self.telling:
+            end = len(self.blocks) if end is None else end
+            wraps = may_wrap and 2 * (words[end] - words[first]) > words[-1] and named[end] - named[first] == named[-1]
+            said.append(said[around] if wraps else says_itself)
+        return said
 
     def end_block(self) -> None:
         words = "".join(self.parts).split()
@@ -127,7 +149,12 @@ class Blocks(HTMLParser):
             return
         self.silent += tag in SILENT
         self.links = 0 if tag != "li" else self.links
-        self.open.append((tag, self.open[-1][1] if tag in ("html", "body") else says(tag, tuple(v for k, v in attrs if v and k in ("class", "id", "role"))) or self.open[-1][1]))
+        around = self.open[-1][1]
+        names = tuple(v for k, v in attrs if v and k in ("class", "id", "role"))
+        verdict, may_wrap = (0, False) if tag in ("html", "body") else says(tag, names)
+        if verdict:
+            self.telling.append([verdict, around, may_wrap, len(self.blocks), None])
+        self.open.append((tag, len(self.telling) - 1 if verdict else around))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -140,6 +167,9 @@ class Blocks(HTMLParser):
         at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0)
         if at:
             self.silent -= sum(t in SILENT for t, _ in self.open[at:])
+            for (_, around), (_, own) in zip(self.open[at - 1 :], self.open[at:], strict=False):
+                if own != around:
+                    self.telling[own][-1] = len(self.blocks)
             del self.open[at:]
 
     def handle_data(self, data: str) -> None:
@@ -149,10 +179,21 @@ class Blocks(HTMLParser):
 
 
 @lru_cache(maxsize=10_000)
-def says(tag: str, names: tuple[str, ...]) -> int:
-    """1 if an element's own words name an article, -1 if they name anything else, or 0."""
-    words = {tag, *re.findall(r"[a-z]+", " ".join(names).lower())}
-    return -1 if words & OTHER_WORDS else 1 if words & ARTICLE_WORDS else 0
+def says(tag: str, names: tuple[str, ...]) -> tuple[int, bool]:
+    """1 if an element's own words name an article, -1 if they name anything else, or 0 if neither
+    or both; and whether it may still wrap a whole page.
+
+    An article or main element is one whatever its classes, unless they name a comment only.
+    """
+    classes = [set(re.findall(r"[a-z]+", name)) for name in " ".join(names).lower().split()]
+    words = set().union(*(c for c in classes if not c & LAYOUT_WORDS))
+    if tag in ("article", "main"):
+        return (-1 if words & COMMENT_WORDS and not words & ARTICLE_WORDS else 1), False
+    other = tag in OTHER_WORDS or bool(words & OTHER_WORDS)
+    may_wrap = other and (tag == "form" or tag not in OTHER_WORDS) and not words & COMMENT_WORDS
+    if tag in OTHER_WORDS:
+        return -1, may_wrap
+    return bool(words & ARTICLE_WORDS) - other, may_wrap
 
 
 def features(blocks: list[tuple[str, int, float, int]]) -> np.ndarray:
