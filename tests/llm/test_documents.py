@@ -99,6 +99,18 @@ def test_rules_keep_clean_texts_of_a_language_with_few_trusted_ones(prose, germa
     assert found.where("quality = 0 and lang = 'en' and kept").count() == 0
 
 
+def test_language_score_of_a_very_long_text(spark):
+    chance = random.Random(11)
+    # Made-up languages: the same letters, some of them far commoner in one than in the other.
+    weights = {"aa": [1 / (i + 1) for i in range(26)], "bb": [1 / (26 - i) for i in range(26)]}
+    text = lambda lang, words: " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyz", weights[lang], k=chance.randint(2, 8))) for _ in range(words))
+    rows = [(i, text(lang, 300), lang) for i in range(60) for lang in weights]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True))
+    long = spark.createDataFrame([(lang, text(lang, 170_000)) for lang in weights], "doc_id string, text string")
+    found = language.identify(long, model).collect()
+    assert len(found) == 2 and all(r.lang_pred == r.doc_id and r.score >= 0.5 for r in found), found
+
+
 def test_languages_of_unseen_texts(prose, spark):
     model = language.train(prose, F.col("doc_id") % 5 != 0)
     found = language.identify(prose.where("doc_id % 5 = 0"), model)

@@ -3,7 +3,8 @@
 Two texts are as alike as the share of character n-grams, one to three long, that both contain: a
 blended-spectrum kernel of presence bits. A few labelled texts serve as Nyström landmarks; kernel
 ridge regression on them, one language against the rest, is a small linear system. A batch of
-texts is scored by two matrix products.
+texts is scored by two matrix products. Long texts hold most n-grams of any language, so they are
+scored in parts.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ GRAMS = (1, 2, 3)
 BITS = 14
 LANDMARKS_PER_LANGUAGE = 40
 TEXTS_PER_LANGUAGE = 600
+PART_CHARS = 16_384
 RIDGE = 1e-3
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -39,6 +42,22 @@ class LanguageModel:
         """One row per text, one column per language: near 1 for its own, 0 for a text like none."""
         return kernel(present, self.landmarks.astype("f4")) @ self.weights
 
+    def text_margins(self, texts: list[str]) -> np.ndarray:
+        """The margins of whole texts, each the mean over all of its parts, whatever its length."""
+        parts = [(row, part) for row, text in enumerate(texts) for part in equal_parts(text)]
+        sums, counts = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1))
+        for some in batched(parts, 64):
+            rows = [row for row, _ in some]
+            np.add.at(sums, rows, self.margins(presence([part for _, part in some])))
+            np.add.at(counts, rows, 1)
+        return sums / counts
+
+
+def equal_parts(text: str, most: int = PART_CHARS) -> list[str]:
+    """The text in as few parts of equal length as keep each within `most` characters."""
+    count = max(1, -(-len(text) // most))
+    return [text[len(text) * i // count : len(text) * (i + 1) // count] for i in range(count)]
+
 
 def presence(texts: list[str]) -> np.ndarray:
     """A row per text with 1 in the bucket of every lower-cased n-gram that it contains."""
@@ -109,7 +128,7 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
             texts = [t if t and _LETTER.search(t) else "" for t in batch.column(text).to_pylist()]
             names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
             if shared.value.languages:
-                margins = shared.value.margins(presence(texts))
+                margins = shared.value.text_margins(texts)
                 best = margins.argmax(1)
                 for i, t in enumerate(texts):
                     if t:
