@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import bpe, language, main_text, neighbours, packing, quality, rules, similar, token_counts, warc
+from tillflow.llm import bpe, language, main_text, neighbours, packing, quality, rules, similar, token_counts, toxicity, warc, whitening
 from tillflow.session import new_run_folder
 from tillflow.sources.tables import read_table
 
@@ -84,3 +84,15 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that share four fifths of their five-word sequences."""
     return similar.similar_groups(read_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's first sixteen uncorrelated components."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), count=16)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity with a model that has not seen a third of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold("doc_id", 3, 1)
+    scores = toxicity.score(docs, toxicity.train(docs, read_table(spark, folder, "labels"), ~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
