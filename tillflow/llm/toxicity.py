@@ -32,9 +32,9 @@ BITS = 18
 #: The most telling words that training also sees spoilt by a gap or a letter too many.
 SPOILT = 12
 #: Landmarks that mark toxic texts, clean words most like those, and frequent words.
-TELLING, CONFUSABLE, FREQUENT = 256, 192, 64
+TELLING, CONFUSABLE, FREQUENT = 128, 96, 32
 #: Labelled texts to learn from, and sentences of each.
-TOXIC_TEXTS, CLEAN_TEXTS, SENTENCES = 1500, 3000, 8
+TOXIC_TEXTS, CLEAN_TEXTS, SENTENCES = 1000, 2000, 4
 #: Standard deviations by which a landmark is more frequent in toxic texts than chance allows.
 LEAST_EXCESS = 5.0
 
