@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 14
+BITS = 14
+BUCKETS = 1 << BITS
 #: Least mean log-likelihood ratio of a text that is kept.
 LEAST_RATIO = -0.25
 PRIOR = 3
@@ -36,38 +37,40 @@ def words(text: Column) -> Column:
     return F.filter(F.split(spaced, " "), lambda w: w != "")
 
 
+def neighbours(values: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """`body` of every element and the one after it."""
+    most = F.greatest(F.size(values) - 1, F.lit(0))
+    return F.zip_with(F.slice(values, 1, most), F.slice(values, 2, most), body)
+
+
 def grams(text_words: Column) -> Column:
     """The buckets of a text's n-grams: one for each word's ending, one for each two neighbours'."""
-    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+    bucket = lambda *parts: F.xxhash64(*parts).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
     single = F.transform(text_words, lambda w: bucket(F.substring(w, -3, 3)))
-    pairs = let(
-        F.transform(text_words, lambda w: F.substring(w, -2, 2)),
-        lambda ends: F.filter(F.transform(ends, lambda e, i: F.when(i > 0, bucket(F.get(ends, i - 1), e))), lambda b: b.isNotNull()),
-    )
-    return F.concat(single, pairs)
+    return F.concat(single, let(F.transform(text_words, lambda w: F.substring(w, -2, 2)), lambda ends: neighbours(ends, lambda a, b: bucket(a, b))))
 
 
 def repeated_words(text_words: Column) -> Column:
     """How many words stand in a three-word window that the text holds twice or more.
 
-    Windows are sorted by hash, so that equal ones are neighbours, and their places by order.
+    Windows are compared by hash. Where some are equal, they are sorted by hash, so that equal ones
+    are neighbours, and their places by order.
     """
-    hashed = lambda w: F.transform(
-        F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))),
-        lambda x, i: F.struct(F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.alias("i")),
-    )
+    pair = lambda a, b: F.xxhash64(a, b)
+    windows = lambda h: F.zip_with(F.slice(neighbours(h, pair), 1, F.greatest(F.size(h) - 2, F.lit(0))), F.slice(h, 3, F.size(h)), pair)
     twice = lambda s: F.filter(s, lambda x, i: F.coalesce(F.get(s, i - 1)["h"] == x["h"], F.lit(False)) | F.coalesce(F.get(s, i + 1)["h"] == x["h"], F.lit(False)))
     covered = lambda at: F.aggregate(
         F.transform(at, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3)))), F.lit(0), lambda a, n: a + n)
-    places = let(F.sort_array(let(text_words, hashed)), lambda s: F.sort_array(F.transform(twice(s), lambda x: x["i"])))
-    return let(places, covered)
+    placed = lambda h: F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
+    places = lambda h: let(placed(h), lambda s: F.sort_array(F.transform(twice(s), lambda x: x["i"])))
+    return let(let(F.transform(text_words, lambda w: F.xxhash64(w)), windows), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(let(places(h), covered)))
 
 
 def gram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", most: int = TRUSTED_TEXTS) -> list[int]:
     """Per bucket, 1000 times the log of its share in trusted texts over its share in all `docs`.
 
-    `trusted` holds the keys of trusted texts; the `most` keys of least hash are learned from. Each text
-    counts an n-gram once. Languages weigh in `docs` what they weigh in trusted texts, so that a language
+    `trusted` holds the keys of trusted texts; the `most` keys of least hash are learned from. Every
+    occurrence of an n-gram counts. Languages weigh in `docs` what they weigh in trusted texts, so that a language
     with few of these is not taken for junk; one without any changes no ratio, and its own n-grams count
     as neither likely nor unlikely. Rows without a language are one more language. PRIOR n-grams are added
     to what trusted texts hold of a bucket and to what they would hold if they were like the corpus, so
@@ -75,10 +78,12 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
     """
     chosen = trusted.select(key).distinct().orderBy(F.xxhash64(key), key).limit(most).withColumn("_trusted", F.lit(True))
     rows = docs.select(key, F.col(text).alias("_text"), F.col(lang).alias("_lang")).join(F.broadcast(chosen), key, "left")
-    found = rows.select("_trusted", "_lang", F.explode(F.array_distinct(grams(words(F.col("_text"))))).alias("bucket"))
-    counts = found.groupBy("_lang", "bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("target"))
-    total = lambda c: F.sum(c).over(Window.partitionBy("_lang"))
-    expected = counts.select("bucket", "target", (F.col("raw") * total("target") / total("raw")).alias("expected"))
+    # Language and bucket make one number, which groups faster than two columns with a text among them.
+    found = rows.select("_trusted", F.shiftleft(F.xxhash64("_lang"), BITS).alias("_lang"), F.explode(grams(words(F.col("_text")))).alias("bucket"))
+    counts = found.groupBy(F.col("_lang").bitwiseOR(F.col("bucket").cast("long")).alias("gram")).agg(F.count("*").alias("raw"), F.count("_trusted").alias("target"))
+    total = lambda c: F.sum(c).over(Window.partitionBy(F.shiftright("gram", BITS)))
+    bucket = F.col("gram").bitwiseAND(BUCKETS - 1).cast("int").alias("bucket")
+    expected = counts.select(bucket, "target", (F.col("raw") * total("target") / total("raw")).alias("expected"))
     ratios = np.zeros(BUCKETS, int)
     for r in expected.groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("expected").alias("expected")).collect():
         ratios[r.bucket] = np.rint(1000 * np.log((r.target + PRIOR) / (r.expected + PRIOR)))
