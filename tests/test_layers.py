@@ -237,3 +237,78 @@ def test_a_file_of_rejects_has_metrics_and_a_lost_checkpoint_loses_nothing(spark
     assert {k: r["amount"] for k, r in _silver(layers).items()} == {
         1: Decimal("25.00"), 2: Decimal("19.00"), 3: Decimal("19.01"), 4: Decimal("6.00"), 6: Decimal("-2.50")}
     assert layers.changes().agg(F.sum("sign_count"), F.sum("sign_amount")).first()[:] == (5, Decimal("66.51"))
+
+
+def _keys(layers):
+    return sorted(r.transaction_id for r in layers.silver.current().select("transaction_id").collect())
+
+
+@pytest.mark.parametrize("lost", [("landing",), ("silver",), ("landing", "silver")])
+def test_a_lost_checkpoint_loses_and_doubles_nothing(spark, tmp_path, lost):
+    landing, base = str(tmp_path / "landing"), str(tmp_path / "base")
+    _land(landing, "a.csv", A_CSV)
+    first = _run(spark, base, landing)
+    version, metrics = first.silver.max_version(), first.run_metrics().count()
+    for name in lost:
+        os.rename(os.path.join(base, "_checkpoints", name), str(tmp_path / f"lost-{name}"))
+    layers = _run(spark, base, landing)
+    assert (layers.silver.max_version(), layers.run_metrics().count(), layers.bronze().count()) == (version, metrics, 7)
+    _land(landing, "b.csv", B_CSV)
+    layers = _run(spark, base, landing)
+    assert layers.bronze().count() == 12 and _keys(layers) == [1, 2, 3, 4, 6]
+
+
+def test_a_batch_left_unfinished_by_a_lost_checkpoint_is_finished(spark, tmp_path):
+    files, lines = _table(spark, [(1, "a.csv", [HEADER, "1,5.00,x"]), (2, "b.csv", [HEADER, "2,6.00,x"])])
+    base = str(tmp_path / "l")
+    for writes in (4, 6):
+        with pytest.raises(StopRequested):
+            Layers(spark, f"{base}{writes}", stop_after_writes=writes).run_all(files, lines)
+        if os.path.exists(f"{base}{writes}/_checkpoints"):
+            os.rename(f"{base}{writes}/_checkpoints", str(tmp_path / f"lost{writes}"))
+        layers = Layers(spark, f"{base}{writes}")
+        layers.run_all(files, lines)
+        assert _keys(layers) == [1, 2] and layers.bronze().count() == 2 and layers.ledger().count() == 2, writes
+
+
+def test_headers_named_like_lineage_columns(spark, tmp_path):
+    header = "transaction_id,price,file_name,Rescued,batch_id,file_name_"
+    files, lines = _table(spark, [(1, "a.csv", [header, "1,5.00,mine,r,7,other"]), (2, "b.csv", [header, "2,5.00,,,,"])])
+    layers = Layers(spark, str(tmp_path / "l"), IngestConfig(files_per_batch=1))
+    layers.run_all(files, lines)
+    row = layers.bronze().filter("transaction_id = 1").first()
+    assert (row.file_name, row.file_name__, row.Rescued_, row.batch_id_, row.file_name_) == ("landing/a.csv", "mine", "r", "7", "other")
+    assert _keys(layers) == [1, 2]
+
+
+def test_renumbered_files_are_refused(spark, tmp_path):
+    files, lines = _table(spark, [(2, "b.csv", [HEADER, "1,5.00,x"])])
+    Layers(spark, str(tmp_path / "l")).run_bronze(files, lines)
+    files, lines = _table(spark, [(1, "a.csv", [HEADER, "2,5.00,x"]), (2, "b.csv", [HEADER, "1,5.00,x"])])
+    with pytest.raises(ValueError, match="another file"):
+        Layers(spark, str(tmp_path / "l")).run_bronze(files, lines)
+
+
+def test_compaction_before_the_keyed_table_has_merged_loses_no_row(spark, tmp_path):
+    files, lines = _table(spark, [(i, f"{i}.csv", [HEADER, f"{i},5.00,x"]) for i in (1, 2, 3)])
+    base, days = str(tmp_path / "l"), [0]
+    config = IngestConfig(files_per_batch=1, clock=lambda: dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=days[0]))
+    layers = Layers(spark, base, config)
+    layers.run_bronze(files, lines)
+    layers.compact_bronze()
+    assert layers.superseded_raw_files() == []  # the keyed table still needs them
+    layers = Layers(spark, base, config)
+    layers.run_silver()
+    assert _keys(layers) == [1, 2, 3]
+    days[0] = 3
+    assert len(layers.superseded_raw_files()) == 3 and layers.expire_bronze(168) == []
+    days[0] = 8
+    removed = layers.expire_bronze(168)
+    assert len(removed) == 3 and all(gone for *_, gone in removed) and layers.expire_bronze(168) == []
+    more, more_lines = _table(spark, [(i, f"{i}.csv", [HEADER, f"{i},5.00,x"]) for i in (1, 2, 3, 4)])
+    layers.run_all(more, more_lines)
+    assert _keys(layers) == [1, 2, 3, 4] and layers.bronze().count() == 4
+    layers.compact_bronze()
+    days[0] = 17
+    assert [os.path.basename(folder) for folder, *_ in layers.expire_bronze(168)] == ["bronze_upto=2", "batch_id=3"]
+    assert layers.bronze().count() == 4

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import compare
+from tillflow.operators import landing as L
 from tillflow.plans import maintenance, runs
+from tillflow.plans.landing import queries as landing
 from tillflow.plans.landing import sql as landing_sql
+from tillflow.plans.landing.view import LandingView
 from tillflow.sources import fs
 from tillflow.streaming import queries as streaming
 from tillflow.streaming.kpi import log_to_changes
@@ -50,6 +54,19 @@ def test_silver_upsert_fixed_columns(spark, data_root, scale):
     assert ok, msg
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_raw_table_after_two_runs_with_maintenance(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    view = LandingView.from_tables(spark, folder)
+    texts = L.field_values(view.data).filter(~F.col("folded").isin("", *maintenance.TYPED_TEXTS) & (F.col("raw") != ""))
+    texts = texts.groupBy("file_id", "line_no").agg(F.sort_array(F.collect_list(F.struct("folded", "raw"))).alias("texts"))
+    expected = view.feed.select("file_id", "line_no", "file_name", "transaction_id", "amount").join(
+        landing.bronze_rows(spark, folder).select("file_id", "line_no", "rescued"), ["file_id", "line_no"]).join(texts, ["file_id", "line_no"], "left")
+    found = maintenance.run_and_maintain(spark, folder)
+    plain = lambda rows: Counter((*r[:6], tuple(tuple(t) for t in r[6] or ())) for r in rows)
+    assert plain(found.withColumn("texts", F.sort_array(F.map_entries("texts"))).collect()) == plain(expected.collect())
+
+
 @pytest.mark.parametrize("n", [1, 7])
 def test_outcome_does_not_depend_on_batch_size(spark, data_root, n):
     folder = os.path.join(data_root, "sf0.001")

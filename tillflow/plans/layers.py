@@ -1,10 +1,10 @@
 """The three layer jobs over one base folder, resumable after a stop at any point.
 
 * Bronze appends each newly landed file exactly once to the raw table, in landing (file_id)
-  order and in batches of at most `files_per_batch` readable files. Every batch is first
-  recorded in a write-ahead offset file; its raw rows, ledger rows and seen paths are each
-  published as one folder (staged, then renamed); a commit file closes the batch. A restart
-  redoes an unfinished batch with the same files and skips the folders already published.
+  order and in batches of at most `files_per_batch` readable files. New files are listed in a table
+  of small parts, one per batch, which a Structured Stream reads part by part; its checkpoint knows
+  what is done. A batch's raw rows, ledger rows and seen files are each published as one folder
+  (staged, then renamed), so a batch that is delivered again skips what it has published already.
 * Silver reads the raw table as a Structured Stream (`availableNow`), and in `foreachBatch`
   drops rows lacking key or amount, keeps the last-arriving row per key, stamps it and
   upserts it into the versioned keyed table (`KeyedTable`). A micro-batch that is delivered
@@ -16,13 +16,18 @@
 
 The landing folder is given as a files DataFrame (file_id, path, modified_at, size_bytes) and a
 lines DataFrame (file_id, line_no, text); for a folder that CSV files keep landing in, whatever their
-modification times, `tillflow.streaming.ingest.ingest_folder` hands over what is new. Only small per-batch facts reach the driver: the ids of the next batch's files
-(bounded by `files_per_batch`) and the stored schema.
+modification times, `tillflow.streaming.ingest.ingest_folder` hands over what is new. Only small
+facts reach the driver, such as the stored schema.
+
+What a stream has done is also recorded beside the tables, under `_state`: which raw batch holds
+which micro-batch, and up to which raw batch the keyed table has merged. So a lost checkpoint costs
+a second look at old files, not a lost or doubled row.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,6 +57,10 @@ def bronze_base_schema() -> T.StructType:
     ])
 
 
+#: Names of the raw table's own columns, which a file's column can't take.
+RESERVED = frozenset((*bronze_base_schema().names, "batch_id"))
+
+
 def ledger_schema() -> T.StructType:
     return T.StructType([
         T.StructField("file_name", T.StringType()),
@@ -105,12 +114,12 @@ class Layers:
             if self._writes_left < 0:
                 raise StopRequested("stopped by request")
 
-    def _publish(self, df: DataFrame, target: str, label: str) -> bool:
+    def publish(self, df: DataFrame, target: str, label: str, by: list[str] | None = None) -> bool:
         """Write `df` as the folder `target` unless it already exists (a finished earlier write)."""
         if fs.exists(self.spark, target):
             return False
         staged = fs.staging_path(self.base, label)
-        df.write.parquet(staged)
+        df.write.parquet(staged, partitionBy=by)
         fs.rename(self.spark, staged, target)
         self._wrote()
         return True
@@ -122,10 +131,10 @@ class Layers:
     # ------------------------------------------------------------ stored raw schema
 
     def stored_schema(self) -> list[dict]:
-        return fs.latest_json(self.spark, self.p("_checkpoints", "bronze", "schema"), default=[]) or []
+        return fs.latest_json(self.spark, self.p("_state", "schema"), default=[]) or []
 
     def _save_schema(self, cols: list[dict]) -> None:
-        folder = self.p("_checkpoints", "bronze", "schema")
+        folder = self.p("_state", "schema")
         seq = len(fs.list_files(self.spark, folder)) + 1
         self._json(os.path.join(folder, f"{seq}.json"), cols)
 
@@ -137,14 +146,8 @@ class Layers:
 
     # ------------------------------------------------------------ bronze
 
-    def _offsets(self) -> str:
-        return self.p("_checkpoints", "bronze", "offsets")
-
-    def _commits(self) -> str:
-        return self.p("_checkpoints", "bronze", "commits")
-
     def _seen(self) -> DataFrame:
-        path = self.p("_checkpoints", "bronze", "seen")
+        path = self.p("files_seen")
         if not fs.list_dirs(self.spark, path):
             return self.spark.createDataFrame([], seen_schema())
         return self.spark.read.schema(seen_schema()).parquet(path)
@@ -155,37 +158,51 @@ class Layers:
             known = known.unionByName(self.known_paths.select("path"))
         return known
 
-    def _last_batch(self) -> tuple[int, dict | None, bool]:
-        """(batch id, its offset record, committed?) of the newest batch; (-1, None, True) if none."""
-        names = [os.path.basename(path) for path, _ in fs.list_files(self.spark, self._offsets())]
-        offsets = [int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()]
-        if not offsets:
-            return -1, None, True
-        b = max(offsets)
-        record = fs.read_json(self.spark, os.path.join(self._offsets(), f"{b}.json"))
-        done = fs.exists(self.spark, os.path.join(self._commits(), f"{b}.json"))
-        return b, record, done
-
-    def _plan_next(self, files: DataFrame, lines: DataFrame, after: int | None) -> dict | None:
-        """Choose the next batch: pending files after `after`, up to the N-th one that will be
-        read or quarantined (skipped files before it ride along). Eligibility needs no header:
-        a non-empty .csv file whose path is new. Only file ids reach the driver."""
-        pending = files if after is None else files.filter(F.col("file_id") > F.lit(after))
-        first = pending.groupBy("path").agg(F.min("file_id").alias("_first"))
-        known = self._known().dropDuplicates(["path"])
-        eligible = (
-            pending.join(first, "path")
-            .filter(F.col("path").endswith(".csv") & (F.col("size_bytes") > 0) & (F.col("file_id") == F.col("_first")))
-            .join(known, "path", "left_anti")
-        )
-        chosen = [r[0] for r in eligible.select("file_id").orderBy("file_id").limit(self.config.files_per_batch).collect()]
-        if chosen:
-            end = chosen[-1]
-        else:
-            end = pending.agg(F.max("file_id")).first()[0]
-            if end is None:
-                return None
-        return {"after": after, "end": int(end), "eligible": [int(x) for x in chosen]}
+    def list_new_files(self, files: DataFrame) -> None:
+        """Add files not listed before to the table of landed files, one part per raw batch.
+
+        A part ends with the N-th file that may be read: a non-empty .csv file whose path is new.
+        """
+        listed = self.p("landed_files")
+        if fs.list_dirs(self.spark, listed):
+            old = self.spark.read.schema(LANDED_SCHEMA).parquet(listed)
+            moved = old.join(files.select("file_id", F.col("path").alias("_now")), "file_id").filter("path <> _now")
+            if not moved.isEmpty():
+                raise ValueError("a file_id names another file than in an earlier run; use ingest_folder for a folder that grows")
+            files = files.join(old.select("file_id"), "file_id", "left_anti")
+        if files.isEmpty():
+            return
+        first = files.groupBy("path").agg(F.min("file_id").alias("_first"))
+        known = self._known().dropDuplicates(["path"]).withColumn("_known", F.lit(True))
+        may_be_read = F.col("path").endswith(".csv") & (F.col("size_bytes") > 0) & (F.col("file_id") == F.col("_first")) & F.col("_known").isNull()
+        numbered = V.running(files.join(first, "path").join(known, "path", "left").withColumn("_one", may_be_read.cast("int")), "file_id", {"_count": F.col("_one")})
+        part = F.floor(F.greatest(F.col("_count") - F.col("_one"), F.lit(0)) / self.config.files_per_batch).cast("int")
+        run = len(fs.list_dirs(self.spark, listed))
+        parts = numbered.select(*LANDED_SCHEMA.names, F.format_string("%08d", part).alias("part"))
+        # One task writes the parts in order, because a file stream takes the oldest first.
+        self.publish(parts.coalesce(1).sortWithinPartitions("part", "file_id"), os.path.join(listed, f"run={run:08d}"), f"landed{run}", by=["part"])
+
+    def start_batch(self, name: str, lines_of: Callable[[DataFrame], DataFrame]) -> int | None:
+        """The raw batch for a stream's micro-batch `name`, or None if that is finished.
+
+        A batch that no stream will deliver again, because its checkpoint was lost before the batch
+        was finished, is finished first from the files noted for it.
+        """
+        folder = self.p("_state", "batches")
+        record = fs.read_json(self.spark, os.path.join(folder, f"{name}.json"))
+        if record is None:
+            for left in self._batches_in("batch_files") - self._batches_in("files_seen"):
+                self._ingest_batch(left, lines_of)
+            record = {"batch": len(fs.list_files(self.spark, folder))}
+            self._json(os.path.join(folder, f"{name}.json"), record)
+        return None if record["batch"] in self._batches_in("files_seen") else record["batch"]
+
+    def _batches_in(self, table: str) -> set[int]:
+        return {int(n.split("=", 1)[1]) for n in fs.list_dirs(self.spark, self.p(table))}
+
+    def last_batch(self) -> int:
+        """The newest raw batch, or -1."""
+        return max(self._batches_in("files_seen"), default=-1)
 
     def _classify(self, files: DataFrame, lines: DataFrame) -> DataFrame:
         """Catalog of `files` where a path seen in an earlier batch (or a known ledger) is known."""
@@ -199,41 +216,39 @@ class Layers:
             "reason", F.when(F.col("status") == "quarantined", F.col("reason"))
         ).drop("_known")
 
-    def run_bronze(self, files: DataFrame, lines: DataFrame) -> int:
-        """Ingest every pending file; returns the number of batches run."""
-        runs = 0
-        while self.run_bronze_once(files, lines):
-            runs += 1
-        return runs
-
-    def run_bronze_once(self, files: DataFrame, lines: DataFrame) -> bool:
-        """Finish an interrupted batch, or plan and ingest the next one; False when none is left."""
-        b, record, done = self._last_batch()
-        if done:
-            after = record["end"] if record else None
-            nxt = self._plan_next(files, lines, after)
-            if nxt is None:
-                return False
-            b, record = b + 1, nxt
-            self._json(os.path.join(self._offsets(), f"{b}.json"), nxt)
-        self._ingest(files, lines, b, record)
-        return True
-
-    def _ingest(self, files: DataFrame, lines: DataFrame, batch: int, record: dict) -> None:
-        after, end = record["after"], record["end"]
-        in_range = F.col("file_id") <= F.lit(end)
-        if after is not None:
-            in_range = in_range & (F.col("file_id") > F.lit(after))
-        self._ingest_batch(files.filter(in_range), lines.filter(in_range), batch, end)
-
-    def ingest_files(self, files: DataFrame, lines: DataFrame, batch: int) -> None:
-        """Ingest one batch of files handed over by a stream; a finished batch is skipped."""
-        if fs.exists(self.spark, os.path.join(self._commits(), f"{batch}.json")):
+    def run_bronze(self, files: DataFrame, lines: DataFrame, after_batch: Callable[[], None] | None = None) -> None:
+        """Ingest every file not ingested before, batch by batch; `after_batch` runs after each."""
+        self.list_new_files(files)
+        if not fs.list_dirs(self.spark, self.p("landed_files")):
             return
-        end = files.agg(F.max("file_id")).first()[0]
-        self._ingest_batch(files, lines, batch, end)
 
-    def _ingest_batch(self, batch_files: DataFrame, batch_lines: DataFrame, batch: int, end) -> None:
+        def lines_of(part: DataFrame) -> DataFrame:
+            return lines.join(F.broadcast(part.select("file_id")), "file_id", "left_semi")
+
+        def each(part: DataFrame, name: str) -> None:
+            batch = self.start_batch(name, lines_of)
+            if batch is not None:
+                self.ingest_files(part, lines_of, batch)
+            if after_batch:
+                after_batch()
+
+        schema = T.StructType(LANDED_SCHEMA.fields + [T.StructField("run", T.StringType()), T.StructField("part", T.StringType())])
+        parts = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d")
+        drain(parts.parquet(self.p("landed_files")), self.p("_checkpoints", "bronze"), each)
+
+    def ingest_files(self, files: DataFrame, lines_of: Callable[[DataFrame], DataFrame], batch: int) -> None:
+        """Ingest files as one raw batch. Those seen in earlier batches, which a stream with a new
+        checkpoint delivers again, are left out."""
+        fresh = files.select(*LANDED_SCHEMA.names).join(self._seen().select("file_id"), "file_id", "left_anti")
+        self.publish(fresh, self.p("batch_files", f"batch={batch}"), f"files{batch}")
+        self._ingest_batch(batch, lines_of)
+
+    def _ingest_batch(self, batch: int, lines_of: Callable[[DataFrame], DataFrame]) -> None:
+        batch_files = self.spark.read.schema(LANDED_SCHEMA).parquet(self.p("batch_files", f"batch={batch}"))
+        if batch_files.isEmpty():
+            self.publish(self.spark.createDataFrame([], seen_schema()), self.p("files_seen", f"batch={batch}"), f"seen{batch}")
+            return
+        batch_lines = lines_of(batch_files)
         cat = self._classify(batch_files, batch_lines).cache()
         now = self.config.clock()
         readable = L.readable_files(cat)
@@ -243,12 +258,18 @@ class Layers:
         known_folded = [c["folded"] for c in stored]
         fresh = L.unified_columns(readable).filter(~F.col("folded").isin(known_folded)).orderBy("first_file_id", "column_name").collect()
         if fresh:  # columns without a hint stay text, so that no later value can misfit
-            stored = stored + [{"column_name": r["column_name"], "folded": r["folded"], "data_type": TYPE_HINTS.get(r["folded"], "string")} for r in fresh]
+            taken = {f.name.lower() for f in self.bronze_schema()} | {"batch_id"} | {r["folded"] for r in fresh if r["folded"] not in RESERVED}
+            for r in fresh:
+                name = r["column_name"]
+                while r["folded"] in RESERVED and name.lower() in taken:  # a header may be named like a lineage column
+                    name += "_"
+                taken.add(name.lower())
+                stored = stored + [{"column_name": name, "folded": r["folded"], "data_type": TYPE_HINTS.get(r["folded"], "string")}]
             self._save_schema(stored)
 
         rows = self._bronze_rows(data, stored, now)
         target = self.p("bronze", f"batch_id={batch}")
-        self._publish(rows, target, f"bronze{batch}")
+        self.publish(rows, target, f"bronze{batch}")
 
         written = self.spark.read.schema(self.bronze_schema()).parquet(target)
         counts = written.groupBy("file_id").agg(
@@ -267,13 +288,12 @@ class Layers:
             F.when(F.col("status") == "quarantined", F.concat(F.lit("header check failed: "), F.col("reason"))).alias("reason"),
             F.lit(now).cast("timestamp").alias("processed_at"),
         )
-        self._publish(ledger, self.p("file_ledger", f"batch_id={batch}"), f"ledger{batch}")
+        self.publish(ledger, self.p("file_ledger", f"batch_id={batch}"), f"ledger{batch}")
         seen = with_counts.select(
             "file_id", "path", "status", "rows_appended", "rescued_rows", F.lit(batch).cast("bigint").alias("batch_id")
         )
-        self._publish(seen, self.p("_checkpoints", "bronze", "seen", f"batch={batch}"), f"seen{batch}")
+        self.publish(seen, self.p("files_seen", f"batch={batch}"), f"seen{batch}")
         cat.unpersist()
-        self._json(os.path.join(self._commits(), f"{batch}.json"), {"batch": batch, "end": end})
 
     def _bronze_rows(self, data: DataFrame, stored: list[dict], now) -> DataFrame:
         entries = F.filter(
@@ -344,7 +364,7 @@ class Layers:
 
     # ------------------------------------------------------------ silver
 
-    def _silver_source(self, df: DataFrame) -> DataFrame:
+    def feed(self, df: DataFrame, *others: F.Column) -> DataFrame:
         """Typed feed columns of raw rows: aliases resolved (target wins), absent columns null."""
         present = {f.name.lower() for f in df.schema.fields}
 
@@ -363,12 +383,12 @@ class Layers:
             source("transaction_id", "bigint"), source("user_id", "bigint"), source("amount", "decimal(18,2)"),
             source("transaction_time", "timestamp"), source("product_id", "string"), source("payment", "string"),
             source("credit_card", "string"), source("loyalty_card", "string"), source("cost", "decimal(18,2)"),
-            source("quantity", "int"),
+            source("quantity", "int"), *others,
         )
 
     def merge_batch(self, raw: DataFrame, batch: str) -> int | None:
         """Clean, de-duplicate and upsert one micro-batch of raw rows; idempotent per `batch`."""
-        src = self._silver_source(raw).cache()
+        src = self.feed(raw).cache()
         accepted = L.accepted(src, self.config.required)
         winners = K.keep_last(accepted, key=self.config.key)
         now = self.config.clock()
@@ -430,7 +450,7 @@ class Layers:
             "processed_time",
             "processed_flag",
         )
-        self._publish(changes, self.p("silver_changes", f"version={version}"), f"changes{version}")
+        self.publish(changes, self.p("silver_changes", f"version={version}"), f"changes{version}")
 
     def _write_metrics(self, version: int | None, src: DataFrame, batch: str) -> None:
         """Counters per file of a micro-batch; one whose lines were all rejected has no version."""
@@ -458,7 +478,7 @@ class Layers:
             z("updates").alias("updates"),
             (z("inserts") + z("updates")).alias("merged_rows"),
         )
-        self._publish(metrics, self.p("run_metrics", f"batch={batch}"), f"metrics-{batch}")
+        self.publish(metrics, self.p("run_metrics", f"batch={batch}"), f"metrics-{batch}")
 
     def restore(self, version: int) -> int | None:
         """Return the keyed table to its state as of `version`, in the change feed too."""
@@ -492,7 +512,7 @@ class Layers:
                 (high(after) - high(before)).alias("sign_high"),
                 "processed_time", "processed_flag",
             )
-            self._publish(changes, self.p("silver_changes", f"version={version}"), f"changes{version}")
+            self.publish(changes, self.p("silver_changes", f"version={version}"), f"changes{version}")
 
     def run_silver(self) -> None:
         """Drain new raw rows into the keyed table with a Structured Streaming query
@@ -504,33 +524,22 @@ class Layers:
         if not fs.list_dirs(self.spark, self.p("bronze")):
             return
         self._write_restores()
-        reader = self.spark.readStream.schema(self.bronze_schema()).option("maxFileAge", "3650d")
-        stream = reader.parquet(self.p("bronze"))
-        failure: list[BaseException] = []
-        checkpoint = self.p("_checkpoints", "silver")
-
-        def each(df: DataFrame, batch_id: int) -> None:
-            try:  # the stream's own id: with a new checkpoint, batch numbers start again
-                stream_id = fs.read_json(self.spark, os.path.join(checkpoint, "metadata"))["id"]
-                self.merge_batch(df, f"{stream_id}-{batch_id}")
-            except BaseException as exc:
-                failure.append(exc)
-                raise
-
-        query = (
-            stream.writeStream.foreachBatch(each)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        try:
-            query.awaitTermination()
-        except Exception:
-            if failure:
-                raise failure[0]
-            raise
-        if failure:
-            raise failure[0]
+        schema = T.StructType(self.bronze_schema().fields + [T.StructField("batch_id", T.LongType())])
+        rows = self.spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(self.p("bronze"))
+        drain(rows, self.p("_checkpoints", "silver"), self._merge_new)
+
+    def merged_upto(self) -> int:
+        """The raw batch up to which the keyed table has merged every row, or -1."""
+        return fs.latest_json(self.spark, self.p("_state", "merged"), default={"upto": -1})["upto"]
+
+    def _merge_new(self, rows: DataFrame, name: str) -> None:
+        """Merge a micro-batch of raw rows, without those of raw batches merged before."""
+        merged = self.merged_upto()
+        fresh = rows.filter(F.col("batch_id") > merged)
+        upto = fresh.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            self.merge_batch(fresh.drop("batch_id"), name)
+            self._json(self.p("_state", "merged", f"{upto + 1}.json"), {"upto": upto})
 
     def changes(self) -> DataFrame:
         path = self.p("silver_changes")
@@ -556,8 +565,8 @@ class Layers:
         columns = tuple(dict.fromkeys(K.KPI_COLUMNS + K.ALERT_COLUMNS))
         current = V.state_as_of(self.silver.log(), columns=columns).persist()
         gen = (latest["generation"] + 1) if latest else 1
-        self._publish(K.kpi_row(current, self.config.threshold), self.p("gold", f"generation={gen}"), f"gold{gen}")
-        self._publish(K.high_value(current, self.config.threshold), self.p("alerts", f"generation={gen}"), f"alerts{gen}")
+        self.publish(K.kpi_row(current, self.config.threshold), self.p("gold", f"generation={gen}"), f"gold{gen}")
+        self.publish(K.high_value(current, self.config.threshold), self.p("alerts", f"generation={gen}"), f"alerts{gen}")
         current.unpersist()
         self._json(self.p("gold", "_generations", f"{gen}.json"), {"generation": gen, "silver_version": version})
 
@@ -618,21 +627,69 @@ class Layers:
         target = self.p("archive", f"bronze_upto={upto}")
         fs.rename(self.spark, staged, target)
         seq = len(fs.list_files(self.spark, self.p("archive", "_state"))) + 1
-        record = {"upto_batch": upto, "path": target, "files": int(n), "compacted_at": str(self.config.clock())}
+        since = state["upto_batch"] if state else -1
+        replaced = [self.p("bronze", n) for n in names if int(n.split("=", 1)[1]) > since] + ([state["path"]] if state else [])
+        record = {"upto_batch": upto, "path": target, "files": int(n), "compacted_at": self.config.clock().timestamp(), "replaced": replaced}
         fs.write_json(self.spark, self.p("archive", "_state", f"{seq}.json"), record)
         return record
 
-    def superseded_raw_files(self) -> list[str]:
-        """Live raw-batch folders that compaction has replaced for batch readers."""
-        state = self.compaction_state()
-        if not state:
-            return []
-        return [
-            self.p("bronze", n) for n in fs.list_dirs(self.spark, self.p("bronze"))
-            if n.startswith("batch_id=") and int(n.split("=", 1)[1]) <= state["upto_batch"]
-        ]
+    def superseded_raw_files(self, hours: float = 0) -> list[tuple[str, float]]:
+        """(folder, when it was replaced) of raw rows that nothing reads any more.
+
+        Every compaction lists the folders it replaced: raw batches and the archive before it. A raw
+        batch stays needed until the keyed table has merged it. Only folders replaced `hours` ago or
+        earlier are returned.
+        """
+        merged, latest = self.merged_upto(), self.config.clock().timestamp() - hours * 3600
+        out = []
+        for path, _ in fs.list_files(self.spark, self.p("archive", "_state")):
+            record = fs.read_json(self.spark, path)
+            for folder in record["replaced"]:
+                batch = os.path.basename(folder).partition("batch_id=")[2]
+                if record["compacted_at"] <= latest and (not batch or int(batch) <= merged) and fs.exists(self.spark, folder):
+                    out.append((folder, record["compacted_at"]))
+        return sorted(out)
+
+    def expire_bronze(self, hours: float) -> list[tuple[str, float, bool]]:
+        """(folder, when it was replaced, removed) of raw rows replaced `hours` ago or earlier.
+
+        A folder is removed if this process wrote it. Others are for whoever runs the job to remove:
+        the list is the same in every later session.
+        """
+        return [(folder, at, fs.delete_created(self.spark, folder)) for folder, at in self.superseded_raw_files(hours)]
 
 
+def drain(stream: DataFrame, checkpoint: str, each: Callable[[DataFrame, str], None]) -> None:
+    """Hand what is new in a stream to `each`, micro-batch by micro-batch, then stop.
+
+    A micro-batch's name holds the stream's own id, since with a new checkpoint numbers start again.
+    An error in `each` is raised as it is.
+    """
+    failure: list[BaseException] = []
+
+    def named(rows: DataFrame, batch_id: int) -> None:
+        try:
+            each(rows, f"{fs.read_json(rows.sparkSession, os.path.join(checkpoint, 'metadata'))['id']}-{batch_id}")
+        except BaseException as exc:
+            failure.append(exc)
+            raise
+
+    query = stream.writeStream.foreachBatch(named).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    except Exception:
+        if failure:
+            raise failure[0]
+        raise
+
+
+LANDED_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
+    T.StructField("size_bytes", T.LongType()),
+])
+
 CHANGE_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("file_id", T.LongType()),

@@ -107,7 +107,7 @@ def layer_status(spark: SparkSession, folder: str) -> DataFrame:
 def _marks(layers: Layers) -> dict:
     """Where each layer stands: last raw batch, keyed-table version, Gold generation."""
     gen = layers.gold_generation()
-    return {"batch": layers._last_batch()[0], "version": layers.silver.max_version() or 0, "generation": gen}
+    return {"batch": layers.last_batch(), "version": layers.silver.max_version() or 0, "generation": gen}
 
 
 def _tables_at(layers: Layers, marks: dict) -> dict[str, DataFrame]:
@@ -184,12 +184,7 @@ def stream_silver_merge(spark: SparkSession, folder: str, files_per_batch: int =
     ingested and then drained by the keyed-table stream before the next one lands."""
     files, lines = _landing(spark, folder)
     layers = _layers(spark, "stream", IngestConfig(files_per_batch=files_per_batch))
-    while True:
-        before = layers._last_batch()[0]
-        layers.run_bronze_once(files, lines)
-        layers.run_silver()
-        if layers._last_batch()[0] == before:
-            break
+    layers.run_bronze(files, lines, after_batch=layers.run_silver)
     return layers.silver.current().select(
         "transaction_id", "user_id", "amount", "transaction_time", "file_name", "payment", "processed_flag"
     )

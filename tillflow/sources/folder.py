@@ -65,6 +65,10 @@ def read_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
 
 
 def landing_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(files, lines) of a landing folder, for the layer jobs and reports."""
+    """(files, lines) of a landing folder as it is now, for reports and a single run of the layer jobs.
+
+    Files are numbered by age, so a file that lands later can change the others' numbers. A folder
+    that grows between runs is ingested with `tillflow.streaming.ingest.ingest_folder`.
+    """
     files = list_files(spark, folder).cache()
     return files, read_lines(spark, files)

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.plans.layers import Layers
+from tillflow.plans.layers import Layers, drain
 from tillflow.sources.folder import number_files, read_lines
 
 ID_STRIDE = 1 << 32
@@ -31,30 +31,17 @@ def ingest_folder(spark: SparkSession, layers: Layers, landing: str, files_per_t
         .load(landing)
         .select("path", F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"))
     )
-    failure: list[BaseException] = []
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        try:
-            files = number_files(batch, id_base=(batch_id + 1) * ID_STRIDE).cache()
-            lines = read_lines(spark, files)
-            layers.ingest_files(files, lines, batch_id)
-            files.unpersist()
-        except BaseException as exc:
-            failure.append(exc)
-            raise
+    def lines_of(files: DataFrame) -> DataFrame:
+        return read_lines(spark, files)
 
-    query = (
-        listing.writeStream.foreachBatch(each)
-        .option("checkpointLocation", os.path.join(layers.base, "_checkpoints", "landing"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    except Exception:
-        if failure:
-            raise failure[0]
-        raise
+    def each(found: DataFrame, name: str) -> None:
+        batch = layers.start_batch(name, lines_of)
+        if batch is not None:  # a stream with a new checkpoint finds every file again
+            fresh = found.join(layers.seen().select("path"), "path", "left_anti")
+            layers.ingest_files(number_files(fresh, id_base=(batch + 1) * ID_STRIDE), lines_of, batch)
+
+    drain(listing, os.path.join(layers.base, "_checkpoints", "landing"), each)
 
 
 def run_folder(spark: SparkSession, base: str, landing: str, **layer_options) -> DataFrame:

@@ -35,10 +35,10 @@ def stream_gold_from_landing(spark: SparkSession, folder: str, files_per_batch:
     files, lines = tables.landing_files(spark, folder), tables.landing_lines(spark, folder)
     work = new_run_folder(spark, "stream-gold")
     layers = Layers(spark, work, IngestConfig(files_per_batch=files_per_batch))
-    kpi = None
-    while layers.run_bronze_once(files, lines):
+
+    def refresh() -> None:
         layers.run_silver()
-        kpi = kpi_from_changes(spark, layers.p("silver_changes"), CHANGE_SCHEMA, work)
-    if kpi is None:
-        kpi = kpi_from_changes(spark, layers.p("silver_changes"), CHANGE_SCHEMA, work)
-    return kpi
+        kpi_from_changes(spark, layers.p("silver_changes"), CHANGE_SCHEMA, work)
+
+    layers.run_bronze(files, lines, after_batch=refresh)
+    return kpi_from_changes(spark, layers.p("silver_changes"), CHANGE_SCHEMA, work)
