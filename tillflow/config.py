@@ -76,7 +76,11 @@ def utc_now() -> _dt.datetime:
 
 @dataclass(frozen=True)
 class IngestConfig:
-    """Parameters of the layer jobs; the defaults describe the sales feed."""
+    """Parameters of the layer jobs; the defaults describe the sales feed.
+
+    `evolve` lets the keyed table gain the columns that new files bring. `database` names a database
+    of the session's catalog in which the layers are kept readable by name.
+    """
 
     key: str = "transaction_id"
     required: tuple[str, ...] = ("transaction_id", "amount")
@@ -84,4 +88,5 @@ class IngestConfig:
     threshold: str = "19"
     files_per_batch: int = 1000
     evolve: bool = False
+    database: str | None = None
     clock: Callable[[], _dt.datetime] = utc_now

@@ -7,6 +7,8 @@ Layout under the table folder:
   under a staging name and renamed into place, so a commit is visible whole or not at all.
 * `_meta/<n>.json` - append-only table states: the folded base written by expiry and its
   horizon version. The latest document wins.
+* `_columns/<n>.json` - text columns that the table has gained since it was made. They are only ever
+  added; rows written before hold null.
 
 The current table is each key's latest row: one `max_by` aggregate over the log. An optional
 read-only `base` log (an existing commit log such as `txn_versions`) can sit under the table's
@@ -30,14 +32,11 @@ LOG_META = (("version", "bigint"), ("committed_at", "timestamp"), ("operation",
 LOG_EXTRA = (("source_batch", "string"), ("_deleted", "boolean"))
 
 
-def log_schema() -> T.StructType:
-    fields = [*LOG_META, *KEYED_COLUMNS, *LOG_EXTRA]
+def log_schema(added: tuple[str, ...] = ()) -> T.StructType:
+    fields = [*LOG_META, *KEYED_COLUMNS, *((name, "string") for name in added), *LOG_EXTRA]
     return T.StructType([T.StructField(n, T._parse_datatype_string(t), True) for n, t in fields])
 
 
-LOG_COLUMNS = tuple(n for n, _ in (*LOG_META, *KEYED_COLUMNS, *LOG_EXTRA))
-
-
 class ExpiredVersionError(ValueError):
     """A restore asked for a version older than the retained history."""
 
@@ -51,7 +50,7 @@ class KeyedTable:
         self.path = path
         self.key = key
         self.clock = clock
-        self.base = None if base is None else self._conform(base)
+        self.base = base
 
     # ------------------------------------------------------------ reading
 
@@ -62,38 +61,60 @@ class KeyedTable:
     def meta(self) -> dict:
         return fs.latest_json(self.spark, os.path.join(self.path, "_meta"), default={}) or {}
 
+    def added_columns(self) -> tuple[str, ...]:
+        return tuple(fs.latest_json(self.spark, os.path.join(self.path, "_columns"), default=[]))
+
+    def add_columns(self, names: list[str]) -> None:
+        """Let the table hold more text columns; those it has already, whatever their case, stay."""
+        added = list(self.added_columns())
+        taken = {f.name.lower() for f in log_schema(tuple(added))}
+        new = [name for name in names if name.lower() not in taken]
+        if new:
+            seq = len(fs.list_files(self.spark, os.path.join(self.path, "_columns"))) + 1
+            fs.write_json(self.spark, os.path.join(self.path, "_columns", f"{seq}.json"), added + new)
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        """The table's columns in order."""
+        return (*KEYED_NAMES, *self.added_columns())
+
+    def state(self, version: int | None = None, columns: tuple[str, ...] | None = None) -> DataFrame:
+        """Current rows, or those as of `version`, with `columns` besides the key."""
+        columns = self.names if columns is None else columns
+        return V.state_as_of(self.log(), version, tuple(c for c in columns if c != self.key), self.key)
+
     def _conform(self, df: DataFrame) -> DataFrame:
-        cols = []
-        for name, dtype in (*LOG_META, *KEYED_COLUMNS, *LOG_EXTRA):
-            cols.append((F.col(name) if name in df.columns else F.lit(None)).cast(dtype).alias(name))
-        return df.select(*cols)
+        held = set(df.columns)
+        return df.select(*[(F.col(f"`{f.name}`") if f.name in held else F.lit(None)).cast(f.dataType).alias(f.name) for f in log_schema(self.added_columns())])
+
+    def _read(self, path: str) -> DataFrame:
+        schema = log_schema(self.added_columns())
+        return self.spark.read.schema(schema).parquet(path).select(*[f"`{name}`" for name in schema.names])
 
     def own_log(self) -> DataFrame:
         if not fs.list_dirs(self.spark, self.log_path):
-            return self.spark.createDataFrame([], log_schema())
-        return self.spark.read.schema(log_schema()).parquet(self.log_path).select(*LOG_COLUMNS)
+            return self.spark.createDataFrame([], log_schema(self.added_columns()))
+        return self._read(self.log_path)
 
     def log(self) -> DataFrame:
         """Every retained log row: the folded base (if expired), then later versions."""
         meta = self.meta()
         own = self.own_log()
-        parts = [] if self.base is None else [self.base]
+        parts = [] if self.base is None else [self._conform(self.base)]
         parts.append(own)
         log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         horizon = meta.get("horizon")
         if horizon is not None:
-            folded = self.spark.read.schema(log_schema()).parquet(meta["folded"]).select(*LOG_COLUMNS)
-            log = folded.unionByName(log.filter(F.col("version") > F.lit(horizon)))
+            log = self._read(meta["folded"]).unionByName(log.filter(F.col("version") > F.lit(horizon)))
         return log
 
     def current(self) -> DataFrame:
         """Current rows, one per key, in table column order."""
-        state = V.state_as_of(self.log())
-        return state.select(*KEYED_NAMES)
+        return self.state().select(*[f"`{name}`" for name in self.names])
 
     def as_of(self, version: int) -> DataFrame:
         self._check_retained(version)
-        return V.state_as_of(self.log(), version).select(*KEYED_NAMES)
+        return self.state(version).select(*[f"`{name}`" for name in self.names])
 
     def own_versions(self) -> list[int]:
         """The versions this table wrote and still holds, by the names of their folders."""
@@ -146,20 +167,13 @@ class KeyedTable:
         """Append a RESTORE version that returns the table to its state as of `version`: keys whose
         row differs are rewritten, keys written later are marked deleted. History stays."""
         self._check_retained(version)
-        log = self.log()
-        target = V.state_as_of(log, version).select(*KEYED_NAMES)
-        now = V.state_as_of(log).select(*KEYED_NAMES)
-        t = target.alias("t")
-        c = now.alias("c")
-        joined = t.join(c, self.key, "full_outer")
-        t_img = F.struct(*[F.col(f"t.{n}") for n in KEYED_NAMES if n != self.key])
-        c_img = F.struct(*[F.col(f"c.{n}") for n in KEYED_NAMES if n != self.key])
-        present = F.col("t.amount").isNotNull() | F.col("t.file_name").isNotNull()
-        differs = ~t_img.eqNullSafe(c_img)
-        rewritten = joined.filter(present & differs).select(self.key, *[F.col(f"t.{n}").alias(n) for n in KEYED_NAMES if n != self.key])
-        removed = joined.filter(~present).select(self.key, *[F.col(f"c.{n}").alias(n) for n in KEYED_NAMES if n != self.key])
-        rows = rewritten.withColumn("_deleted", F.lit(False)).unionByName(removed.withColumn("_deleted", F.lit(True)))
-        return self.commit(rows.select(*KEYED_NAMES, "_deleted"), "RESTORE")
+        names = [name for name in self.names if name != self.key]
+        row = F.struct(*[f"`{name}`" for name in names]).alias
+        target, now = self.state(version).select(self.key, row("t")), self.state().select(self.key, row("c"))
+        joined = target.join(now, self.key, "full_outer").filter(~F.col("t").eqNullSafe(F.col("c")))
+        kept = F.coalesce("t", "c")
+        rows = joined.select(self.key, *[kept.getField(name).alias(name) for name in names], F.col("t").isNull().alias("_deleted"))
+        return self.commit(rows, "RESTORE")
 
     def expire(self, hours: float = MIN_RETENTION_HOURS, force: bool = False) -> int | None:
         """Fold history committed more than `hours` before the newest commit into one row per live
@@ -178,15 +192,8 @@ class KeyedTable:
         if head is None:
             return None
         r, r_time = head
-        value_cols = ("operation", *(c for c in KEYED_NAMES if c != self.key))
-        folded = V.state_as_of(log, r, value_cols).select(
-            F.lit(r).cast("bigint").alias("version"),
-            F.lit(r_time).cast("timestamp").alias("committed_at"),
-            "operation",
-            *KEYED_NAMES,
-            F.lit(None).cast("string").alias("source_batch"),
-            F.lit(False).alias("_deleted"),
-        )
+        folded = self._conform(self.state(r, ("operation", *self.names)).withColumns({
+            "version": F.lit(r).cast("bigint"), "committed_at": F.lit(r_time).cast("timestamp"), "_deleted": F.lit(False)}))
         staged = fs.staging_path(self.path, f"folded{r}")
         folded.write.parquet(staged)
         target = os.path.join(self.path, "folded", f"upto={r}")

@@ -22,15 +22,15 @@ def _deleted(log: DataFrame) -> Column:
     return F.coalesce(F.col("_deleted"), F.lit(False)) if "_deleted" in log.columns else F.lit(False)
 
 
-def state_as_of(log: DataFrame, version: int | None = None, columns: tuple[str, ...] = VALUE_COLUMNS) -> DataFrame:
+def state_as_of(log: DataFrame, version: int | None = None, columns: tuple[str, ...] = VALUE_COLUMNS, key: str = KEY) -> DataFrame:
     """Per key its latest row at or below `version` (all versions when None), with last_version.
 
     Keys whose latest row is a deletion are absent.
     """
     rows = log if version is None else log.filter(F.col("version") <= F.lit(version))
     payload = F.struct(F.col("version").alias("last_version"), _deleted(rows).alias("_gone"), *[F.col(c) for c in columns])
-    latest = rows.groupBy(KEY).agg(F.max_by(payload, F.col("version")).alias("_s"))
-    return latest.filter(~F.col("_s._gone")).select(KEY, "_s.last_version", *[f"_s.{c}" for c in columns])
+    latest = rows.groupBy(key).agg(F.max_by(payload, F.col("version")).alias("_s"))
+    return latest.filter(~F.col("_s._gone")).select(key, "_s.last_version", *[F.col("_s").getField(c).alias(c) for c in columns])
 
 
 def row_image(columns: tuple[str, ...] = KEYED_NAMES) -> Column:

@@ -33,18 +33,33 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.config import KEYED_NAMES, TYPE_HINTS, IngestConfig
+from tillflow.config import KEYED_NAMES, SOURCE_COLUMNS, TYPE_HINTS, IngestConfig, keyed_schema
 from tillflow.functions.values import parse_as
 from tillflow.operators import keyed as K
 from tillflow.operators import landing as L
 from tillflow.operators import versions as V
-from tillflow.operators.store import KeyedTable
+from tillflow.operators.store import KeyedTable, log_schema
 from tillflow.sources import fs
 
 class StopRequested(RuntimeError):
     """Raised by the stop hook to interrupt a run after a given number of writes."""
 
 
+KPI_SCHEMA = T.StructType([
+    T.StructField("processed_flag", T.IntegerType()),
+    T.StructField("total_records_processed", T.LongType()),
+    T.StructField("latest_data_freshness", T.TimestampType()),
+    T.StructField("total_transaction_value", T.DoubleType()),
+    T.StructField("avg_transaction_value", T.DoubleType()),
+    T.StructField("anomalous_high_value_count", T.LongType()),
+])
+ALERT_SCHEMA = T.StructType([f for f in keyed_schema() if f.name in ("transaction_id", *K.ALERT_COLUMNS)])
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def bronze_base_schema() -> T.StructType:
     return T.StructType([
         T.StructField("file_id", T.LongType()),
@@ -101,12 +116,59 @@ class Layers:
     # ------------------------------------------------------------ setup
 
     def create_tables(self) -> None:
-        """Register the layers as tables of a session-catalog database (created if absent)."""
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS tillflow")
-        for name, path in (("bronze", self.p("bronze")), ("file_ledger", self.p("file_ledger"))):
-            if fs.list_dirs(self.spark, path):
-                self.spark.sql(f"CREATE TABLE IF NOT EXISTS tillflow.{name} USING parquet LOCATION '{path}'")
-                self.spark.sql(f"REFRESH TABLE tillflow.{name}")
+        """Make the layers readable by name in the configured database, created if absent.
+
+        The folders that the jobs write are tables (`raw_batches`, `raw_archive`, `keyed_log`,
+        `keyed_folded`, `kpi_generations`, `alert_generations`), typed and readable before anything is
+        written. Views over them show each layer as it is now: `bronze_transactions`,
+        `silver_transactions`, `gold_kpi_metrics` and `high_value_alerts`. Existing tables and rows
+        are kept, and a database that holds another base folder's tables is refused. A catalog that
+        lives only as long as its application needs this call once in each.
+        """
+        database = self.config.database
+        if not database:
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        raw = [*self.bronze_schema().fields, T.StructField("batch_id", T.LongType())]
+        log = log_schema(self.silver.added_columns()).fields
+        folders = {
+            "raw_batches": ("bronze", raw), "raw_archive": ("archive", [*raw, T.StructField("bronze_upto", T.LongType())]),
+            "keyed_log": ("silver/log", log), "keyed_folded": ("silver/folded", [*log, T.StructField("upto", T.LongType())]),
+            "kpi_generations": ("gold", [*KPI_SCHEMA.fields, T.StructField("generation", T.LongType())]),
+            "alert_generations": ("alerts", [*ALERT_SCHEMA.fields, T.StructField("generation", T.LongType())]),
+        }
+        name = {table: f"{_quoted(database)}.{table}" for table in folders}
+        for table, (folder, fields) in folders.items():
+            self._create_table(name[table], self.p(*folder.split("/")), fields)
+        columns = lambda fields: ", ".join(_quoted(f.name) for f in fields)
+        compacted, horizon, generation = self.compaction_state(), self.silver.meta().get("horizon"), self.gold_generation() or 0
+        upto = compacted["upto_batch"] if compacted else -1
+        values = [f for f in log if f.name in self.silver.names and f.name != self.silver.key]
+        part = columns([*values, T.StructField("_deleted", T.BooleanType())])
+        rows = " UNION ALL ".join(f"SELECT version, {_quoted(self.silver.key)}, {part} FROM {name[table]} WHERE {where}" for table, where in (
+            ("keyed_log", f"version > {horizon or 0}"), ("keyed_folded", f"upto = {horizon or 0}")))
+        views = {
+            "bronze_transactions": f"SELECT {columns(raw)} FROM {name['raw_archive']} WHERE bronze_upto = {upto} UNION ALL SELECT {columns(raw)} FROM {name['raw_batches']} WHERE batch_id > {upto}",
+            "silver_transactions": f"SELECT {', '.join(_quoted(n) if n == self.silver.key else f'row.{_quoted(n)}' for n in self.silver.names)} FROM "
+                                   f"(SELECT {_quoted(self.silver.key)}, max_by(struct({part}), version) AS row FROM ({rows}) GROUP BY {_quoted(self.silver.key)}) WHERE NOT row._deleted",
+            "gold_kpi_metrics": f"SELECT {columns(KPI_SCHEMA)} FROM {name['kpi_generations']} WHERE generation = {generation}",
+            "high_value_alerts": f"SELECT {columns(ALERT_SCHEMA)} FROM {name['alert_generations']} WHERE generation = {generation}",
+        }
+        for view, query in views.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{view} AS {query}")
+
+    def _create_table(self, table: str, folder: str, fields: list[T.StructField]) -> None:
+        typed = lambda chosen: ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in chosen)
+        path = folder.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({typed(fields)}) USING parquet LOCATION '{path}'")
+        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").first().data_type
+        if not fs.same_path(self.spark, location, folder):
+            raise ValueError(f"{table} belongs to {location}, not {folder}")
+        held = {name.lower() for name in self.spark.table(table).columns}
+        new = [f for f in fields if f.name.lower() not in held]
+        if new:
+            self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({typed(new)})")
+        self.spark.sql(f"REFRESH TABLE {table}")
 
     def _wrote(self) -> None:
         if self._writes_left is not None:
@@ -311,7 +373,7 @@ class Layers:
             if c["data_type"] != "string":
                 misfits.append(F.when(raw.isNotNull() & parsed.isNull(), F.struct(F.lit(c["column_name"]).alias("k"), raw.alias("v"))))
         kept = F.concat(F.filter(F.array(*misfits), lambda e: e.isNotNull()), L.surplus_fields()) if misfits else L.surplus_fields()
-        key = L.parse_id(L.raw_value("transaction_id"))
+        key = dict(zip(SOURCE_COLUMNS, L.feed_columns(self.config.aliases)))[self.config.key]
         whole = _line_json()
         with_pos = with_pos.withColumn("_kept", kept).withColumn("_misfits", F.when(F.size("_kept") > 0, F.to_json(F.map_from_entries("_kept"))))
         rows = with_pos.select(
@@ -386,13 +448,21 @@ class Layers:
             source("quantity", "int"), *others,
         )
 
+    def brought_columns(self) -> dict[str, str]:
+        """Raw columns that the keyed table has no place for yet, with the names it gives them."""
+        known, taken = {*KEYED_NAMES, *self.config.aliases.values()}, {name.lower() for name in log_schema().names}
+        extra = [c["column_name"] for c in self.stored_schema() if c["folded"] not in known]
+        return {name: f"{name}_" if name.lower() in taken else name for name in extra}
+
     def merge_batch(self, raw: DataFrame, batch: str) -> int | None:
         """Clean, de-duplicate and upsert one micro-batch of raw rows; idempotent per `batch`."""
-        src = self.feed(raw).cache()
-        accepted = L.accepted(src, self.config.required)
+        brought = self.brought_columns() if self.config.evolve else {}
+        self.silver.add_columns(list(brought.values()))
+        src = self.feed(raw, *[F.col(_quoted(column)).alias(name) for column, name in brought.items()]).cache()
+        accepted = L.accepted(src, (self.config.key, *self.config.required))
         winners = K.keep_last(accepted, key=self.config.key)
         now = self.config.clock()
-        stamped = K.stamp(winners, F.lit(now).cast("timestamp")).select(*KEYED_NAMES)
+        stamped = K.stamp(winners, F.lit(now).cast("timestamp")).select(*KEYED_NAMES, *map(_quoted, brought.values()))
         version = self.silver.version_of_batch(batch)
         if version is None and not winners.isEmpty():
             version = self.silver.commit(stamped, "MERGE", batch=batch)
@@ -414,7 +484,7 @@ class Layers:
         log = self.silver.log()
         keys = accepted.select(key).distinct()
         touched = log.filter(F.col("version") < F.lit(version)).join(keys, key, "left_semi")
-        stored = V.state_as_of(touched, columns=("amount", "payment")).select(
+        stored = V.state_as_of(touched, columns=("amount", "payment"), key=key).select(
             key, F.col("amount").alias("_s_amount"), F.col("payment").alias("_s_payment"), F.lit(True).alias("_s_has")
         )
         survivors = K.keep_last(
@@ -499,7 +569,7 @@ class Layers:
         count = lambda amount: amount.isNotNull().cast("int")
         for version in sorted(r.version for r in restores.select("version").distinct().collect()):
             key, before = self.config.key, F.col("amount_before")
-            stored = V.state_as_of(log, version - 1, ("amount", "payment")).select(
+            stored = V.state_as_of(log, version - 1, ("amount", "payment"), self.config.key).select(
                 key, F.col("amount").alias("amount_before"), F.col("payment").alias("payment_before"))
             after = F.when(~F.col("_deleted"), F.col("amount"))
             changes = restores.filter(F.col("version") == version).join(stored, key, "left").select(
@@ -542,10 +612,11 @@ class Layers:
             self._json(self.p("_state", "merged", f"{upto + 1}.json"), {"upto": upto})
 
     def changes(self) -> DataFrame:
-        path = self.p("silver_changes")
+        path, key = self.p("silver_changes"), keyed_schema()[self.config.key]
+        schema = T.StructType([key if f.name == "transaction_id" else f for f in CHANGE_SCHEMA])
         if not fs.list_dirs(self.spark, path):
-            return self.spark.createDataFrame([], CHANGE_SCHEMA)
-        return self.spark.read.schema(CHANGE_SCHEMA).parquet(path)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def has_run_metrics(self) -> bool:
         return bool(fs.list_dirs(self.spark, self.p("run_metrics")))
@@ -562,8 +633,7 @@ class Layers:
         latest = fs.latest_json(self.spark, self.p("gold", "_generations"), default=None)
         if latest is not None and latest["silver_version"] == version:
             return
-        columns = tuple(dict.fromkeys(K.KPI_COLUMNS + K.ALERT_COLUMNS))
-        current = V.state_as_of(self.silver.log(), columns=columns).persist()
+        current = self.silver.state(columns=tuple(dict.fromkeys((*K.KPI_COLUMNS, "transaction_id", *K.ALERT_COLUMNS)))).persist()
         gen = (latest["generation"] + 1) if latest else 1
         self.publish(K.kpi_row(current, self.config.threshold), self.p("gold", f"generation={gen}"), f"gold{gen}")
         self.publish(K.high_value(current, self.config.threshold), self.p("alerts", f"generation={gen}"), f"alerts{gen}")
@@ -596,10 +666,11 @@ class Layers:
     def run_all(self, files: DataFrame, lines: DataFrame) -> DataFrame:
         """Bronze, then Silver, then Gold; later stages run even when nothing new landed. A
         failing stage raises and stops the run."""
-        self.run_bronze(files, lines)
         self.create_tables()
+        self.run_bronze(files, lines)
         self.run_silver()
         self.run_gold()
+        self.create_tables()  # the views name the newest generation and columns
         return self.gold()
 
     # ------------------------------------------------------------ maintenance of bronze

@@ -6,6 +6,8 @@ the way a scheduler would, and returns the table it is about.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,10 +56,69 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return layers.silver.current()
 
 
-def run_all_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """Entry point: raw ingestion, keyed upsert and KPI refresh in order; the KPI row."""
+def run_all_layers(spark: SparkSession, folder: str, base: str | None = None, config: IngestConfig | None = None) -> DataFrame:
+    """Entry point: raw ingestion, keyed upsert and KPI refresh in order; the KPI row.
+
+    By default the layers start empty in a new folder and are readable by name in a new database.
+    """
     files, lines = _landing(spark, folder)
-    return _layers(spark, "all").run_all(files, lines)
+    base = base or new_run_folder(spark, "all")
+    config = config or IngestConfig(database="tillflow_" + os.path.basename(base).replace("-", "_"))
+    return Layers(spark, base, config).run_all(files, lines)
+
+
+def catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Two environments, each with its own base folder and database: what their tables hold.
+
+    `dev` ingests the files that an earlier run's ledger knows, `prod` all files. Tables are read by
+    name in a new session.
+    """
+    files, lines = _landing(spark, folder)
+    known = tables.processed_files(spark, folder).select("path").distinct()
+    home, rows = new_run_folder(spark, "environments"), None
+    for name, landed in (("dev", files.join(known, "path", "left_semi").select(files.columns)), ("prod", files)):
+        database = f"{name}_{os.path.basename(home).replace('-', '_')}"
+        run_config = IngestConfig(database=database)
+        Layers(spark, f"{home}/{name}", run_config).run_all(landed, lines)
+        Layers(spark, f"{home}/{name}", run_config).create_tables()  # setting up again keeps everything
+        later = spark.newSession()
+        for table, total in (("bronze_transactions", F.lit(None)), ("silver_transactions", F.sum("amount")), ("gold_kpi_metrics", F.sum("total_transaction_value"))):
+            row = later.table(f"{database}.{table}").agg(F.count(F.lit(1)).alias("rows"), total.cast("double").alias("total_amount"))
+            row = row.select(F.lit(name).alias("environment"), F.lit(table).alias("table_name"), "rows", "total_amount")
+            rows = row if rows is None else rows.unionByName(row)
+    return rows
+
+
+def merge_evolve_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed table when it gains the columns that new files bring; those a row has, as a map."""
+    files, lines = _landing(spark, folder)
+    layers = _layers(spark, "evolving", IngestConfig(evolve=True))
+    layers.run_bronze(files, lines)
+    layers.run_silver()
+    brought = layers.brought_columns()
+    entries = [F.struct(F.lit(column).alias("k"), F.col(f"`{name}`").alias("v")) for column, name in brought.items()]
+    held = F.filter(F.array(*entries), lambda e: e["v"].isNotNull()) if entries else F.array().cast("array<struct<k:string,v:string>>")
+    return layers.silver.current().select("transaction_id", "amount", F.map_from_entries(held).alias("extra"))
+
+
+def quarantine_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that raw ingestion noted in its ledger as unreadable, with the failed header check."""
+    files, lines = _landing(spark, folder)
+    layers = _layers(spark, "quarantine")
+    layers.run_bronze(files, lines)
+    reason = F.substring_index("reason", ": ", -1).alias("reason")
+    return layers.ledger().filter("status = 'quarantined'").select("file_id", F.col("file_name").alias("path"), reason)
+
+
+def ingest_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingestion resumed from an earlier run's ledger: what became of each file it did not know."""
+    files, lines = _landing(spark, folder)
+    known = tables.processed_files(spark, folder).select("path")
+    layers = _layers(spark, "resumed", known_paths=known)
+    layers.run_bronze(files, lines)
+    new = layers.seen().filter(F.col("path").endswith(".csv")).join(known, "path", "left_anti")
+    first = new.groupBy("path").agg(F.min("file_id").alias("file_id"))
+    return new.join(first, ["path", "file_id"]).select("file_id", "path", "status", "rows_appended")
 
 
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:

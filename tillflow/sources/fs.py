@@ -26,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def same_path(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two spellings, such as with and without a scheme, name one path."""
+    return len({(fs.getUri().toString(), fs.makeQualified(p).toUri().getPath()) for fs, p in (_fs(spark, one), _fs(spark, other))}) == 1
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of `path` (empty when it does not exist)."""
     fs, p = _fs(spark, path)

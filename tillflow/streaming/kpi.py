@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillflow.plans.layers import KPI_SCHEMA
 from tillflow.sources import fs
 
 DELTA_SCHEMA = T.StructType([
@@ -156,13 +157,3 @@ def kpi_from_changes(spark: SparkSession, changes_folder: str, change_schema: T.
     if not triggers:
         return spark.createDataFrame([], KPI_SCHEMA)
     return spark.read.schema(KPI_SCHEMA).parquet(os.path.join(out, f"trigger={max(triggers)}"))
-
-
-KPI_SCHEMA = T.StructType([
-    T.StructField("processed_flag", T.IntegerType()),
-    T.StructField("total_records_processed", T.LongType()),
-    T.StructField("latest_data_freshness", T.TimestampType()),
-    T.StructField("total_transaction_value", T.DoubleType()),
-    T.StructField("avg_transaction_value", T.DoubleType()),
-    T.StructField("anomalous_high_value_count", T.LongType()),
-])
