@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("landing_files", "landing_lines", "processed_files", "txn_versions", "events")
+TABLES = ("landing_files", "landing_lines", "processed_files", "txn_versions", "txn_restore_log", "events")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

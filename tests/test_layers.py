@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillflow.config import IngestConfig
 from tillflow.operators.store import ExpiredVersionError
 from tillflow.plans.layers import Layers, StopRequested
+from tillflow.plans.maintenance import maintain
 from tillflow.sources import fs
 from tillflow.streaming.ingest import ingest_folder
 
@@ -312,3 +313,45 @@ def test_compaction_before_the_keyed_table_has_merged_loses_no_row(spark, tmp_pa
     days[0] = 17
     assert [os.path.basename(folder) for folder, *_ in layers.expire_bronze(168)] == ["bronze_upto=2", "batch_id=3"]
     assert layers.bronze().count() == 4
+
+
+def test_layers_of_two_environments_by_name(spark, tmp_path):
+    files, lines = _table(spark, [(1, "a.csv", [HEADER, "1,5.00,x", "1,25.00,x"]), (2, "b.csv", [HEADER + ",Version", "2,6.00,y,7"])])
+    configs = {name: IngestConfig(database=f"{name}_{tmp_path.name}", evolve=True, files_per_batch=1) for name in ("dev", "prod")}
+    for name, config in configs.items():
+        layers = Layers(spark, str(tmp_path / f"it's {name}"), config)
+        layers.create_tables()
+        read = lambda table: spark.newSession().table(f"`{config.database}`.{table}")
+        assert [read(t).count() for t in ("bronze_transactions", "silver_transactions", "gold_kpi_metrics", "high_value_alerts")] == [0, 0, 0, 0]
+        layers.run_all(files if name == "dev" else files.filter("file_id = 1"), lines)
+    read = lambda table: spark.newSession().table(f"`{configs['dev'].database}`.{table}")
+    assert {(r.transaction_id, float(r.amount), r.store_id, r.Version_) for r in read("silver_transactions").collect()} == {(1, 25.0, "x", None), (2, 6.0, "y", "7")}
+    assert read("gold_kpi_metrics").first().total_transaction_value == 31.0 and read("high_value_alerts").count() == 1
+    dev = Layers(spark, str(tmp_path / "it's dev"), configs["dev"])
+    maintain(dev, target_bytes=1)
+    assert (read("bronze_transactions").count(), read("silver_transactions").count(), dev.silver.current().count()) == (3, 2, 2)
+    assert spark.table(f"`{configs['prod'].database}`.silver_transactions").count() == 1
+    with pytest.raises(ValueError, match="belongs to"):
+        Layers(spark, str(tmp_path / "other"), configs["dev"]).create_tables()
+
+
+def test_another_key(spark, tmp_path):
+    header = "transaction_id,price,product_id"
+    files, lines = _table(spark, [(1, "a.csv", [header, "1,5.00,P1", "2,7.00,P1", ",1.00,P2", "3,2.00,"])])
+    layers = Layers(spark, str(tmp_path / "l"), IngestConfig(key="product_id", required=("amount",)))
+    assert layers.run_all(files, lines).first().total_transaction_value == 8.0
+    assert {(r.product_id, float(r.amount)) for r in layers.silver.current().collect()} == {("P1", 7.0), ("P2", 1.0)}
+    assert {(r.product_id, r.change) for r in layers.changes().collect()} == {("P1", "insert"), ("P2", "insert")}
+    assert layers.bronze().filter("rescued").count() == 1
+
+
+def test_a_micro_batch_delivered_twice_changes_nothing(spark, tmp_path):
+    files, lines = _table(spark, [(1, "a.csv", [HEADER, "1,5.00,x"]), (2, "b.csv", [HEADER, "1,9.00,x"])])
+    layers = Layers(spark, str(tmp_path / "l"), IngestConfig(files_per_batch=1))
+    layers.run_bronze(files, lines)
+    first = layers.bronze().filter("file_id = 1").drop("batch_id")
+    layers.merge_batch(first, "s-0")
+    layers.merge_batch(layers.bronze().filter("file_id = 2").drop("batch_id"), "s-1")
+    before = layers.silver.current().collect(), layers.silver.max_version(), layers.run_metrics().count()
+    layers.merge_batch(first, "s-0")
+    assert (layers.silver.current().collect(), layers.silver.max_version(), layers.run_metrics().count()) == before

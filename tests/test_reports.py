@@ -25,7 +25,6 @@ CASES = {
     "bad_value_counts": (landing.bad_value_counts, landing_sql.BAD_VALUE_COUNTS_SQL),
     "rescue_keyless_rows": (landing.rescue_keyless_rows, landing_sql.RESCUE_KEYLESS_ROWS_SQL),
     "rejected_rows": (landing.rejected_rows, landing_sql.REJECTED_ROWS_SQL),
-    "quarantine_files": (landing.quarantine_files, landing_sql.QUARANTINE_FILES_SQL),
     "ledger_orphans": (landing.ledger_orphans, landing_sql.LEDGER_ORPHANS_SQL),
     "late_landed_files": (landing.late_landed_files, landing_sql.LATE_LANDED_FILES_SQL),
     "ignored_relandings": (landing.ignored_relandings, landing_sql.IGNORED_RELANDINGS_SQL),
@@ -38,7 +37,6 @@ CASES = {
     "header_layouts": (landing.header_layouts, landing_sql.HEADER_LAYOUTS_SQL),
     "align_column_case": (landing.align_column_case, landing_sql.ALIGN_COLUMN_CASE_SQL),
     "drop_unnamed_columns": (landing.drop_unnamed_columns, landing_sql.DROP_UNNAMED_COLUMNS_SQL),
-    "ingest_from_ledger": (landing.ingest_from_ledger, landing_sql.INGEST_FROM_LEDGER_SQL),
     "keyed_changes_view": (landing.keyed_changes_view, landing_sql.KEYED_CHANGES_SQL),
     "silver_run_metrics_view": (landing.silver_run_metrics, landing_sql.SILVER_RUN_METRICS_SQL),
     "silver_snapshot": (versions.silver_snapshot, versions_sql.SILVER_SNAPSHOT_SQL),
@@ -56,6 +54,7 @@ CASES = {
     "high_value_alerts": (versions.high_value_alerts, versions_sql.HIGH_VALUE_ALERTS_SQL),
     "kpi_as_of_version": (versions.kpi_as_of_version, versions_sql.KPI_AS_OF_VERSION_SQL),
     "kpi_per_version": (versions.kpi_per_version, versions_sql.KPI_PER_VERSION_SQL),
+    "kpi_per_version_exact_freshness": (versions.kpi_per_version_exact_freshness, versions_sql.KPI_PER_VERSION_EXACT_FRESHNESS_SQL),
     "column_stats": (versions.column_stats, versions_sql.COLUMN_STATS_SQL),
     "key_audit_trail": (versions.key_audit_trail, versions_sql.KEY_AUDIT_TRAIL_SQL),
 }

@@ -17,7 +17,7 @@ from tillflow.plans.landing import sql as landing_sql
 from tillflow.plans.landing.view import LandingView
 from tillflow.sources import fs
 from tillflow.streaming import queries as streaming
-from tillflow.streaming.kpi import log_to_changes
+from tillflow.streaming.kpi import LOG_CHANGE_SCHEMA, kpi_from_changes, log_to_changes
 from tillflow.plans.versions import sql as versions_sql
 
 SILVER_FIXED = ["transaction_id", "user_id", "amount", "transaction_time", "file_name", "file_arrival_time",
@@ -32,6 +32,9 @@ CASES = {
     "landing_alerts": (runs.landing_alerts, landing_sql.LANDING_ALERTS_SQL),
     "idempotent_rerun": (runs.idempotent_rerun, landing_sql.idempotent_rerun_sql()),
     "compact_raw_table": (maintenance.compact_raw_table, landing_sql.COMPACT_RAW_TABLE_SQL),
+    "quarantine_files": (runs.quarantine_files, landing_sql.QUARANTINE_FILES_SQL),
+    "ingest_from_ledger": (runs.ingest_from_ledger, landing_sql.INGEST_FROM_LEDGER_SQL),
+    "change_feed_with_restores": (streaming.change_feed_with_restores, versions_sql.CHANGE_FEED_WITH_RESTORES_SQL),
     "stream_kpi": (streaming.stream_kpi, versions_sql.STREAM_KPI_SQL),
 }
 
@@ -83,13 +86,36 @@ def test_stream_gold_equals_batch_gold(spark, data_root):
     assert abs(streamed["total_transaction_value"] - batch["total_transaction_value"]) < 1e-6
 
 
+def _log(spark, rows):
+    """A made-up commit log: (version, key, amount, removed, second of processing) each."""
+    log = spark.createDataFrame(rows, "version long, transaction_id long, amount decimal(18,2), removed boolean, second long")
+    return log.select("version", "transaction_id", "amount", "removed", F.timestamp_seconds("second").alias("processed_time"))
+
+
+FIRST = [(1, 1, Decimal("5.00"), False, 10), (1, 2, Decimal("30.00"), False, 20), (3, 2, Decimal("30.00"), False, 20), (3, 1, Decimal("25.00"), False, 9)]
+LATER = [(4, 2, Decimal("30.00"), True, 20), (6, 2, Decimal("31.00"), False, 8), (6, 2, Decimal("31.00"), False, 8), (7, 3, Decimal("1.00"), True, 30)]
+
+
+def _changes(spark, folder):
+    rows = spark.read.schema(LOG_CHANGE_SCHEMA).parquet(folder).orderBy("version", "transaction_id").collect()
+    return [(r.version, r.transaction_id, r.change, r.amount_before and int(r.amount_before), r.amount_after and int(r.amount_after)) for r in rows]
+
+
+@pytest.mark.parametrize("per_trigger", [1, 100])
+def test_changes_and_kpis_after_a_restart(spark, tmp_path, per_trigger):
+    work = str(tmp_path / "work")
+    log_to_changes(_log(spark, FIRST), work, per_trigger)
+    kpi = kpi_from_changes(spark, os.path.join(work, "changes"), LOG_CHANGE_SCHEMA, work).first()
+    assert (kpi.total_records_processed, kpi.total_transaction_value, kpi.latest_data_freshness.second) == (2, 55.0, 20)
+    folder = log_to_changes(_log(spark, FIRST + LATER), work, per_trigger)
+    assert _changes(spark, folder) == [(1, 1, "insert", None, 5), (1, 2, "insert", None, 30), (3, 1, "update", 5, 25), (4, 2, "delete", 30, None), (6, 2, "insert", None, 31)]
+    kpi = kpi_from_changes(spark, folder, LOG_CHANGE_SCHEMA, work).first()
+    assert (kpi.total_records_processed, kpi.total_transaction_value, kpi.anomalous_high_value_count) == (2, 56.0, 2)
+    assert kpi.latest_data_freshness.second == 9  # the row of second 20 was removed
+
+
 def test_streamed_changes_survive_a_stop_between_state_and_changes(spark, tmp_path, monkeypatch):
-    log, work = str(tmp_path / "log"), str(tmp_path / "work")
-    rows = [(1, 1, Decimal("5.00"), 1), (1, 2, Decimal("30.00"), 1)]
-    table = spark.createDataFrame(rows, "version long, transaction_id long, amount decimal(18,2), processed_flag int")
-    table = table.withColumn("processed_time", F.timestamp_seconds(F.lit(1000)))
-    table.write.parquet(log)
-    rename = fs.rename
+    work, log, rename = str(tmp_path / "work"), _log(spark, FIRST[:2]), fs.rename
 
     def stops(session, source, target):
         if "/changes/" in target:
@@ -98,7 +124,6 @@ def test_streamed_changes_survive_a_stop_between_state_and_changes(spark, tmp_pa
 
     monkeypatch.setattr(fs, "rename", stops)
     with pytest.raises(Exception, match="stopped for the test"):
-        log_to_changes(spark, log, table.schema, work)
+        log_to_changes(log, work)
     monkeypatch.setattr(fs, "rename", rename)
-    changes = spark.read.parquet(log_to_changes(spark, log, table.schema, work))
-    assert changes.agg(F.sum("sign_count"), F.sum("sign_amount"), F.sum("sign_high")).first()[:] == (2, Decimal("35.00"), 1)
+    assert _changes(spark, log_to_changes(log, work)) == [(1, 1, "insert", None, 5), (1, 2, "insert", None, 30)]

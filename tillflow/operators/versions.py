@@ -18,8 +18,10 @@ KEY = "transaction_id"
 VALUE_COLUMNS: tuple[str, ...] = tuple(c for c in KEYED_NAMES if c != KEY)
 
 
-def _deleted(log: DataFrame) -> Column:
-    return F.coalesce(F.col("_deleted"), F.lit(False)) if "_deleted" in log.columns else F.lit(False)
+def deleted(log: DataFrame) -> Column:
+    """Whether a log row says that its key is gone."""
+    flag = next((c for c in ("_deleted", "removed") if c in log.columns), None)
+    return F.coalesce(F.col(flag), F.lit(False)) if flag else F.lit(False)
 
 
 def state_as_of(log: DataFrame, version: int | None = None, columns: tuple[str, ...] = VALUE_COLUMNS, key: str = KEY) -> DataFrame:
@@ -28,7 +30,7 @@ def state_as_of(log: DataFrame, version: int | None = None, columns: tuple[str,
     Keys whose latest row is a deletion are absent.
     """
     rows = log if version is None else log.filter(F.col("version") <= F.lit(version))
-    payload = F.struct(F.col("version").alias("last_version"), _deleted(rows).alias("_gone"), *[F.col(c) for c in columns])
+    payload = F.struct(F.col("version").alias("last_version"), deleted(rows).alias("_gone"), *[F.col(c) for c in columns])
     latest = rows.groupBy(key).agg(F.max_by(payload, F.col("version")).alias("_s"))
     return latest.filter(~F.col("_s._gone")).select(key, "_s.last_version", *[F.col("_s").getField(c).alias(c) for c in columns])
 
@@ -71,6 +73,14 @@ def per_version_key_changes(log: DataFrame) -> DataFrame:
     )
 
 
+def row_spans(log: DataFrame, *columns: str) -> DataFrame:
+    """Per key and version that holds it: `columns`, and `until`, the version that replaces or removes
+    the row (1 << 62 if none does). Replayed rows count once."""
+    rows = log.select(KEY, "version", *columns, deleted(log).alias("_gone"))
+    until = F.coalesce(F.lead("version").over(Window.partitionBy(KEY).orderBy("version")), F.lit(1 << 62))
+    return rows.withColumn("until", until).where("version < until and not _gone").drop("_gone")
+
+
 def greatest_in_state(log: DataFrame, column: str) -> DataFrame:
     """(version, greatest): the maximum of `column` over the table's state as of every version.
 
@@ -79,9 +89,7 @@ def greatest_in_state(log: DataFrame, column: str) -> DataFrame:
     lies in one block of each length. So spans and versions meet by equality on their blocks.
     """
     levels = F.sequence(F.lit(0), F.lit(62))
-    rows = log.select(KEY, "version", column)
-    until = F.coalesce(F.lead("version").over(Window.partitionBy(KEY).orderBy("version")), F.lit(1 << 62))
-    spans = rows.withColumn("until", until).where("version < until").groupBy("version", "until").agg(F.max(column).alias("value"))
+    spans = row_spans(log, column).groupBy("version", "until").agg(F.max(column).alias("value"))
 
     def blocks(level: Column) -> Column:
         first, end = F.expr("-shiftright(-version, level)"), F.expr("shiftright(until, level)")

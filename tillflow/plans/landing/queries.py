@@ -61,12 +61,6 @@ def ledger_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return tables.processed_files(spark, folder).join(files, "path", "left_anti").select("path", "processed_at")
 
 
-def quarantine_files(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV files that cannot be read as the feed, with the first failed header check."""
-    cat = _view(spark, folder).catalog
-    return cat.filter(F.col("status") == "quarantined").select("file_id", "path", "reason")
-
-
 def ingest_ledger_of(view: LandingView, clock=None) -> DataFrame:
     processed_at = F.lit(clock or utc_now()).cast("timestamp")
     counts = view.data_line_counts()
@@ -413,46 +407,3 @@ def keyed_changes_of(view: LandingView) -> DataFrame:
 def keyed_changes_view(spark: SparkSession, folder: str) -> DataFrame:
     """Before and after images of every insert and update, per file batch in file_id order."""
     return keyed_changes_of(_view(spark, folder))
-
-
-def merge_evolve_rows_of(view: LandingView) -> DataFrame:
-    known = set(KEYED_NAMES) | set(ALIASES.values())
-    stored = view.headers.join(view.unified.select("folded", "column_name"), "folded", "left")
-    per_file = stored.groupBy("file_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", "column_name", "folded"))).alias("cols")
-    )
-    extra_cols = F.filter("cols", lambda c: (c["folded"] != "") & ~c["folded"].isin(*known))
-    lines = view.data.join(per_file, "file_id").select(
-        "file_id", "line_no", "fields",
-        L.parse_id(L.raw_value("transaction_id")).alias("transaction_id"),
-        L.parse_decimal(F.coalesce(L.raw_value("amount"), L.raw_value("price"))).alias("amount"),
-        extra_cols.alias("extra_cols"),
-    ).filter(F.col("transaction_id").isNotNull() & F.col("amount").isNotNull())
-    entries = F.transform(
-        "extra_cols", lambda c: F.struct(c["column_name"].alias("k"), F.try_element_at("fields", c["position"]).alias("v"))
-    )
-    with_map = lines.select(
-        "file_id", "line_no", "transaction_id", "amount",
-        F.map_from_entries(F.filter(entries, lambda e: F.coalesce(e["v"], F.lit("")) != "")).alias("extra"),
-    )
-    return K.keep_last(with_map)
-
-
-def merge_evolve_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Keyed rows like the plain upsert, plus the new columns the files brought, as a map."""
-    return merge_evolve_rows_of(_view(spark, folder)).select("transaction_id", "amount", "extra")
-
-
-def ingest_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Files an ingestion resumed from the earlier run's ledger would read, and their rows."""
-    view = _view(spark, folder)
-    ledger = tables.processed_files(spark, folder).select("path")
-    counts = view.data_line_counts()
-    cat = view.catalog.filter(F.col("path").endswith(".csv") & (F.col("file_id") == F.col("first_file_id")))
-    fresh = cat.join(ledger, "path", "left_anti").join(counts, "file_id", "left")
-    return fresh.select(
-        "file_id",
-        "path",
-        "status",
-        F.when(F.col("status") == "read", F.coalesce(F.col("data_lines"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows_appended"),
-    )

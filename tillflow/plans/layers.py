@@ -53,7 +53,12 @@ KPI_SCHEMA = T.StructType([
     T.StructField("avg_transaction_value", T.DoubleType()),
     T.StructField("anomalous_high_value_count", T.LongType()),
 ])
-ALERT_SCHEMA = T.StructType([f for f in keyed_schema() if f.name in ("transaction_id", *K.ALERT_COLUMNS)])
+ALERT_SCHEMA = T.StructType([
+    T.StructField("transaction_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("amount", T.DecimalType(18, 2)),
+    T.StructField("payment", T.StringType()),
+])
 
 
 def _quoted(name: str) -> str:
@@ -484,8 +489,8 @@ class Layers:
         log = self.silver.log()
         keys = accepted.select(key).distinct()
         touched = log.filter(F.col("version") < F.lit(version)).join(keys, key, "left_semi")
-        stored = V.state_as_of(touched, columns=("amount", "payment"), key=key).select(
-            key, F.col("amount").alias("_s_amount"), F.col("payment").alias("_s_payment"), F.lit(True).alias("_s_has")
+        stored = V.state_as_of(touched, columns=("amount", "payment", "processed_time"), key=key).select(
+            key, F.col("amount").alias("_s_amount"), F.col("payment").alias("_s_payment"), F.col("processed_time").alias("_s_time"), F.lit(True).alias("_s_has")
         )
         survivors = K.keep_last(
             accepted.select("file_id", "line_no", key, "amount", "payment"), key=key, order=("line_no",), group=("file_id",)
@@ -498,7 +503,7 @@ class Layers:
             "file_id", key, "amount", "payment",
             F.when(first, F.col("_s_amount")).otherwise(prev_amount).alias("amount_before"),
             F.when(first, F.col("_s_payment")).otherwise(prev_payment).alias("payment_before"),
-            (first & F.col("_s_has").isNull()).alias("_insert"),
+            (first & F.col("_s_has").isNull()).alias("_insert"), first.alias("_first"), "_s_time",
         )
         after_rows = self.silver.log().filter(F.col("version") == F.lit(version)).select(key, "processed_time", "processed_flag")
 
@@ -518,6 +523,7 @@ class Layers:
             F.when(F.col("_insert"), F.lit(1)).otherwise(F.lit(0)).alias("sign_count"),
             (high(F.col("amount")) - F.when(F.col("_insert"), F.lit(0)).otherwise(high(F.col("amount_before")))).alias("sign_high"),
             "processed_time",
+            F.when(F.col("_first"), F.col("_s_time")).otherwise(F.col("processed_time")).alias("processed_time_before"),
             "processed_flag",
         )
         self.publish(changes, self.p("silver_changes", f"version={version}"), f"changes{version}")
@@ -569,8 +575,8 @@ class Layers:
         count = lambda amount: amount.isNotNull().cast("int")
         for version in sorted(r.version for r in restores.select("version").distinct().collect()):
             key, before = self.config.key, F.col("amount_before")
-            stored = V.state_as_of(log, version - 1, ("amount", "payment"), self.config.key).select(
-                key, F.col("amount").alias("amount_before"), F.col("payment").alias("payment_before"))
+            stored = V.state_as_of(log, version - 1, ("amount", "payment", "processed_time"), self.config.key).select(
+                key, F.col("amount").alias("amount_before"), F.col("payment").alias("payment_before"), F.col("processed_time").alias("processed_time_before"))
             after = F.when(~F.col("_deleted"), F.col("amount"))
             changes = restores.filter(F.col("version") == version).join(stored, key, "left").select(
                 "version", F.lit(None).cast("bigint").alias("file_id"), key,
@@ -580,7 +586,7 @@ class Layers:
                 (F.coalesce(after, F.lit(0)) - F.coalesce(before, F.lit(0))).cast("decimal(18,2)").alias("sign_amount"),
                 (count(after) - count(before)).alias("sign_count"),
                 (high(after) - high(before)).alias("sign_high"),
-                "processed_time", "processed_flag",
+                "processed_time", "processed_time_before", "processed_flag",
             )
             self.publish(changes, self.p("silver_changes", f"version={version}"), f"changes{version}")
 
@@ -730,7 +736,7 @@ class Layers:
         return [(folder, at, fs.delete_created(self.spark, folder)) for folder, at in self.superseded_raw_files(hours)]
 
 
-def drain(stream: DataFrame, checkpoint: str, each: Callable[[DataFrame, str], None]) -> None:
+def drain(stream: DataFrame, checkpoint: str, each: Callable[[DataFrame, str], None], mode: str = "append") -> None:
     """Hand what is new in a stream to `each`, micro-batch by micro-batch, then stop.
 
     A micro-batch's name holds the stream's own id, since with a new checkpoint numbers start again.
@@ -745,7 +751,7 @@ def drain(stream: DataFrame, checkpoint: str, each: Callable[[DataFrame, str], N
             failure.append(exc)
             raise
 
-    query = stream.writeStream.foreachBatch(named).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = stream.writeStream.outputMode(mode).foreachBatch(named).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     except Exception:
@@ -774,6 +780,7 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("sign_count", T.IntegerType()),
     T.StructField("sign_high", T.IntegerType()),
     T.StructField("processed_time", T.TimestampType()),
+    T.StructField("processed_time_before", T.TimestampType()),
     T.StructField("processed_flag", T.IntegerType()),
 ])
 

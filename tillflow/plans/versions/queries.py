@@ -165,8 +165,11 @@ def kpi_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_value_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Current keyed rows whose amount is strictly above 19."""
-    return K.high_value(V.state_as_of(_log(spark, folder), columns=K.ALERT_COLUMNS))
+    """Write the alert table, the current keyed rows whose amount is strictly above 19, and read it back."""
+    alerts = K.high_value(V.state_as_of(_log(spark, folder), columns=K.ALERT_COLUMNS))
+    table = new_run_folder(spark, "alerts")
+    alerts.write.parquet(table)
+    return spark.read.schema(alerts.schema).parquet(table)
 
 
 def kpi_as_of_version_of(log: DataFrame, version: int, threshold: str = "19") -> DataFrame:
@@ -175,47 +178,25 @@ def kpi_as_of_version_of(log: DataFrame, version: int, threshold: str = "19") ->
 
 
 def kpi_per_version_of(log: DataFrame, threshold: str = "19") -> DataFrame:
-    """KPIs after every commit from per-version deltas: each changed key adds its new amount and
-    retracts its previous one; running totals over versions give each version's state. Freshness
-    can't be retracted: it is the maximum over the rows that a version still sees."""
+    """KPIs after every commit. A row counts from its own version up to its key's next one, which
+    takes it out again, so running totals over versions give each version's state; removed keys
+    count nowhere. Freshness is the maximum over the rows that a version still sees. An empty state
+    has counts of 0 and nulls."""
     limit = F.lit(threshold).cast("decimal(18,2)")
-    rows = V.with_changes(log).filter(F.col("changed"))
-    prev_amount = F.col("_prev_image.amount")
-
-    def high(a: F.Column) -> F.Column:
-        return F.when(a > limit, 1).otherwise(0)
-
-    deltas = rows.select(
-        "version",
-        "transaction_id",
-        F.when(F.col("is_new"), 1).otherwise(0).alias("d_count"),
-        (F.col("amount") - F.coalesce(prev_amount, F.lit(0))).alias("d_amount"),
-        (high(F.col("amount")) - F.when(F.col("is_new"), 0).otherwise(high(prev_amount))).alias("d_high"),
-    )
-    per_version = log.select("version").distinct().join(
-        deltas.groupBy("version").agg(
-            F.sum("d_count").alias("d_count"), F.sum("d_amount").alias("d_amount"),
-            F.sum("d_high").alias("d_high"),
-        ),
-        "version",
-        "left",
-    )
-    totals = V.running(
-        per_version,
-        "version",
-        sums={
-            "n": F.coalesce(F.col("d_count"), F.lit(0)),
-            "total": F.coalesce(F.col("d_amount"), F.lit(0).cast("decimal(18,2)")),
-            "high": F.coalesce(F.col("d_high"), F.lit(0)),
-        },
-    ).join(V.greatest_in_state(log, "processed_time"), "version")
-    total = F.col("total").cast("double")
-    return totals.select(
+    high = F.when(F.col("amount") > limit, 1).otherwise(0)
+    ends = lambda version, sign: F.struct(version.alias("version"), F.lit(sign).alias("n"), (F.col("amount") * sign).alias("amount"), (high * sign).alias("high"))
+    spans = V.row_spans(log, "amount")
+    moves = spans.select(F.explode(F.array(ends(F.col("version"), 1), ends(F.col("until"), -1))).alias("m")).select("m.*")
+    per_version = moves.groupBy("version").agg(F.sum("n").alias("d_n"), F.sum("amount").alias("d_total"), F.sum("high").alias("d_high"))
+    seen = log.select("version").distinct().join(per_version, "version", "left")
+    totals = V.running(seen, "version", sums={c: F.coalesce(F.col(f"d_{c}"), F.lit(0)) for c in ("n", "total", "high")})
+    total = F.when(F.col("n") > 0, F.col("total").cast("double"))
+    return totals.join(V.greatest_in_state(log, "processed_time"), "version").select(
         "version",
         F.col("n").cast("bigint").alias("total_records_processed"),
         F.col("greatest").alias("latest_data_freshness"),
         total.alias("total_transaction_value"),
-        (total / F.col("n")).alias("avg_transaction_value"),
+        (total / F.nullif(F.col("n"), F.lit(0))).alias("avg_transaction_value"),
         F.col("high").cast("bigint").alias("anomalous_high_value_count"),
     )
 
@@ -225,6 +206,12 @@ def kpi_per_version(spark: SparkSession, folder: str) -> DataFrame:
     return kpi_per_version_of(_log(spark, folder))
 
 
+def kpi_per_version_exact_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """The KPI row after every commit of a table that was rolled back at times: it can lose keys, and
+    its freshness can fall."""
+    return kpi_per_version_of(tables.restore_log(spark, folder))
+
+
 # ---------------------------------------------------------------- statistics
 
 

@@ -181,3 +181,30 @@ UNION ALL
 SELECT DISTINCT version, transaction_id, operation, user_id, amount, transaction_time, payment, processed_time
 FROM log WHERE version > coalesce((SELECT v FROM r), -9223372036854775808)
 """
+
+
+#: The table's rows as of every version of a log with removals.
+_RESTORED_STATES = """
+WITH vs AS (SELECT DISTINCT version AS vat FROM txn_restore_log),
+log AS (SELECT DISTINCT * FROM txn_restore_log),
+states AS (
+  SELECT * FROM (
+    SELECT vs.vat, l.*, row_number() OVER (PARTITION BY vs.vat, l.transaction_id ORDER BY l.version DESC) AS rn
+    FROM vs JOIN log l ON l.version <= vs.vat) WHERE rn = 1 AND NOT removed)
+"""
+
+KPI_PER_VERSION_EXACT_FRESHNESS_SQL = _RESTORED_STATES + """
+SELECT vs.vat AS version, CAST(count(transaction_id) AS BIGINT) AS total_records_processed, max(processed_time) AS latest_data_freshness,
+       CAST(sum(amount) AS DOUBLE) AS total_transaction_value, CAST(sum(amount) AS DOUBLE) / count(transaction_id) AS avg_transaction_value,
+       CAST(count_if(amount > 19) AS BIGINT) AS anomalous_high_value_count
+FROM vs LEFT JOIN states ON vs.vat = states.vat GROUP BY vs.vat
+"""
+
+CHANGE_FEED_WITH_RESTORES_SQL = """
+WITH log AS (SELECT DISTINCT version, transaction_id, removed, amount, {'u': user_id, 'a': amount, 't': transaction_time, 'p': payment, 'c': processed_time} AS image FROM txn_restore_log),
+steps AS (SELECT *, lag(image) OVER w AS old, coalesce(NOT lag(removed) OVER w, false) AS had FROM log WINDOW w AS (PARTITION BY transaction_id ORDER BY version)),
+changes AS (SELECT version, transaction_id, CASE WHEN NOT had THEN 'insert' WHEN removed THEN 'delete' ELSE 'update' END AS change,
+            CASE WHEN had THEN old.a END AS amount_before, CASE WHEN NOT removed THEN amount END AS amount_after
+            FROM steps WHERE CASE WHEN had AND NOT removed THEN image IS DISTINCT FROM old ELSE had OR NOT removed END)
+SELECT *, CAST(coalesce(amount_after, 0) - coalesce(amount_before, 0) AS DECIMAL(18, 2)) AS amount_change FROM changes
+"""

@@ -29,5 +29,10 @@ def version_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "txn_versions")
 
 
+def restore_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The commit log of a keyed table that was rolled back at times; `removed` marks lost keys."""
+    return read_table(spark, folder, "txn_restore_log")
+
+
 def events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "events")

@@ -1,158 +1,133 @@
-"""KPI rows kept current from change streams instead of rescanning the keyed table.
-
-Two Structured Streaming queries:
-
-* `log_to_changes` reads a commit log as a file stream and turns each micro-batch into signed
-  change rows against what it emitted before for each key (kept as a small keyed state table).
-  A key counts once with its highest version seen, so re-listed rows (file rewrites, replayed
-  commits) and replaced amounts add nothing, and the outcome does not depend on how versions
-  are grouped into micro-batches.
-* `kpi_from_changes` is a streaming aggregation over change rows (count, amount, high-value
-  count as signed sums, freshness as a maximum) in complete mode; every trigger publishes the
-  whole KPI row as a new generation. Its state lives in the query checkpoint.
+"""Changes and KPIs kept current from a commit log, instead of rescanning the keyed table.
+
+* `log_to_changes` takes the log's versions as a stream, some at a time and in order, and writes one
+  change row per key and version that alters the key's row: rows listed again unchanged and replayed
+  commits give none, a removed key gives a deletion and a returning one an insertion.
+* `kpi_from_changes` is a streaming aggregation over change rows in complete mode: each change takes
+  its old amount out and puts its new one in. Rows are counted by their time, so the newest time
+  falls back when its last row is replaced or removed. Every trigger publishes the whole KPI row.
+
+Both resume from their checkpoints, so a restart repeats no change.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.plans.layers import KPI_SCHEMA
+from tillflow.operators.versions import KEY, deleted
+from tillflow.plans.layers import KPI_SCHEMA, drain
 from tillflow.sources import fs
 
-DELTA_SCHEMA = T.StructType([
+LOG_CHANGE_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("transaction_id", T.LongType()),
-    T.StructField("sign_count", T.IntegerType()),
-    T.StructField("sign_amount", T.DecimalType(18, 2)),
-    T.StructField("sign_high", T.IntegerType()),
+    T.StructField("change", T.StringType()),
+    T.StructField("amount_before", T.DecimalType(18, 2)),
+    T.StructField("amount_after", T.DecimalType(18, 2)),
+    T.StructField("processed_time_before", T.TimestampType()),
     T.StructField("processed_time", T.TimestampType()),
     T.StructField("processed_flag", T.IntegerType()),
 ])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("transaction_id", T.LongType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("amount", T.DecimalType(18, 2)),
-    T.StructField("processed_time", T.TimestampType()),
-    T.StructField("batch", T.LongType()),
-])
-
-
-def _run(query) -> None:
-    query.awaitTermination()
-
-
-def log_to_changes(spark: SparkSession, log_folder: str, log_schema: T.StructType, work: str,
-                   threshold: str = "19", versions_per_trigger: int = 16) -> str:
-    """Stream a commit log folder (one file per version) into signed change rows; returns the
-    folder of change rows."""
-    limit = F.lit(threshold).cast("decimal(18,2)")
-    state_path = os.path.join(work, "emitted")
-    out_path = os.path.join(work, "changes")
-
-    def emitted(before: int) -> DataFrame:
-        """State left by earlier batches; a batch that was stopped half-way may have left its own."""
-        if not fs.list_dirs(spark, state_path):
-            return spark.createDataFrame([], STATE_SCHEMA)
-        rows = spark.read.schema(STATE_SCHEMA).parquet(state_path).filter(F.col("batch") < before)
-        return rows.groupBy("transaction_id").agg(F.max_by(F.struct("version", "amount", "processed_time"), "version").alias("s")).select(
-            "transaction_id", "s.*"
-        )
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(out_path, f"batch={batch_id}")
-        if fs.exists(spark, target):
-            return
-        latest = batch.groupBy("transaction_id").agg(
-            F.max_by(F.struct("version", "amount", "processed_time", "processed_flag"), "version").alias("n")
-        )
-        prev = emitted(batch_id).alias("p")
-        joined = latest.join(prev, "transaction_id", "left").filter(
-            F.col("p.version").isNull() | (F.col("n.version") > F.col("p.version"))
-        )
-
-        def high(a):
-            return F.when(a > limit, 1).otherwise(0)
-
-        was = F.col("p.version").isNotNull()
-        deltas = joined.select(
-            F.col("n.version").alias("version"),
-            "transaction_id",
-            F.when(was, 0).otherwise(1).alias("sign_count"),
-            (F.col("n.amount") - F.coalesce(F.col("p.amount"), F.lit(0))).cast("decimal(18,2)").alias("sign_amount"),
-            (high(F.col("n.amount")) - F.when(was, high(F.col("p.amount"))).otherwise(0)).alias("sign_high"),
-            F.col("n.processed_time").alias("processed_time"),
-            F.coalesce(F.col("n.processed_flag"), F.lit(1)).alias("processed_flag"),
-        ).cache()
-        state_rows = deltas.join(latest, "transaction_id").select(
-            "transaction_id", F.col("n.version").alias("version"), F.col("n.amount").alias("amount"),
-            F.col("n.processed_time").alias("processed_time"), F.lit(batch_id).cast("bigint").alias("batch"),
-        )
-        state_target = os.path.join(state_path, f"batch={batch_id}")
-        if not fs.exists(spark, state_target):
-            staged = fs.staging_path(work, f"emitted{batch_id}")
-            state_rows.write.parquet(staged)
-            fs.rename(spark, staged, state_target)
-        staged = fs.staging_path(work, f"changes{batch_id}")
-        deltas.write.parquet(staged)
-        fs.rename(spark, staged, target)
-        deltas.unpersist()
-
-    stream = (
-        spark.readStream.schema(log_schema)
-        .option("maxFilesPerTrigger", versions_per_trigger)
-        .option("maxFileAge", "3650d")
-        .parquet(log_folder)
-    )
-    _run(
-        stream.writeStream.foreachBatch(each)
-        .option("checkpointLocation", os.path.join(work, "_checkpoints", "log_to_changes"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    return out_path
-
-
-def kpi_from_changes(spark: SparkSession, changes_folder: str, change_schema: T.StructType, work: str) -> DataFrame:
+#: Log columns that say when and how a row was written, not what the table holds.
+WRITTEN = ("version", "committed_at", "operation", "source_batch", "_deleted", "removed")
+
+
+def _publish(df: DataFrame, work: str, target: str, **options) -> None:
+    """Write `df` as the folder `target`, whole or not at all, unless an earlier try has."""
+    if not fs.exists(df.sparkSession, target):
+        staged = fs.staging_path(work, "part")
+        df.write.parquet(staged, **options)
+        fs.rename(df.sparkSession, staged, target)
+
+
+def _list_versions(log: DataFrame, work: str, per_trigger: int) -> str:
+    """The log's versions as a table of small parts in order; versions after those listed are added."""
+    spark, listed = log.sparkSession, os.path.join(work, "versions")
+    versions, runs = log.select("version").distinct(), fs.list_dirs(spark, listed)
+    if runs:
+        last = spark.read.schema("version long").parquet(listed).agg(F.max("version")).first()[0]
+        versions = versions.filter(F.col("version") > last)
+    if not versions.isEmpty():
+        place = F.row_number().over(Window.orderBy("version")) - 1  # one small row per commit
+        parts = versions.withColumn("part", F.format_string("%08d", F.floor(place / per_trigger)))
+        _publish(parts.coalesce(1).sortWithinPartitions("version"), work, os.path.join(listed, f"run={len(runs):08d}"), partitionBy=["part"])
+    return listed
+
+
+def log_to_changes(log: DataFrame, work: str, versions_per_trigger: int = 16, after_trigger: Callable[[], None] | None = None) -> str:
+    """Turn the versions of a commit log that `work` has not seen into change rows; returns their folder."""
+    spark, state_path, out = log.sparkSession, os.path.join(work, "emitted"), os.path.join(work, "changes")
+    row = F.struct(*[c for c in log.columns if c not in (*WRITTEN, KEY)])
+    steps = log.select(KEY, "version", deleted(log).alias("gone"), row.alias("row"))
+    schema = T.StructType([*steps.schema.fields, T.StructField("batch", T.LongType())])
+
+    def each(part: DataFrame, name: str) -> None:
+        batch = int(name.rsplit("-", 1)[1])
+        first, last = part.agg(F.min("version"), F.max("version")).first()
+        new = steps.filter(F.col("version").between(first, last)).dropDuplicates([KEY, "version"])
+        both = new.withColumn("new", F.lit(True))
+        if fs.list_dirs(spark, state_path):  # a batch that was stopped half-way may have left its own state
+            old = spark.read.schema(schema).parquet(state_path).filter(F.col("batch") < batch).join(new.select(KEY).distinct(), KEY, "left_semi")
+            old = old.groupBy(KEY).agg(F.max_by(F.struct("version", "gone", "row"), "version").alias("s")).select(KEY, "s.*")
+            both = both.unionByName(old.withColumn("new", F.lit(False)))
+        by_key = Window.partitionBy(KEY).orderBy("version")
+        both = both.withColumns({"had": F.coalesce(~F.lag("gone").over(by_key), F.lit(False)), "old": F.lag("row").over(by_key)})
+        altered = F.when(F.col("had") & ~F.col("gone"), ~F.col("row").eqNullSafe(F.col("old"))).otherwise(F.col("had") | ~F.col("gone"))
+        before, after = (lambda c: F.when(F.col("had"), F.col(f"old.{c}"))), (lambda c: F.when(~F.col("gone"), F.col(f"row.{c}")))
+        flag = F.col("row.processed_flag") if "processed_flag" in log.columns else F.lit(1)
+        changes = both.filter(F.col("new") & altered).select(
+            "version", KEY, F.when(~F.col("had"), "insert").when(F.col("gone"), "delete").otherwise("update").alias("change"),
+            before("amount").alias("amount_before"), after("amount").alias("amount_after"),
+            before("processed_time").alias("processed_time_before"), after("processed_time").alias("processed_time"), flag.cast("int").alias("processed_flag"))
+        latest = new.groupBy(KEY).agg(F.max_by(F.struct("version", "gone", "row"), "version").alias("s")).select(KEY, "s.*")
+        _publish(latest, work, os.path.join(state_path, f"batch={batch}"))
+        _publish(changes, work, os.path.join(out, f"batch={batch}"))
+        if after_trigger:
+            after_trigger()
+
+    listed = _list_versions(log, work, versions_per_trigger)
+    if fs.list_dirs(spark, listed):
+        parts = spark.readStream.schema("version long, run string, part string").option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d").parquet(listed)
+        drain(parts, os.path.join(work, "_checkpoints", "log_to_changes"), each)
+    return out
+
+
+def _images(threshold: str) -> Column:
+    """What a change takes out of the table and puts into it, as signed rows."""
+    def image(sign: int, amount: str, time: str) -> Column:
+        high = F.when(F.col(amount) > F.lit(threshold).cast("decimal(18,2)"), sign).otherwise(0)
+        return F.struct(F.lit(sign).alias("n"), (F.col(amount) * sign).alias("amount"), high.alias("high"), F.col(time).alias("time"))
+
+    out, into = image(-1, "amount_before", "processed_time_before"), image(1, "amount_after", "processed_time")
+    return F.when(F.col("change") == "insert", F.array(into)).when(F.col("change") == "delete", F.array(out)).otherwise(F.array(out, into))
+
+
+def kpi_from_changes(spark: SparkSession, changes_folder: str, change_schema: T.StructType, work: str, threshold: str = "19") -> DataFrame:
     """Streaming KPI aggregation over change rows; returns the last published KPI row."""
     out = os.path.join(work, "kpi")
     if not fs.list_dirs(spark, changes_folder):
         return spark.createDataFrame([], KPI_SCHEMA)
-    changes = spark.readStream.schema(change_schema).option("maxFileAge", "3650d").parquet(changes_folder)
-    agg = changes.groupBy("processed_flag").agg(
-        F.sum("sign_count").alias("n"),
-        F.sum("sign_amount").alias("total"),
-        F.sum("sign_high").alias("high"),
-        F.max("processed_time").alias("fresh"),
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(out, f"trigger={batch_id}")
-        if fs.exists(spark, target):
-            return
-        total = F.col("total").cast("double")
-        row = batch.filter(F.col("n") != 0).select(
-            F.col("processed_flag").cast("int"),
-            F.col("n").cast("bigint").alias("total_records_processed"),
-            F.col("fresh").alias("latest_data_freshness"),
+    changes = spark.readStream.schema(change_schema).option("maxFileAge", "36500d").parquet(changes_folder)
+    images = changes.select("processed_flag", F.explode(_images(threshold)).alias("i")).select("processed_flag", "i.*")
+    by_time = images.groupBy("processed_flag", "time").agg(F.sum("n").alias("n"), F.sum("amount").alias("total"), F.sum("high").alias("high"))
+
+    def publish(times: DataFrame, name: str) -> None:
+        total = F.sum("total").cast("double")
+        row = times.groupBy(F.col("processed_flag").cast("int")).agg(
+            F.sum("n").cast("bigint").alias("total_records_processed"),
+            F.max(F.when(F.col("n") > 0, F.col("time"))).alias("latest_data_freshness"),
             total.alias("total_transaction_value"),
-            (total / F.col("n")).alias("avg_transaction_value"),
-            F.col("high").cast("bigint").alias("anomalous_high_value_count"),
-        )
-        staged = fs.staging_path(work, f"kpi{batch_id}")
-        row.write.parquet(staged)
-        fs.rename(spark, staged, target)
-
-    _run(
-        agg.writeStream.outputMode("complete").foreachBatch(publish)
-        .option("checkpointLocation", os.path.join(work, "_checkpoints", "kpi"))
-        .trigger(availableNow=True)
-        .start()
-    )
+            (total / F.nullif(F.sum("n"), F.lit(0))).alias("avg_transaction_value"),
+            F.sum("high").cast("bigint").alias("anomalous_high_value_count"),
+        ).filter("total_records_processed <> 0")
+        _publish(row, work, os.path.join(out, f"trigger={name.rsplit('-', 1)[1]}"))
+
+    drain(by_time, os.path.join(work, "_checkpoints", "kpi"), publish, mode="complete")
     triggers = [int(n.split("=", 1)[1]) for n in fs.list_dirs(spark, out) if n.startswith("trigger=")]
     if not triggers:
         return spark.createDataFrame([], KPI_SCHEMA)

@@ -8,25 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.config import IngestConfig
-from tillflow.operators.store import log_schema
 from tillflow.plans.layers import CHANGE_SCHEMA, Layers
 from tillflow.session import new_run_folder
-from tillflow.sources import tables
-from tillflow.streaming.kpi import DELTA_SCHEMA, kpi_from_changes, log_to_changes
+from tillflow.sources import fs, tables
+from tillflow.streaming.kpi import LOG_CHANGE_SCHEMA, kpi_from_changes, log_to_changes
 
 
 def stream_kpi(spark: SparkSession, folder: str, versions_per_trigger: int = 64) -> DataFrame:
-    """The KPI row kept from `txn_versions` read as a stream of whole versions. The log is laid
-    out one file per version so that a trigger takes whole versions."""
+    """The KPI row kept from the keyed table's commit log read as a stream of whole versions, and
+    published after each of its triggers."""
     work = new_run_folder(spark, "stream-kpi")
-    log_dir = os.path.join(work, "log")
-    schema = log_schema()
-    log = tables.version_log(spark, folder)
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in log.columns else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in schema.fields]
-    log.select(*cols).repartition("version").write.partitionBy("version").parquet(log_dir)
-    changes = log_to_changes(spark, log_dir, schema, work, versions_per_trigger=versions_per_trigger)
-    return kpi_from_changes(spark, changes, DELTA_SCHEMA, work)
+
+    def refresh() -> None:
+        kpi_from_changes(spark, os.path.join(work, "changes"), LOG_CHANGE_SCHEMA, work)
+
+    changes = log_to_changes(tables.version_log(spark, folder), work, versions_per_trigger, after_trigger=refresh)
+    return kpi_from_changes(spark, changes, LOG_CHANGE_SCHEMA, work)
+
+
+def change_feed_with_restores(spark: SparkSession, folder: str, versions_per_trigger: int = 64) -> DataFrame:
+    """Every change of a keyed table that was rolled back at times, so that copies of it stay right."""
+    changes = log_to_changes(tables.restore_log(spark, folder), new_run_folder(spark, "change-feed"), versions_per_trigger)
+    value = lambda c: F.coalesce(F.col(c), F.lit(0))
+    rows = spark.read.schema(LOG_CHANGE_SCHEMA).parquet(changes) if fs.list_dirs(spark, changes) else spark.createDataFrame([], LOG_CHANGE_SCHEMA)
+    return rows.select("version", "transaction_id", "change", "amount_before", "amount_after", (value("amount_after") - value("amount_before")).cast("decimal(18,2)").alias("amount_change"))
 
 
 def stream_gold_from_landing(spark: SparkSession, folder: str, files_per_batch: int = 8) -> DataFrame:
