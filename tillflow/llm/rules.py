@@ -43,27 +43,39 @@ def neighbours(values: Column, body: Callable[[Column, Column], Column]) -> Colu
     return F.zip_with(F.slice(values, 1, most), F.slice(values, 2, most), body)
 
 
+def bucket(*parts: Column) -> Column:
+    return F.xxhash64(*parts).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+
+
 def grams(text_words: Column) -> Column:
     """The buckets of a text's n-grams: one for each word's ending, one for each two neighbours'."""
-    bucket = lambda *parts: F.xxhash64(*parts).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
     single = F.transform(text_words, lambda w: bucket(F.substring(w, -3, 3)))
     return F.concat(single, let(F.transform(text_words, lambda w: F.substring(w, -2, 2)), lambda ends: neighbours(ends, lambda a, b: bucket(a, b))))
 
 
+def each_gram(rows: DataFrame, text: str) -> DataFrame:
+    """A row per n-gram of `grams`, in a column `bucket`. Words become rows before they are hashed,
+    which compiled code does faster than functions over arrays."""
+    pairs = F.explode(F.arrays_zip(F.col("_words").alias("word"), F.slice("_words", 2, 1 << 30).alias("next"))).alias("_pair")
+    others = [c for c in rows.columns if c != text]
+    ending = lambda name, n: F.substring(F.col("_pair").getField(name), -n, n)
+    two = F.array(bucket(ending("word", 3)), F.when(F.col("_pair.next").isNotNull(), bucket(ending("word", 2), ending("next", 2))))
+    return rows.select(*others, words(F.col(text)).alias("_words")).select(*others, pairs).select(*others, F.explode(two).alias("bucket")).where("bucket is not null")
+
+
 def repeated_words(text_words: Column) -> Column:
     """How many words stand in a three-word window that the text holds twice or more.
 
     Windows are compared by hash. Where some are equal, they are sorted by hash, so that equal ones
     are neighbours, and their places by order.
     """
-    pair = lambda a, b: F.xxhash64(a, b)
-    windows = lambda h: F.zip_with(F.slice(neighbours(h, pair), 1, F.greatest(F.size(h) - 2, F.lit(0))), F.slice(h, 3, F.size(h)), pair)
+    windows = lambda w: F.transform(F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
     twice = lambda s: F.filter(s, lambda x, i: F.coalesce(F.get(s, i - 1)["h"] == x["h"], F.lit(False)) | F.coalesce(F.get(s, i + 1)["h"] == x["h"], F.lit(False)))
     covered = lambda at: F.aggregate(
         F.transform(at, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3)))), F.lit(0), lambda a, n: a + n)
     placed = lambda h: F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
     places = lambda h: let(placed(h), lambda s: F.sort_array(F.transform(twice(s), lambda x: x["i"])))
-    return let(let(F.transform(text_words, lambda w: F.xxhash64(w)), windows), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(let(places(h), covered)))
+    return let(let(text_words, windows), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(let(places(h), covered)))
 
 
 def gram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", most: int = TRUSTED_TEXTS) -> list[int]:
@@ -79,7 +91,7 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
     chosen = trusted.select(key).distinct().orderBy(F.xxhash64(key), key).limit(most).withColumn("_trusted", F.lit(True))
     rows = docs.select(key, F.col(text).alias("_text"), F.col(lang).alias("_lang")).join(F.broadcast(chosen), key, "left")
     # Language and bucket make one number, which groups faster than two columns with a text among them.
-    found = rows.select("_trusted", F.shiftleft(F.xxhash64("_lang"), BITS).alias("_lang"), F.explode(grams(words(F.col("_text")))).alias("bucket"))
+    found = each_gram(rows.select("_trusted", F.shiftleft(F.xxhash64("_lang"), BITS).alias("_lang"), "_text"), "_text")
     counts = found.groupBy(F.col("_lang").bitwiseOR(F.col("bucket").cast("long")).alias("gram")).agg(F.count("*").alias("raw"), F.count("_trusted").alias("target"))
     total = lambda c: F.sum(c).over(Window.partitionBy(F.shiftright("gram", BITS)))
     bucket = F.col("gram").bitwiseAND(BUCKETS - 1).cast("int").alias("bucket")
