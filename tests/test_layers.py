@@ -355,3 +355,36 @@ def test_a_micro_batch_delivered_twice_changes_nothing(spark, tmp_path):
     before = layers.silver.current().collect(), layers.silver.max_version(), layers.run_metrics().count()
     layers.merge_batch(first, "s-0")
     assert (layers.silver.current().collect(), layers.silver.max_version(), layers.run_metrics().count()) == before
+
+
+def test_files_taken_out_of_the_keyed_table_stay_out(spark, tmp_path):
+    # made-up exports: the second is bad, the third repeats one of its keys
+    header = "transaction_id,amount\n"
+    landing, base = str(tmp_path / "landing"), str(tmp_path / "base")
+    for name, text in (("a.csv", "1,1.00\n2,2.00\n"), ("b.csv", "1,91.00\n2,92.00\n3,93.00\n4,94.00\n"), ("c.csv", "3,3.00\n")):
+        _land(landing, name, header + text)
+        layers = _run(spark, base, landing)
+    amounts = lambda layers: {key: float(row["amount"]) for key, row in _silver(layers).items()}
+    bad = layers.seen().filter(F.col("path").endswith("b.csv")).select("file_id")
+    version = layers.rebuild_without(bad)
+    layers.run_gold()
+    assert amounts(layers) == {1: 1.0, 2: 2.0, 3: 3.0}
+    assert layers.gold().first()["total_transaction_value"] == 6.0 and layers.alerts().isEmpty()
+    assert layers.silver.as_of(version - 1).count() == 4 and layers.bronze().count() == 7
+    feed = layers.changes().agg(F.sum("sign_count"), F.sum("sign_amount"), F.sum("sign_high")).first()
+    assert tuple(feed) == (3, Decimal("6.00"), 0)
+    assert layers.rebuild_without(bad) is None
+
+    os.rename(os.path.join(base, "_checkpoints"), str(tmp_path / "lost"))  # every raw row is delivered again
+    _land(landing, "d.csv", header + "4,4.00\n")
+    assert amounts(_run(spark, base, landing)) == {1: 1.0, 2: 2.0, 3: 3.0, 4: 4.0}
+
+
+def test_a_file_left_out_before_its_rows_are_merged(spark, tmp_path):
+    landing, base = str(tmp_path / "landing"), str(tmp_path / "base")
+    _land(landing, "a.csv", A_CSV)
+    layers = Layers(spark, base)
+    ingest_folder(spark, layers, landing)
+    assert layers.rebuild_without(layers.seen().select("file_id")) is None
+    layers.run_silver()
+    assert layers.silver.current().isEmpty() and layers.bronze().count() == 7

@@ -34,6 +34,8 @@ CASES = {
     "compact_raw_table": (maintenance.compact_raw_table, landing_sql.COMPACT_RAW_TABLE_SQL),
     "quarantine_files": (runs.quarantine_files, landing_sql.QUARANTINE_FILES_SQL),
     "ingest_from_ledger": (runs.ingest_from_ledger, landing_sql.INGEST_FROM_LEDGER_SQL),
+    "rebuild_without_files": (runs.rebuild_without_files, landing_sql.REBUILD_WITHOUT_FILES_SQL),
+    "stream_silver_merge_retry": (runs.stream_silver_merge_retry, landing_sql.STREAM_SILVER_MERGE_RETRY_SQL),
     "change_feed_with_restores": (streaming.change_feed_with_restores, versions_sql.CHANGE_FEED_WITH_RESTORES_SQL),
     "stream_kpi": (streaming.stream_kpi, versions_sql.STREAM_KPI_SQL),
 }

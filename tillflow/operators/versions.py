@@ -81,6 +81,21 @@ def row_spans(log: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumn("until", until).where("version < until and not _gone").drop("_gone")
 
 
+def validity_periods(log: DataFrame, columns: tuple[str, ...], key: str = KEY) -> DataFrame:
+    """One row per key and unbroken stretch of versions in which the key keeps the same `columns`.
+
+    A stretch that still holds has no to_version and valid_to. Replayed rows count once, and a key
+    that returns after a removal starts anew. A task sees all versions that wrote a key.
+    """
+    by_key = Window.partitionBy(key).orderBy("version")
+    values = F.when(~deleted(log), F.struct(*columns))
+    rows = log.select(key, "version", "committed_at", values.alias("held")).dropDuplicates([key, "version"])
+    turns = rows.withColumn("before", F.lag("held").over(by_key)).where(~F.col("held").eqNullSafe(F.col("before")))
+    periods = turns.withColumns({"to_version": F.lead("version").over(by_key), "valid_to": F.lead("committed_at").over(by_key)})
+    return periods.where("held is not null").select(
+        key, F.col("version").alias("from_version"), "to_version", F.col("committed_at").alias("valid_from"), "valid_to", "held.*")
+
+
 def greatest_in_state(log: DataFrame, column: str) -> DataFrame:
     """(version, greatest): the maximum of `column` over the table's state as of every version.
 
@@ -114,3 +129,14 @@ def running(df: DataFrame, order: str, sums: dict[str, Column], bucket_width: in
     carry = totals.select("_bucket", *[F.coalesce(F.sum(f"_bs_{n}").over(before), F.lit(0)).alias(f"_cs_{n}") for n in sums])
     out = local.join(carry, "_bucket")
     return out.select(*df.columns, *[(F.col(f"_ls_{n}") + F.col(f"_cs_{n}")).alias(n) for n in sums])
+
+
+def running_max(df: DataFrame, order: str, column: str, bucket_width: int = 1 << 12) -> DataFrame:
+    """`df` with `greatest`, the maximum of `column` up to each row in `order`, in two levels like `running`."""
+    base = df.withColumn("_bucket", F.floor(F.col(order) / bucket_width))
+    inside = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = base.groupBy("_bucket").agg(F.max(column).alias("_most"))
+    carry = totals.select("_bucket", F.max("_most").over(before).alias("_carry"))
+    local = base.withColumn("_local", F.max(column).over(inside))
+    return local.join(carry, "_bucket").select(*df.columns, F.greatest("_local", "_carry").alias("greatest"))

@@ -375,6 +375,59 @@ FROM feed f LEFT JOIN rescued_lines r USING (file_id, line_no)
 """
 
 
+TRACE_LINES_SQL = LANDING_CTES + """,
+following AS (
+  SELECT file_id, line_no, lead(file_id) OVER w AS next_file_id, lead(line_no) OVER w AS next_line_no
+  FROM accepted WINDOW w AS (PARTITION BY transaction_id ORDER BY file_id, line_no))
+SELECT l.file_id, l.line_no,
+       CASE WHEN c.file_id IS NULL THEN 'no_file' WHEN c.status <> 'read' THEN c.status WHEN l.line_no = 1 THEN 'header'
+            WHEN f.file_id IS NULL THEN 'blank' WHEN f.transaction_id IS NULL THEN 'no_key' WHEN f.amount IS NULL THEN 'no_amount'
+            WHEN n.next_file_id IS NULL THEN 'current' WHEN n.next_file_id = l.file_id THEN 'replaced_in_file'
+            ELSE 'replaced_later' END AS outcome,
+       n.next_file_id, n.next_line_no
+FROM landing_lines l LEFT JOIN catalog c USING (file_id) LEFT JOIN feed f USING (file_id, line_no) LEFT JOIN following n USING (file_id, line_no)
+"""
+
+#: The day on which a daily run finds each file.
+_RUN_DATES = """,
+run_dates AS (SELECT file_id, CAST(max(modified_at) OVER (ORDER BY file_id) AS DATE) AS run_date FROM files)"""
+
+RESTATED_DAYS_SQL = LANDING_CTES + _RUN_DATES + """,
+dated AS (SELECT a.*, r.run_date, CAST(a.transaction_time AS DATE) AS own_day FROM accepted a JOIN run_dates r USING (file_id)),
+days AS (SELECT DISTINCT own_day AS sales_day FROM dated WHERE own_day IS NOT NULL),
+closed AS (
+  SELECT sales_day, count(*) AS n, sum(amount) AS total FROM (
+    SELECT d.sales_day, x.own_day, x.amount,
+           row_number() OVER (PARTITION BY d.sales_day, x.transaction_id ORDER BY x.file_id DESC, x.line_no DESC) AS rn
+    FROM days d JOIN dated x ON x.run_date <= d.sales_day + 2)
+  WHERE rn = 1 AND own_day = sales_day GROUP BY sales_day),
+final AS (
+  SELECT CAST(transaction_time AS DATE) AS sales_day, count(*) AS n, sum(amount) AS total
+  FROM silver WHERE transaction_time IS NOT NULL GROUP BY 1)
+SELECT sales_day, CAST(coalesce(c.n, 0) AS BIGINT) AS closed_records, CAST(coalesce(c.total, 0) AS DECIMAL(28,2)) AS closed_value,
+       CAST(coalesce(f.n, 0) AS BIGINT) AS final_records, CAST(coalesce(f.total, 0) AS DECIMAL(28,2)) AS final_value,
+       CAST(coalesce(f.total, 0) - coalesce(c.total, 0) AS DECIMAL(28,2)) AS restated_value
+FROM closed c FULL JOIN final f USING (sales_day)
+"""
+
+REBUILD_WITHOUT_FILES_SQL = LANDING_CTES + """,
+bad AS (SELECT r.file_id FROM readable r LEFT JOIN accepted a USING (file_id) GROUP BY 1 ORDER BY count(a.line_no) DESC, 1 LIMIT 1),
+good AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY file_id DESC, line_no DESC) AS rn
+  FROM accepted WHERE file_id NOT IN (SELECT file_id FROM bad))
+SELECT g.transaction_id, g.user_id, g.amount, g.transaction_time, g.file_name, g.payment,
+       s.file_id IN (SELECT file_id FROM bad) AS reverted
+FROM good g JOIN silver s USING (transaction_id) WHERE g.rn = 1
+"""
+
+STREAM_SILVER_MERGE_RETRY_SQL = LANDING_CTES + """
+SELECT transaction_id, user_id, amount, transaction_time, file_name, payment, CAST(1 AS INTEGER) AS processed_flag,
+       transaction_id IN (SELECT transaction_id FROM accepted WHERE file_id = (SELECT min(file_id) FROM accepted)) AS replayed,
+       false AS changed
+FROM silver
+"""
+
+
 def drain_in_bounded_batches_sql(n: int = 4) -> str:
     """Batches of n read-or-quarantined files in file_id order."""
     return LANDING_CTES + f""",

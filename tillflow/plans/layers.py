@@ -459,15 +459,21 @@ class Layers:
         extra = [c["column_name"] for c in self.stored_schema() if c["folded"] not in known]
         return {name: f"{name}_" if name.lower() in taken else name for name in extra}
 
+    def _keyed_feed(self, raw: DataFrame, brought: dict[str, str]) -> DataFrame:
+        return self.feed(raw, *[F.col(_quoted(column)).alias(name) for column, name in brought.items()])
+
+    def _stamped(self, winners: DataFrame, brought: dict[str, str]) -> DataFrame:
+        now = F.lit(self.config.clock()).cast("timestamp")
+        return K.stamp(winners, now).select(*KEYED_NAMES, *map(_quoted, brought.values()))
+
     def merge_batch(self, raw: DataFrame, batch: str) -> int | None:
         """Clean, de-duplicate and upsert one micro-batch of raw rows; idempotent per `batch`."""
         brought = self.brought_columns() if self.config.evolve else {}
         self.silver.add_columns(list(brought.values()))
-        src = self.feed(raw, *[F.col(_quoted(column)).alias(name) for column, name in brought.items()]).cache()
+        src = self._keyed_feed(raw, brought).cache()
         accepted = L.accepted(src, (self.config.key, *self.config.required))
         winners = K.keep_last(accepted, key=self.config.key)
-        now = self.config.clock()
-        stamped = K.stamp(winners, F.lit(now).cast("timestamp")).select(*KEYED_NAMES, *map(_quoted, brought.values()))
+        stamped = self._stamped(winners, brought)
         version = self.silver.version_of_batch(batch)
         if version is None and not winners.isEmpty():
             version = self.silver.commit(stamped, "MERGE", batch=batch)
@@ -562,6 +568,40 @@ class Layers:
         self._write_restores()
         return restored
 
+    def rebuild_without(self, bad: DataFrame) -> int | None:
+        """Take what the files `bad` (file_id) brought out of the keyed table, and keep them out.
+
+        Only keys whose current row is from such a file are rewritten, as a new version: each gets back
+        its last accepted row among all other merged files, or is removed if there is none. Rows of
+        later good files stay, and so do raw rows and earlier versions. Later runs leave the files out.
+        Returns the version, or None if no current row was from these files.
+        """
+        noted = self.p("left_out")
+        new = bad.select(F.col("file_id").cast("bigint")).distinct().join(self.left_out(), "file_id", "left_anti")
+        if not new.isEmpty():
+            at = len(fs.list_dirs(self.spark, noted))
+            self.publish(new, os.path.join(noted, f"part={at}"), f"left-out{at}")
+        key, out = self.config.key, self.left_out()
+        names = self._seen().filter("status = 'read'").join(out, "file_id", "left_semi").select(F.col("path").alias("file_name"))
+        touched = self.silver.state(columns=("file_name",)).join(names, "file_name", "left_semi").select(key)
+        if touched.isEmpty():
+            return None
+        brought = self.brought_columns() if self.config.evolve else {}
+        merged = self.bronze().filter(F.col("batch_id") <= self.merged_upto()).join(out, "file_id", "left_anti")
+        accepted = L.accepted(self._keyed_feed(merged, brought), (key, *self.config.required))
+        rows = self._stamped(K.keep_last(accepted.join(touched, key, "left_semi"), key=key), brought)
+        gone = rows.withColumn("_deleted", F.lit(False)).join(touched, key, "right").withColumn("_deleted", F.col("_deleted").isNull())
+        version = self.silver.commit(gone, "RESTORE")
+        self._write_restores()
+        return version
+
+    def left_out(self) -> DataFrame:
+        """(file_id): landed files whose rows are kept out of the keyed table."""
+        schema = T.StructType([T.StructField("file_id", T.LongType())])
+        if not fs.list_dirs(self.spark, self.p("left_out")):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.p("left_out")).select("file_id")
+
     def _write_restores(self) -> None:
         """Change rows of restores that have none yet: a removed key takes its last row back."""
         horizon = self.silver.meta().get("horizon") or 0
@@ -614,7 +654,7 @@ class Layers:
         fresh = rows.filter(F.col("batch_id") > merged)
         upto = fresh.agg(F.max("batch_id")).first()[0]
         if upto is not None:
-            self.merge_batch(fresh.drop("batch_id"), name)
+            self.merge_batch(fresh.drop("batch_id").join(self.left_out(), "file_id", "left_anti"), name)
             self._json(self.p("_state", "merged", f"{upto + 1}.json"), {"upto": upto})
 
     def changes(self) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.config import IngestConfig
+from tillflow.operators import landing as L
+from tillflow.plans.landing.view import LandingView
 from tillflow.plans.layers import Layers, StopRequested
 from tillflow.session import new_run_folder
 from tillflow.sources import tables
@@ -251,6 +253,60 @@ def stream_silver_merge(spark: SparkSession, folder: str, files_per_batch: int =
     )
 
 
+def stream_silver_merge_retry(spark: SparkSession, folder: str, file_id: int | None = None) -> DataFrame:
+    """Deliver one file's finished micro-batch to the keyed table again; whether any row changed.
+
+    The file, by default the first with an accepted line, is a micro-batch of its own. `replayed` marks
+    keys that it has an accepted line of.
+    """
+    files, lines = _landing(spark, folder)
+    if file_id is None:
+        file_id = LandingView(files, lines).accepted.agg(F.min("file_id")).first()[0]
+    layers = _layers(spark, "retry")
+    for part in (F.col("file_id") < file_id, F.col("file_id") == file_id, F.col("file_id") > file_id) if file_id is not None else ():
+        layers.run_bronze(files.filter(part), lines)
+        layers.run_silver()
+    once = new_run_folder(spark, "before-retry")
+    layers.silver.current().write.parquet(once)
+    raw = layers.bronze().filter(F.col("file_id") == file_id).drop("batch_id")
+    path = files.filter(F.col("file_id") == file_id).select(F.col("path").alias("file_name"))
+    batch = layers.silver.own_log().join(path, "file_name", "left_semi").agg(F.min("source_batch")).first()[0]
+    if batch is not None:
+        layers.merge_batch(raw, batch)
+    row = F.struct(*layers.silver.names)
+    before = spark.read.schema(layers.silver.current().schema).parquet(once).select("transaction_id", row.alias("before"))
+    after = layers.silver.current().select("transaction_id", row.alias("after"))
+    held = L.accepted(layers.feed(raw)).select("transaction_id", F.lit(True).alias("held")).distinct()
+    both = before.join(after, "transaction_id", "full_outer").join(held, "transaction_id", "left")
+    shown = ("user_id", "amount", "transaction_time", "file_name", "payment", "processed_flag")
+    return both.select(
+        "transaction_id", *[F.col(f"after.{name}").alias(name) for name in shown],
+        F.col("held").isNotNull().alias("replayed"), (~F.col("before").eqNullSafe(F.col("after"))).alias("changed"),
+    )
+
+
+def rebuild_without_files(spark: SparkSession, folder: str, bad: list[int] | None = None) -> DataFrame:
+    """The keyed table after the effects of bad files were taken out of it; `reverted` marks the keys
+    whose row was from such a file. The KPI row and the alerts follow.
+
+    `bad` lists file_ids; by default it is the read file with the most accepted lines.
+    """
+    files, lines = _landing(spark, folder)
+    layers = _layers(spark, "rebuilt")
+    layers.run_all(files, lines)
+    if bad is None:
+        accepted = F.col("input_rows") - F.col("null_dropped")
+        most = layers.run_metrics().orderBy(accepted.desc(), "file_id").limit(1) if layers.has_run_metrics() else layers.left_out()
+        out = most.select("file_id")
+    else:
+        out = spark.createDataFrame([(i,) for i in bad], "file_id long")
+    version = layers.rebuild_without(out)
+    layers.run_gold()
+    names = ("user_id", "amount", "transaction_time", "file_name", "payment")
+    reverted = F.col("last_version") == F.lit(version) if version is not None else F.lit(False)
+    return layers.silver.state(columns=names).select("transaction_id", *names, reverted.alias("reverted"))
+
+
 def keyed_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed table's change feed from the landed files: before and after images per file."""
     files, lines = _landing(spark, folder)

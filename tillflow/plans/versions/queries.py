@@ -437,6 +437,15 @@ def expire_history(spark: SparkSession, folder: str, hours: float = MIN_RETENTIO
     return log.select("version", "transaction_id", "operation", "user_id", "amount", "transaction_time", "payment", "processed_time")
 
 
+def validity_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """From which version to which each transaction had which values, by a log with restores.
+
+    A period ends with a change of user, amount, time or payment, or with the key's removal. To join
+    other data as the table stood at version V: from_version <= V and V < to_version, if there is one.
+    """
+    return V.validity_periods(tables.restore_log(spark, folder), ("user_id", "amount", "transaction_time", "payment"))
+
+
 def column_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Exact statistics of the current keyed table; the table is also registered in the catalog
     and analysed there so the optimizer can use its statistics."""

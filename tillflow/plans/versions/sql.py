@@ -208,3 +208,16 @@ changes AS (SELECT version, transaction_id, CASE WHEN NOT had THEN 'insert' WHEN
             FROM steps WHERE CASE WHEN had AND NOT removed THEN image IS DISTINCT FROM old ELSE had OR NOT removed END)
 SELECT *, CAST(coalesce(amount_after, 0) - coalesce(amount_before, 0) AS DECIMAL(18, 2)) AS amount_change FROM changes
 """
+
+VALIDITY_PERIODS_SQL = """
+WITH log AS (
+  SELECT DISTINCT version, committed_at, transaction_id, removed, user_id, amount, transaction_time, payment,
+         {'u': user_id, 'a': amount, 't': transaction_time, 'p': payment, 'gone': removed} AS image FROM txn_restore_log),
+steps AS (SELECT *, row_number() OVER w AS n, lag(image) OVER w AS old, lag(removed) OVER w AS was_removed
+          FROM log WINDOW w AS (PARTITION BY transaction_id ORDER BY version)),
+turns AS (SELECT * FROM steps WHERE n = 1 OR removed <> was_removed OR (NOT removed AND image IS DISTINCT FROM old)),
+periods AS (SELECT *, lead(version) OVER w AS to_version, lead(committed_at) OVER w AS valid_to
+            FROM turns WINDOW w AS (PARTITION BY transaction_id ORDER BY version))
+SELECT transaction_id, version AS from_version, to_version, committed_at AS valid_from, valid_to, user_id, amount, transaction_time, payment
+FROM periods WHERE NOT removed
+"""
