@@ -57,6 +57,31 @@ def test_article_within_telling_wrappers(around):
     assert main_text.article_text(f"<body>{around.format(f'<p>{long}</p><p>{long}</p>')}{comment}<footer>Some more</footer></body>") == f"{long} {long}"
 
 
+@pytest.mark.parametrize("around", ["<main>{}</main>", "<div>{}</div>", '<div class="page-wrapper">{}</div>'])
+def test_article_spread_over_boxes_of_a_page_builder(around):
+    parts = ["A heading of the text", "word " * 60, "Another heading here", "more " * 45, "last " * 30]
+    box = '<div class="elementor-element elementor-widget elementor-widget-text-editor"><div class="elementor-widget-container"><p>{}</p></div></div>'
+    menu = '<nav><a href="/">Home</a> <a href="/b">News</a></nav>'
+    share = '<div class="share-buttons"><a href="/c">Send</a> it on</div><div class="widget"><p>What others have read on this site lately</p></div>'
+    html = f"<body>{menu}{around.format(''.join(map(box.format, parts)))}{share}<footer>Some more</footer></body>"
+    assert main_text.article_text(html) == " ".join(" ".join(parts).split())
+
+
+def test_parts_of_an_article_with_telling_names():
+    long = " ".join(["word"] * 60)
+    html = f'<article><p>{long}</p><p class="share-price">It rose.</p><section id="social-history"><p>{long}</p><h2>Search parties</h2></section><div class="notice">Log in to read</div></article>'
+    assert main_text.article_text(html) == f"{long} It rose. {long} Search parties"
+
+
+def test_extract_keeps_rows_and_other_columns(spark):
+    rows = [(1, "http://a", PAGE, "x", 7), (1, "http://a", PAGE, "x", 7), (2, None, None, None, None), (None, "", "", "y", 1)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, n_chars int")
+    text = main_text.article_text(PAGE)
+    found = sorted(map(tuple, main_text.extract(pages).collect()), key=str)
+    assert found == sorted([(1, "http://a", text, len(text))] * 2 + [(2, None, "", 0), (None, "", "", 0)], key=str)
+    assert main_text.extract(pages.where("false")).columns == ["page_id", "url", "text", "n_chars"]
+
+
 @pytest.mark.parametrize("html", [None, "", "<", "<p", "</div></p>", "<!-- open", "<script>x", "<nav>" * 2000])
 def test_pages_without_text(html):
     assert main_text.article_text(html) in ("", "<")

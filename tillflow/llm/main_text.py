@@ -37,12 +37,16 @@ OTHER_WORDS = {
     "notice", "pagination", "popup", "promo", "recommended", "related", "replies", "reply", "respond", "search", "share", "sidebar", "social", "sponsored",
     "subscribe", "toolbar", "widget",
 }
+#: Those that tell little beside a word of the article's own: share-price, social-history or a page
+#: builder's text-widget. With nothing but such words and names of boxes, a class is clear.
+UNCLEAR_WORDS = {"form", "notice", "search", "share", "social", "widget"}
+BOX_WORDS = {"area", "bar", "box", "button", "buttons", "container", "icon", "icons", "link", "links", "list", "wrapper"}
 #: Words of readers' comments, each of which may be an article element of its own.
 COMMENT_WORDS = {"comment", "comments", "replies", "reply", "respond"}
 #: Words that make a class a remark on the layout: has-sidebar names no sidebar.
 LAYOUT_WORDS = {"has", "with", "without", "no", "closed", "disabled", "enabled", "open"}
-#: Blocks labelled by hand: what the element around says (1 article, -1 other, 0 nothing), then
-#: words and percent of them in links, of the block itself, the one before and the one after; last,
+#: Blocks labelled by hand: what the element around says (1 article, 0 nothing, -1 perhaps other, -2
+#: other), then words and percent of them in links, of the block itself, the one before and the one after; last,
 #: whether it belongs to the article.
 LABELLED_BLOCKS = """
  1 120   0    8   0   90   0  1
@@ -60,15 +64,29 @@ LABELLED_BLOCKS = """
  1   6 100    5 100    4 100  0
  1   3 100   80   0    3 100  0
  1   9  95   60   0    0   0  0
--1   2 100    0   0    1 100  0
--1   1 100    2 100    3 100  0
--1   9   0    2 100    7   0  0
--1  12   0   80   0    0   0  0
--1  45   0   30   0   52   0  0
--1  70   3   45   0   20   0  0
--1 130   0   90   0    8   0  0
--1   6  50   60   0    0   0  0
--1   3   0    0   0   60   0  0
+-2   2 100    0   0    1 100  0
+-2   1 100    2 100    3 100  0
+-2   9   0    2 100    7   0  0
+-2  12   0   80   0    0   0  0
+-2  45   0   30   0   52   0  0
+-2  70   3   45   0   20   0  0
+-2 130   0   90   0    8   0  0
+-2   6  50   60   0    0   0  0
+-2   3   0    0   0   60   0  0
+-1  60   0    5   0   60   0  1
+-1  45   0   60   0   55   2  1
+-1 120   3   60   0    3  90  1
+-1  70   0    3 100   50   0  1
+-1  20   0   45   0   40   0  1
+-1  14   0   60   0   50   0  1
+-1   7   0   50   0   65   0  1
+-1   2   0   60   0    3 100  0
+-1   4 100   60   0    3 100  0
+-1   3 100    3 100    2 100  0
+-1  14   0    3 100    4   0  0
+-1  16   0    4 100    9   0  0
+-1   6   0    5   0    4   0  0
+-1  16  70   50   0   12  80  0
  0  80   0    6   0   75   0  1
  0  55   4   80   0   60   2  1
  0  35  10   40   0   50   0  1
@@ -122,12 +140,15 @@ class Blocks(HTMLParser):
     def said(self) -> list[int]:
         """What each telling element says; one that wraps the page says what is said around it.
 
-        Such an element holds most of the page's words, and no article is named outside of it.
+        Such an element holds most of the page's words, and no article is named outside of it. Within an
+        article, what is perhaps something else is taken for a part of it.
         """
         words = [0, *accumulate(n for _, n, _, _ in self.blocks)]
         named = [0, *accumulate(self.telling[at][0] == 1 for *_, at in self.blocks)]
         said = []
         for says_itself, around, may_wrap, first, end in self.telling:
+            if says_itself == -1 and said and said[around] == 1:
+                says_itself = 1
             end = len(self.blocks) if end is None else end
             wraps = may_wrap and 2 * (words[end] - words[first]) > words[-1] and named[end] - named[first] == named[-1]
             said.append(said[around] if wraps else says_itself)
@@ -180,20 +201,22 @@ class Blocks(HTMLParser):
 
 @lru_cache(maxsize=10_000)
 def says(tag: str, names: tuple[str, ...]) -> tuple[int, bool]:
-    """1 if an element's own words name an article, -1 if they name anything else, or 0 if neither
-    or both; and whether it may still wrap a whole page.
+    """What an element's own words say, as in `LABELLED_BLOCKS`, and whether it may still wrap a whole page.
 
-    An article or main element is one whatever its classes, unless they name a comment only.
+    Words for an article and for anything else say nothing together. An article or main element is
+    one whatever its classes, unless they name a comment only.
     """
     classes = [set(re.findall(r"[a-z]+", name)) for name in " ".join(names).lower().split()]
-    words = set().union(*(c for c in classes if not c & LAYOUT_WORDS))
+    classes = [c for c in classes if not c & LAYOUT_WORDS]
+    words = set().union(*classes)
     if tag in ("article", "main"):
-        return (-1 if words & COMMENT_WORDS and not words & ARTICLE_WORDS else 1), False
-    other = tag in OTHER_WORDS or bool(words & OTHER_WORDS)
-    may_wrap = other and (tag == "form" or tag not in OTHER_WORDS) and not words & COMMENT_WORDS
-    if tag in OTHER_WORDS:
-        return -1, may_wrap
-    return bool(words & ARTICLE_WORDS) - other, may_wrap
+        return (-2 if words & COMMENT_WORDS and not words & ARTICLE_WORDS else 1), False
+    other = any(c & (OTHER_WORDS - UNCLEAR_WORDS) or c & UNCLEAR_WORDS and c <= UNCLEAR_WORDS | BOX_WORDS for c in classes)
+    against = 2 if other or tag in OTHER_WORDS else int(bool(words & UNCLEAR_WORDS))
+    may_wrap = against > 0 and (tag == "form" or tag not in OTHER_WORDS) and not words & COMMENT_WORDS
+    if words & ARTICLE_WORDS and tag not in OTHER_WORDS:
+        return int(not against), may_wrap
+    return -against, may_wrap
 
 
 def features(blocks: list[tuple[str, int, float, int]]) -> np.ndarray:
