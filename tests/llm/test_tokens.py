@@ -1,5 +1,6 @@
 """Encoding, packing and counting agree with the tokenizers library on awkward texts."""
 
+import random
 import zlib
 
 import numpy as np
@@ -43,6 +44,15 @@ def test_token_counts(docs, byte_vocabulary):
         assert (row.n_bytes, row.n_tokens) == (len(text.encode()), len(library.encode(text, add_special_tokens=False).ids))
 
 
+def test_counts_of_parts_between_any_white_space(byte_vocabulary):
+    library, lengths, chance = Tokenizer.from_file(byte_vocabulary), token_counts.Lengths(open(byte_vocabulary, encoding="utf-8").read()), random.Random(2)
+    pieces = ["word", "don't", "'s", "12", "é中", "!?", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u2003", "\u200b", "\u3000", "<|endoftext|>"]
+    for size in range(3000):
+        text = "".join(chance.choices(pieces[: -1 if size % 9 else None], k=size % 12))
+        assert lengths.count(text) == len(library.encode(text, add_special_tokens=False).ids), repr(text)
+    assert not any(" " in part for part in token_counts.units("two  spaces\n\nand a\tblank line \n") if part[0] != "\n")
+
+
 def test_packed_pieces_fill_sequences_without_gaps(docs, word_vocabulary):
     library, capacity = Tokenizer.from_file(word_vocabulary), 64
     rows = packing.pack(packing.token_pieces(docs, word_vocabulary, capacity), capacity).toPandas()

@@ -20,28 +20,28 @@ from tokenizers import Tokenizer
 
 FREQUENT = 50_000
 REMEMBERED = 250_000
-#: White space next to white space, or at either end of a text: there a space isn't a boundary.
-_IRREGULAR = re.compile(r"\s\s|^\s|\s$|[^\S \n]")
+#: White space as byte-level pre-tokenizing knows it.
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: White space next to white space or at either end of a text, or other than spaces and line ends.
+_IRREGULAR = re.compile(rf"[{_SPACE}]{{2}}|^[{_SPACE}]|[{_SPACE}]\Z|[^\S \n]")
+#: A word with the space before it; or a run of white space, less its last character before a word.
+_PARTS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 
 
-def units(text: str) -> tuple[list[str], list[str], int]:
-    """Parts of a text that byte-level pre-tokenizing never joins: (line starts, words led by a
-    space, line ends); the whole text is one part if its white space is irregular."""
-    if _IRREGULAR.search(text):
-        return [text], [], 0
+def units(text: str) -> list[str]:
+    """Parts of a text that byte-level pre-tokenizing never joins.
+
+    A word led by a space is given without it, every other part with a line end before it.
+    """
     if not text:
-        return [], [], 0
-    starts, words = [], []
-    lines = text.split("\n")
-    for line in lines:
-        first, *others = line.split(" ")
-        starts.append(first)
-        words += others
-    return starts, words, len(lines) - 1
+        return []
+    if _IRREGULAR.search(text):
+        return [part[1:] if part[0] == " " and not part[-1].isspace() else "\n" + part for part in _PARTS.findall(text)]
+    return ("\n" + text.replace("\n", " \n\n \n")).split(" ")
 
 
 class Lengths(dict):
-    """Word -> its number of tokens when a space stands before it; forgets all when full."""
+    """Part of a text, as `units` gives it -> its number of tokens; forgets all when full."""
 
     def __init__(self, definition: str):
         super().__init__()
@@ -49,13 +49,13 @@ class Lengths(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.frequent: dict[str, int] = {}
-        self.line_end = self.of("\n")
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def of(self, text: str) -> int:
         return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> int:
-        n = self.of(" " + word)
+        n = self.of(word[1:] if word[0] == "\n" else " " + word)
         if len(self) >= REMEMBERED:
             self.clear()
             self.update(self.frequent)
@@ -64,8 +64,9 @@ class Lengths(dict):
         return n
 
     def count(self, text: str) -> int:
-        starts, words, line_ends = units(text)
-        return sum(map(self.of, starts)) + sum(map(self.__getitem__, words)) + line_ends * self.line_end
+        if any(token in text for token in self.added):  # white space beside such a token splits differently
+            return self.of(text)
+        return sum(map(self.__getitem__, units(text)))
 
 
 @lru_cache(maxsize=2)
@@ -79,7 +80,7 @@ def frequent_words(docs: DataFrame, text: str = "text", most: int = FREQUENT) ->
         seen: Counter = Counter()
         for batch in batches:
             for value in batch.column("text").to_pylist():
-                seen.update(units(value or "")[1])
+                seen.update(units(value or ""))
                 if len(seen) > 20 * most:  # what is frequent stays
                     seen = Counter(dict(seen.most_common(most)))
         top = [(w, n) for w, n in seen.most_common(most // 10) if len(w) <= 64]
@@ -98,7 +99,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     tokenizer = Lengths(definition)
-    frequent = {r.word: tokenizer.of(" " + r.word) for r in frequent_words(docs, text).collect()}
+    frequent = {r.word: tokenizer[r.word] for r in frequent_words(docs, text).collect()}
     table = docs.sparkSession.sparkContext.broadcast((definition, frequent))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
