@@ -115,7 +115,7 @@ def test_languages_of_unseen_texts(prose, spark):
     model = language.train(prose, F.col("doc_id") % 5 != 0)
     found = language.identify(prose.where("doc_id % 5 = 0"), model)
     assert found.where("lang_pred != lang or score < 0 or score > 1").count() == 0
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 %%")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 %%"), (4, "½ ²"), (5, "Ⅷ")], "doc_id long, text string")
     assert {(r.lang_pred, r.score) for r in language.identify(odd, model).collect()} == {("und", 0.0)}
     assert language.identify(prose, language.train(prose.where("false"), F.lit(True))).where("lang_pred != 'und'").count() == 0
 

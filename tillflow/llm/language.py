@@ -9,7 +9,6 @@ scored in parts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
@@ -29,7 +28,6 @@ TEXTS_PER_LANGUAGE = 600
 PART_CHARS = 16_384
 RIDGE = 1e-3
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -125,7 +123,7 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 64):
-            texts = [t if t and _LETTER.search(t) else "" for t in batch.column(text).to_pylist()]
+            texts = [t if t and any(map(str.isalpha, t)) else "" for t in batch.column(text).to_pylist()]
             names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
             if shared.value.languages:
                 margins = shared.value.text_margins(texts)
