@@ -47,6 +47,14 @@ def test_similar_groups_equal_all_pairs(spark, monkeypatch, per_block):
     assert found == brute_groups(dict(enumerate(texts)))
 
 
+def test_a_row_without_an_id_links_its_neighbours(spark):
+    words = [f"w{i}" for i in range(60)]
+    near = lambda *places: " ".join("new" + w if i in places else w for i, w in enumerate(words))
+    rows = [(3, near(0)), (None, near()), (None, near()), (7, near(59)), (7, near(59)), (None, "quite another text of seven short words"), (None, None), (9, "")]
+    found = similar.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(3, 56, 3), (None, 56, 3), (None, 56, 3), (7, 56, 3), (7, 56, 3), (None, 3, None), (None, 0, None), (9, 0, 9)], key=str)
+
+
 def test_similar_groups_of_an_empty_table(spark):
     assert similar.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -65,9 +65,16 @@ def head_size(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + in_common(n, percent)
 
 
+def placed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, place, text) of every row."""
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return rows.select("key", F.when(F.col("key").isNull(), F.xxhash64("text")).alias("place"), "text")
+
+
 def shingle_heads(docs: DataFrame, key: str, text: str, percent: int, n: int) -> DataFrame:
-    """(key, n, set_id, head) of every row; equal sets have one id, a 64-bit hash.
+    """(key, place, n, set_id, head) of every row; equal sets have one id, a 64-bit hash.
 
+    `place` finds the text of a row without a key again: it is the text's hash, and null for other rows.
     `head` has the first n-grams of the set; it is null where the same task gave them before.
     """
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,10 +87,10 @@ def shingle_heads(docs: DataFrame, key: str, text: str, percent: int, n: int) ->
                 rows.append((len(found), set_id, None if set_id in seen else found[: head_size(len(found), percent)]))
                 seen.add(set_id)
             sizes, ids, first = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(first, pa.list_(pa.int64()))], ["key", "n", "set_id", "head"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("place"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(first, pa.list_(pa.int64()))], ["key", "place", "n", "set_id", "head"])
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(heads, f"key {rows.schema['key'].dataType.simpleString()}, n long, set_id long, head array<long>")
+    rows = placed_texts(docs, key, text)
+    return rows.mapInArrow(heads, f"key {rows.schema['key'].dataType.simpleString()}, place long, n long, set_id long, head array<long>")
 
 
 def meeting_sets(heads: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -106,7 +113,8 @@ def meeting_sets(heads: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
 
 def whole_sets(docs: DataFrame, heads: DataFrame, groups: DataFrame, key: str, text: str, n: int) -> DataFrame:
     """(root, set_id, grams): every set of `groups` once, read again from one of its texts."""
-    wanted = heads.join(groups.withColumnRenamed("node", "set_id"), "set_id").groupBy("set_id", "root").agg(F.min("key").alias("key"))
+    wanted = heads.join(groups.withColumnRenamed("node", "set_id"), "set_id").groupBy("set_id", "root").agg(F.min("key").alias("key"), F.min("place").alias("place"))
+    wanted = wanted.select("set_id", "root", F.col("key").alias("_key"), F.when(F.col("key").isNull(), F.col("place")).alias("_place"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -115,7 +123,8 @@ def whole_sets(docs: DataFrame, heads: DataFrame, groups: DataFrame, key: str, t
             grams = pa.array([x if s else None for x, s in zip(found, same, strict=True)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("root"), batch.column("set_id"), grams], ["root", "set_id", "grams"]).filter(pa.array(same))
 
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted.hint("merge"), "key").select("root", "set_id", "text")
+    same_row = F.col("key").eqNullSafe(F.col("_key")) & F.col("place").eqNullSafe(F.col("_place"))
+    texts = placed_texts(docs, key, text).join(wanted.hint("merge"), same_row).select("root", "set_id", "text")
     return stored(texts.mapInArrow(sets, "root long, set_id long, grams array<long>"), "whole-sets").dropDuplicates(["set_id"])
 
 
@@ -209,7 +218,8 @@ def forest(pairs: Iterator[tuple[int, np.ndarray]], nodes: int) -> Iterator[tupl
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = SIMILAR_PERCENT, n: int = WORDS) -> DataFrame:
     """(key, n_shingles, component_id): the smallest key that each row reaches by links.
 
-    Null and empty texts have no n-grams and only reach themselves. Repeated rows stay repeated.
+    Null and empty texts have no n-grams and only reach themselves. Repeated rows stay repeated. A row
+    without a key links others like any row, and has a null component_id if it reaches no row with a key.
     Other columns of `docs` are not read.
     """
     sets = stored(shingle_heads(docs, key, text, percent, n), "shingle-heads")
