@@ -18,23 +18,27 @@ from tillflow.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.15
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """(_row, text): every column within one, so that none clashes with what an operator adds."""
+    return docs.select(F.struct("*").alias("_row"), "text")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of fifty words or more that neither repeat themselves nor read like junk."""
     trusted = read_table(spark, sf_dir, "labels").where("quality = 1")
-    return rules.measure(docs, rules.gram_ratios(docs, trusted)).where("kept").select(docs.columns)
+    return rules.measure(whole_rows(docs), rules.gram_ratios(docs, trusted)).where("kept").select("_row.*")
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the corpus's own labels name."""
-    keyed = docs.withColumn("_text", F.col("text"))
-    found = language.identify(keyed, language.train(docs, F.lit(True)), text="_text")
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    found = language.identify(whole_rows(docs), language.train(docs, F.lit(True)))
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("_row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of similar documents the one with the smallest id; repeated rows once."""
     firsts = similar.similar_groups(docs).where("doc_id = component_id or doc_id is null").select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi").dropDuplicates()
+    return docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["first"]), "left_semi").dropDuplicates()
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
