@@ -35,6 +35,8 @@ LOG_CHANGE_SCHEMA = T.StructType([
 ])
 #: Log columns that say when and how a row was written, not what the table holds.
 WRITTEN = ("version", "committed_at", "operation", "source_batch", "_deleted", "removed")
+#: A trigger whose keys and rows take less than this has few enough keys to be handed to every task.
+FEW_KEYS_BYTES = 32 << 20
 
 
 def _publish(df: DataFrame, work: str, target: str, **options) -> None:
@@ -70,9 +72,14 @@ def log_to_changes(log: DataFrame, work: str, versions_per_trigger: int = 16, af
         batch = int(name.rsplit("-", 1)[1])
         first, last = part.agg(F.min("version"), F.max("version")).first()
         new = steps.filter(F.col("version").between(first, last)).dropDuplicates([KEY, "version"])
-        both = new.withColumn("new", F.lit(True))
-        if fs.list_dirs(spark, state_path):  # a batch that was stopped half-way may have left its own state
-            old = spark.read.schema(schema).parquet(state_path).filter(F.col("batch") < batch).join(new.select(KEY).distinct(), KEY, "left_semi")
+        latest = new.groupBy(KEY).agg(F.max_by(F.struct("version", "gone", "row"), "version").alias("s")).select(KEY, "s.*")
+        own, both = os.path.join(state_path, f"batch={batch}"), new.withColumn("new", F.lit(True))
+        _publish(latest, work, own)
+        if len(fs.list_dirs(spark, state_path)) > 1:
+            keys = spark.read.schema(T.StructType([steps.schema[KEY]])).parquet(own)
+            if sum(size for _, size in fs.list_files(spark, own)) < FEW_KEYS_BYTES:
+                keys = F.broadcast(keys)  # the state stays where it is, instead of being shuffled in every trigger
+            old = spark.read.schema(schema).parquet(state_path).filter(F.col("batch") < batch).join(keys, KEY, "left_semi")
             old = old.groupBy(KEY).agg(F.max_by(F.struct("version", "gone", "row"), "version").alias("s")).select(KEY, "s.*")
             both = both.unionByName(old.withColumn("new", F.lit(False)))
         by_key = Window.partitionBy(KEY).orderBy("version")
@@ -84,8 +91,6 @@ def log_to_changes(log: DataFrame, work: str, versions_per_trigger: int = 16, af
             "version", KEY, F.when(~F.col("had"), "insert").when(F.col("gone"), "delete").otherwise("update").alias("change"),
             before("amount").alias("amount_before"), after("amount").alias("amount_after"),
             before("processed_time").alias("processed_time_before"), after("processed_time").alias("processed_time"), flag.cast("int").alias("processed_flag"))
-        latest = new.groupBy(KEY).agg(F.max_by(F.struct("version", "gone", "row"), "version").alias("s")).select(KEY, "s.*")
-        _publish(latest, work, os.path.join(state_path, f"batch={batch}"))
         _publish(changes, work, os.path.join(out, f"batch={batch}"))
         if after_trigger:
             after_trigger()
