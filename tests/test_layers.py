@@ -199,6 +199,14 @@ def test_a_misfit_amount_is_not_replaced_by_its_alias(spark, tmp_path):
     assert {r.transaction_id: float(r.amount) for r in layers.silver.current().collect()} == {2: 5.0, 3: 4.0}
 
 
+def test_a_line_without_a_key_takes_a_blank_amount_from_its_alias(spark, tmp_path):
+    files, lines = _table(spark, [(1, "a.csv", ["transaction_id,amount,price", ",,5.00"]), (2, "b.csv", ["transaction_id,amount,price", "2,1.00,"])])
+    layers = Layers(spark, str(tmp_path / "l"), IngestConfig(files_per_batch=1))
+    layers.run_bronze(files, lines)
+    assert {r.file_id: float(r.amount) for r in layers.feed(layers.bronze()).collect()} == {1: 5.0, 2: 1.0}
+    assert not os.listdir(tmp_path / "l" / "_staging")  # the ordered copy of the lines is gone
+
+
 def test_raw_rows_survive_compaction_expiry_and_compaction(spark, tmp_path):
     content = [(day, f"{day}.csv", [HEADER, f"{day},5.00,x"]) for day in (1, 2, 3)]
     layers = Layers(spark, str(tmp_path / "l"))
