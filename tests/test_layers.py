@@ -7,6 +7,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillflow.config import IngestConfig
@@ -192,6 +193,20 @@ def test_raw_rows_do_not_depend_on_the_batch_size(spark, tmp_path, files_per_bat
     assert rows == {1: ("007", False, None), 2: ('"S"-1', True, '{"price":"abc"}'), 3: ("x", True, '{"_surplus_4":"extra"}')}
 
 
+def test_more_batches_need_no_more_writing_jobs(spark, tmp_path, monkeypatch):
+    files, lines = _table(spark, [(day, f"{day}.csv", [HEADER, f"{day},5.00,x"]) for day in (1, 2, 3, 4)])
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args, **options: (writes.append(args), write(self, *args, **options)))
+    counts = []
+    for n in (1, 4):
+        layers = Layers(spark, str(tmp_path / f"l{n}"), IngestConfig(files_per_batch=n))
+        layers.run_bronze(files, lines)
+        counts.append(len(writes))
+        writes.clear()
+        assert layers.last_batch() == 4 // n - 1 and layers.bronze().count() == 4
+    assert counts[0] == counts[1]
+
+
 def test_a_misfit_amount_is_not_replaced_by_its_alias(spark, tmp_path):
     files, lines = _table(spark, [(1, "a.csv", ["transaction_id,amount,price", "1,abc,5.00", "2,,5.00", "3,4.00,5.00"])])
     layers = Layers(spark, str(tmp_path / "l"))

@@ -32,14 +32,18 @@ def ingest_folder(spark: SparkSession, layers: Layers, landing: str, files_per_t
         .select("path", F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"))
     )
 
-    def lines_of(files: DataFrame) -> DataFrame:
-        return read_lines(spark, files)
+    batch = layers.finish_batches()
 
     def each(found: DataFrame, name: str) -> None:
-        batch = layers.start_batch(name, lines_of)
-        if batch is not None:  # a stream with a new checkpoint finds every file again
-            fresh = found.join(layers.seen().select("path"), "path", "left_anti")
-            layers.ingest_files(number_files(fresh, id_base=(batch + 1) * ID_STRIDE), lines_of, batch)
+        nonlocal batch
+        record = layers.batch_record(name, batch, layers.p("landed_rows", f"batch={batch}"), "0")
+        batch = max(batch, record["batch"] + 1)
+        fresh = found.join(layers.seen().select("path"), "path", "left_anti")  # a stream with a new checkpoint finds every file again
+        files = number_files(fresh, id_base=(record["batch"] + 1) * ID_STRIDE).withColumn("part", F.lit("0")).cache()
+        if not files.isEmpty():
+            layers.prepare_rows(files, read_lines(spark, files), record["rows"])
+        layers.publish_batch(record)
+        files.unpersist()
 
     drain(listing, os.path.join(layers.base, "_checkpoints", "landing"), each)
 
