@@ -295,6 +295,15 @@ def test_a_batch_left_unfinished_by_a_lost_checkpoint_is_finished(spark, tmp_pat
         assert _keys(layers) == [1, 2] and layers.bronze().count() == 2 and layers.ledger().count() == 2, writes
 
 
+def test_files_that_land_after_a_stop_before_the_listing(spark, tmp_path):
+    content = [(day, f"{day}.csv", [HEADER, f"{day},5.00,x"]) for day in (1, 2)]
+    with pytest.raises(StopRequested):
+        Layers(spark, str(tmp_path / "l"), stop_after_writes=1).run_bronze(*_table(spark, content[:1]))
+    layers = Layers(spark, str(tmp_path / "l"))
+    layers.run_bronze(*_table(spark, content))
+    assert sorted(r.transaction_id for r in layers.bronze().collect()) == [1, 2]
+
+
 def test_headers_named_like_lineage_columns(spark, tmp_path):
     header = "transaction_id,price,file_name,Rescued,batch_id,file_name_"
     files, lines = _table(spark, [(1, "a.csv", [header, "1,5.00,mine,r,7,other"]), (2, "b.csv", [header, "2,5.00,,,,"])])
