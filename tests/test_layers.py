@@ -420,3 +420,13 @@ def test_a_file_left_out_before_its_rows_are_merged(spark, tmp_path):
     assert layers.rebuild_without(layers.seen().select("file_id")) is None
     layers.run_silver()
     assert layers.silver.current().isEmpty() and layers.bronze().count() == 7
+
+
+def test_a_backlog_is_merged_in_few_steps_of_whole_batches(spark, tmp_path):
+    content = [(1, f"{i}.csv", [HEADER, f"{i % 3},{i}.00,1"]) for i in range(7)]
+    layers = Layers(spark, str(tmp_path / "l"), IngestConfig(files_per_batch=1))
+    layers.run_bronze(*_table(spark, content), after_batch=layers.run_silver)
+    assert [(r.batch_id, r.files, r.rows) for r in layers.batches().orderBy("batch_id").collect()] == [(i, 1, 1) for i in range(7)]
+    assert layers.silver.own_versions() == [1, 2, 3]  # files 0, 1 to 2 and 3 to 6
+    assert {r.transaction_id: int(r.amount) for r in layers.silver.current().collect()} == {0: 6, 1: 4, 2: 5}
+    assert layers.changes().count() == 7

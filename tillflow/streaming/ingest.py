@@ -36,13 +36,13 @@ def ingest_folder(spark: SparkSession, layers: Layers, landing: str, files_per_t
 
     def each(found: DataFrame, name: str) -> None:
         nonlocal batch
-        record = layers.batch_record(name, batch, layers.p("landed_rows", f"batch={batch}"), "0")
+        record = layers.batch_record(name, batch, layers.p("landed_rows", f"batch={batch}"), ["0"])
         batch = max(batch, record["batch"] + 1)
         fresh = found.join(layers.seen().select("path"), "path", "left_anti")  # a stream with a new checkpoint finds every file again
         files = number_files(fresh, id_base=(record["batch"] + 1) * ID_STRIDE).withColumn("part", F.lit("0")).cache()
         if not files.isEmpty():
             layers.prepare_rows(files, read_lines(spark, files), record["rows"])
-        layers.publish_batch(record)
+        layers.publish_batches(record)
         files.unpersist()
 
     drain(listing, os.path.join(layers.base, "_checkpoints", "landing"), each)
