@@ -129,3 +129,10 @@ def test_streamed_changes_survive_a_stop_between_state_and_changes(spark, tmp_pa
         log_to_changes(log, work)
     monkeypatch.setattr(fs, "rename", rename)
     assert _changes(spark, log_to_changes(log, work)) == [(1, 1, "insert", None, 5), (1, 2, "insert", None, 30)]
+
+
+def test_a_long_log_is_read_in_few_triggers(spark, tmp_path):
+    log, triggers = _log(spark, [(v, v % 2, Decimal(v), False, v) for v in range(1, 8)]), []
+    folder = log_to_changes(log, str(tmp_path / "work"), 1, after_trigger=lambda: triggers.append(1))
+    assert len(triggers) == 3  # versions 1, 2 to 3 and 4 to 7
+    assert _changes(spark, folder) == [(v, v % 2, "insert" if v < 3 else "update", None if v < 3 else v - 2, v) for v in range(1, 8)]

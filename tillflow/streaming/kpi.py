@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.operators.versions import KEY, deleted
-from tillflow.plans.layers import KPI_SCHEMA, drain
+from tillflow.plans.layers import KPI_SCHEMA, drain, step_of
 from tillflow.sources import fs
 
 LOG_CHANGE_SCHEMA = T.StructType([
@@ -48,7 +48,8 @@ def _publish(df: DataFrame, work: str, target: str, **options) -> None:
 
 
 def _list_versions(log: DataFrame, work: str, per_trigger: int) -> str:
-    """The log's versions as a table of small parts in order; versions after those listed are added."""
+    """The log's versions as a table of small parts in order, `per_trigger` versions in the first and more
+    in later ones (see `step_of`); versions after those listed are added."""
     spark, listed = log.sparkSession, os.path.join(work, "versions")
     versions, runs = log.select("version").distinct(), fs.list_dirs(spark, listed)
     if runs:
@@ -56,7 +57,7 @@ def _list_versions(log: DataFrame, work: str, per_trigger: int) -> str:
         versions = versions.filter(F.col("version") > last)
     if not versions.isEmpty():
         place = F.row_number().over(Window.orderBy("version")) - 1  # one small row per commit
-        parts = versions.withColumn("part", F.format_string("%08d", F.floor(place / per_trigger)))
+        parts = versions.withColumn("part", step_of(F.floor(place / per_trigger)))
         _publish(parts.coalesce(1).sortWithinPartitions("version"), work, os.path.join(listed, f"run={len(runs):08d}"), partitionBy=["part"])
     return listed
 
