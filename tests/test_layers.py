@@ -222,6 +222,28 @@ def test_a_line_without_a_key_takes_a_blank_amount_from_its_alias(spark, tmp_pat
     assert not os.listdir(tmp_path / "l" / "_staging")  # the ordered copy of the lines is gone
 
 
+def test_a_line_without_a_key_keeps_an_amount_that_fits(spark, tmp_path):
+    files, lines = _table(spark, [(1, "a.csv", ["transaction_id,amount,price", ",4.00,5.00", ",abc,5.00"])])
+    layers = Layers(spark, str(tmp_path / "l"))
+    layers.run_bronze(files, lines)
+    assert {r.line_no: r.amount for r in layers.feed(layers.bronze()).collect()} == {2: Decimal("4.00"), 3: None}
+
+
+def test_merging_shuffles_no_raw_rows_to_leave_files_out(spark, tmp_path, monkeypatch):
+    files, lines = _table(spark, [(1, "a.csv", [HEADER, "1,5.00,x"]), (2, "b.csv", [HEADER, "2,6.00,x"])])
+    layers, plans, merge = Layers(spark, str(tmp_path / "l")), [], Layers.merge_batch
+
+    def planned(self, raw, batch):
+        plans.append(raw._jdf.queryExecution().executedPlan().toString())
+        return merge(self, raw, batch)
+
+    monkeypatch.setattr(Layers, "merge_batch", planned)
+    layers.run_bronze(files, lines)
+    layers.run_silver()
+    assert len(plans) == 1 and "hashpartitioning" not in plans[0]
+    assert sorted(_silver(layers)) == [1, 2]
+
+
 def test_raw_rows_survive_compaction_expiry_and_compaction(spark, tmp_path):
     content = [(day, f"{day}.csv", [HEADER, f"{day},5.00,x"]) for day in (1, 2, 3)]
     layers = Layers(spark, str(tmp_path / "l"))
