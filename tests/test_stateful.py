@@ -136,3 +136,16 @@ def test_a_long_log_is_read_in_few_triggers(spark, tmp_path):
     folder = log_to_changes(log, str(tmp_path / "work"), 1, after_trigger=lambda: triggers.append(1))
     assert len(triggers) == 3  # versions 1, 2 to 3 and 4 to 7
     assert _changes(spark, folder) == [(v, v % 2, "insert" if v < 3 else "update", None if v < 3 else v - 2, v) for v in range(1, 8)]
+
+
+def test_the_kpi_state_is_kept_by_few_tasks(spark, tmp_path):
+    work, usual = str(tmp_path / "work"), spark.conf.get("spark.sql.shuffle.partitions")
+    folder = log_to_changes(_log(spark, FIRST), work)
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        assert kpi_from_changes(spark, folder, LOG_CHANGE_SCHEMA, work).first().total_transaction_value == 55.0
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    state = os.path.join(work, "_checkpoints", "kpi", "state", "0")
+    assert len([name for name in os.listdir(state) if name.isdigit()]) == 8

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from tillflow.operators.versions import KEY, deleted
 from tillflow.plans.layers import KPI_SCHEMA, drain, step_of
 from tillflow.sources import fs
+from tillflow.sources.tables import empty_table
 
 LOG_CHANGE_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -35,6 +36,8 @@ LOG_CHANGE_SCHEMA = T.StructType([
 ])
 #: Log columns that say when and how a row was written, not what the table holds.
 WRITTEN = ("version", "committed_at", "operation", "source_batch", "_deleted", "removed")
+#: Tasks that keep the KPI state: it has one small row per commit time, and each task costs every trigger some files.
+STATE_PARTITIONS = 8
 #: A trigger whose keys and rows take less than this has few enough keys to be handed to every task.
 FEW_KEYS_BYTES = 32 << 20
 
@@ -117,7 +120,7 @@ def kpi_from_changes(spark: SparkSession, changes_folder: str, change_schema: T.
     """Streaming KPI aggregation over change rows; returns the last published KPI row."""
     out = os.path.join(work, "kpi")
     if not fs.list_dirs(spark, changes_folder):
-        return spark.createDataFrame([], KPI_SCHEMA)
+        return empty_table(spark, KPI_SCHEMA)
     changes = spark.readStream.schema(change_schema).option("maxFileAge", "36500d").parquet(changes_folder)
     images = changes.select("processed_flag", F.explode(_images(threshold)).alias("i")).select("processed_flag", "i.*")
     by_time = images.groupBy("processed_flag", "time").agg(F.sum("n").alias("n"), F.sum("amount").alias("total"), F.sum("high").alias("high"))
@@ -133,8 +136,8 @@ def kpi_from_changes(spark: SparkSession, changes_folder: str, change_schema: T.
         ).filter("total_records_processed <> 0")
         _publish(row, work, os.path.join(out, f"trigger={name.rsplit('-', 1)[1]}"))
 
-    drain(by_time, os.path.join(work, "_checkpoints", "kpi"), publish, mode="complete")
+    drain(by_time, os.path.join(work, "_checkpoints", "kpi"), publish, mode="complete", partitions=STATE_PARTITIONS)
     triggers = [int(n.split("=", 1)[1]) for n in fs.list_dirs(spark, out) if n.startswith("trigger=")]
     if not triggers:
-        return spark.createDataFrame([], KPI_SCHEMA)
+        return empty_table(spark, KPI_SCHEMA)
     return spark.read.schema(KPI_SCHEMA).parquet(os.path.join(out, f"trigger={max(triggers)}"))
